@@ -77,10 +77,10 @@ def json_as_long(v: Column) -> Column:
     kind = json_kind(v)
     as_decimal = F.try_variant_get(v, "$", "decimal(38,9)")
     from_number = F.coalesce(
-        F.try_cast(as_decimal, "bigint"),
-        F.try_cast(F.try_variant_get(v, "$", "double"), "bigint"),
+        as_decimal.try_cast("bigint"),
+        F.try_variant_get(v, "$", "double").try_cast("bigint"),
     )
-    from_text = F.try_cast(F.try_cast(F.try_variant_get(v, "$", "string"), "decimal(38,9)"), "bigint")
+    from_text = F.try_variant_get(v, "$", "string").try_cast("decimal(38,9)").try_cast("bigint")
     value = (
         F.when(is_json_number(v), from_number)
         .when(kind == "STRING", from_text)
