@@ -188,14 +188,14 @@ def write_log_segments(
     return paths
 
 
-def next_offsets(records: DataFrame, order: Sequence[str], partitions_col: str = "partition") -> DataFrame:
+def next_offsets(records: DataFrame, order: Sequence[str], partition_keys: Sequence[str] = ("partition",)) -> DataFrame:
     """Give each record the next offset of its partition: 0, 1, 2, ... in ``order``.
 
-    Offsets come from a running count per partition bucketed by time, so a
-    busy partition is numbered by many tasks.
+    Offsets come from a running count per partition bucketed by the time in
+    ``order[0]``, so a busy partition is numbered by many tasks.
     """
     counted = running_totals(
-        records, [partitions_col], list(order), time_bucket(F.col(order[0]), TIME_BUCKET_SECONDS),
+        records, list(partition_keys), list(order), time_bucket(F.col(order[0]), TIME_BUCKET_SECONDS),
         {"_n": ("count", None)},
     )
     return counted.withColumn("offset", (F.col("_n") - 1).cast("bigint")).drop("_n")
