@@ -8,17 +8,25 @@ and converts the batch's bodies. No shuffle is involved.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType, StringType, StructField, StructType
 
 from keyflow.functions.binary import bytes_to_int, int_to_bytes
+from keyflow.sources import avro_binary
 from keyflow.sources.avro_binary import AvroDecodeError, decode_body, encode_body, parse_schema, resolve_record
 
+# The codec runs in Python workers; ship it by value so executors need only
+# pyarrow, not this package.
+cloudpickle.register_pickle_by_value(avro_binary)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAGIC = b"\x00"
 
 

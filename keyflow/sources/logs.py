@@ -158,14 +158,15 @@ def fetch_bounded(log: DataFrame, positions: DataFrame, max_bytes: int) -> DataF
 
 
 def write_log_segments(
-    log: DataFrame, path: str, segments: int, by: str = "timestamp"
+    log: DataFrame, path: str, segments: int, by: str = "timestamp", indices: Sequence[int] | None = None
 ) -> list[str]:
     """Mirror a log table into ``segments`` ordered Parquet segment files.
 
     Segment ``i`` holds the records whose ``by`` column (``timestamp``, or
     ``offset`` within each partition) falls in the i-th of equal ranges.
     Segments are written one after the other, so a file stream that takes the
-    oldest file first replays the log in order. Returns the segment paths.
+    oldest file first replays the log in order. ``indices`` writes only those
+    segments (to publish a log in several steps). Returns the written paths.
     """
     bounds = log.agg(F.min(by).alias("lo"), F.max(by).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
@@ -180,7 +181,7 @@ def write_log_segments(
     seg = F.floor(pos * segments / span).cast("int")
     staged = log.withColumn("_segment", seg)
     paths = []
-    for i in range(segments):
+    for i in range(segments) if indices is None else indices:
         target = f"{path.rstrip('/')}/segment-{i:05d}"
         part = staged.where(F.col("_segment") == i).drop("_segment")
         part.coalesce(1).write.mode("overwrite").parquet(target)

@@ -1,0 +1,103 @@
+"""Keyed state for streams: retraction deltas and per-record running folds.
+
+Both run in ``applyInPandasWithState`` in append mode. A key's rows of one
+micro-batch arrive together (possibly in several chunks), are sorted by the
+order columns and folded onto the state stored in the checkpoint.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+DELTA_SCHEMA = "colour string, delta long"
+VOTE_STATE_SCHEMA = "partition int, offset long, colour string"
+
+
+def _vote_deltas(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    rows = pd.concat(list(chunks)).sort_values(["partition", "offset"])
+    if state.exists:
+        last_p, last_o, current = state.get
+        last = (int(last_p), int(last_o))
+    else:
+        last, current = None, None
+    colours, deltas = [], []
+    for p, o, colour in zip(rows["partition"], rows["offset"], rows["colour"]):
+        pos = (int(p), int(o))
+        if last is not None and pos <= last:
+            # an older vote: its colour was current once, so keep it listed
+            colours.append(colour)
+            deltas.append(0)
+            continue
+        if current is not None:
+            colours.append(current)
+            deltas.append(-1)
+        colours.append(colour)
+        deltas.append(1)
+        current, last = colour, pos
+    state.update((last[0], last[1], current))
+    yield pd.DataFrame({"colour": colours, "delta": deltas})
+
+
+def vote_deltas(votes: DataFrame) -> DataFrame:
+    """Per user: -1 for the replaced colour and +1 for the new one.
+
+    The state keeps the position of the user's latest vote; an older vote
+    arriving late changes nothing, so totals don't depend on batch cuts.
+    """
+    return votes.select("user", "partition", "offset", "colour").groupBy("user").applyInPandasWithState(
+        _vote_deltas, DELTA_SCHEMA, VOTE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+BALANCE_OUT_SCHEMA = "partition int, offset long, name string, count long, balance long, latest timestamp"
+BALANCE_STATE_SCHEMA = "count long, balance long, latest timestamp"
+
+
+def _balance_steps(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    rows = pd.concat(list(chunks)).sort_values(["timestamp", "partition", "offset"])
+    if state.exists:
+        count0, balance0, latest0 = state.get
+    else:
+        count0, balance0, latest0 = 0, 0, pd.Timestamp(0, tz="UTC")
+    latest0 = pd.Timestamp(latest0)
+    if latest0.tzinfo is None:
+        latest0 = latest0.tz_localize("UTC")
+    instants = pd.to_datetime(rows["instant"], utc=True)
+    n = len(rows)
+    count = count0 + pd.Series(range(1, n + 1), index=rows.index, dtype="int64")
+    balance = balance0 + rows["amount"].astype("int64").cumsum()
+    latest = instants.cummax().where(instants.cummax() > latest0, latest0)
+    out = pd.DataFrame(
+        {
+            "partition": rows["partition"].astype("int32"),
+            "offset": rows["offset"].astype("int64"),
+            "name": key[0],
+            "count": count.astype("int64"),
+            "balance": balance.astype("int64"),
+            "latest": latest,
+        }
+    )
+    last = out.iloc[-1]
+    state.update((int(last["count"]), int(last["balance"]), last["latest"].to_pydatetime()))
+    yield out
+
+
+def balance_steps(txns: DataFrame) -> DataFrame:
+    """Per account, the count, balance and latest instant after every
+    transaction, folded onto the account's stored state."""
+    return txns.select("name", "timestamp", "partition", "offset", "amount", "instant").groupBy(
+        "name"
+    ).applyInPandasWithState(
+        _balance_steps, BALANCE_OUT_SCHEMA, BALANCE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+# Ship these functions to Python workers by value, so executors need only
+# pandas and pyarrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
