@@ -13,10 +13,17 @@ _NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+# Text whose first non-white-space character opens a JSON object.
+_OBJECT_START = r"^[ \t\r\n]*\{"
+
+
+def looks_like_object(text: Column) -> Column:
+    return text.rlike(_OBJECT_START)
+
+
 def parse_json_object(text: Column) -> Column:
     """Parse text as JSON; null unless the text is one JSON object."""
-    v = F.try_parse_json(text)
-    return F.when(json_kind(v).startswith("OBJECT"), v)
+    return F.when(looks_like_object(text), F.try_parse_json(text))
 
 
 def member(obj: Column, name: str) -> Column:
@@ -81,8 +88,9 @@ def json_as_long(v: Column) -> Column:
         F.try_variant_get(v, "$", "double").try_cast("bigint"),
     )
     from_text = F.try_variant_get(v, "$", "string").try_cast("decimal(38,9)").try_cast("bigint")
+    is_number = kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL")
     value = (
-        F.when(is_json_number(v), from_number)
+        F.when(is_number, from_number)
         .when(kind == "STRING", from_text)
         .when(kind == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)))
     )

@@ -22,11 +22,18 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.binary import string_to_bytes
 from keyflow.functions.ints import mod_int32_unsigned, wrap_int32
-from keyflow.functions.json import json_as_long, json_as_text, json_string, member, parse_json_object
+from keyflow.functions.json import (
+    json_as_long,
+    json_as_text,
+    json_string,
+    looks_like_object,
+    member,
+    parse_json_object,
+)
 from keyflow.functions.text import pad_start, utf8_text
 from keyflow.functions.time import epoch, format_instant, instant_text, parse_instant, truncate_millis
 from keyflow.operators.running import running_totals
-from keyflow.session import new_run_dir, read_table
+from keyflow.session import materialize, new_run_dir, read_table
 from keyflow.sources.dumps import file_elements
 from keyflow.sources.logs import LOG_ORDER, log_order_bucket
 
@@ -35,34 +42,46 @@ DUMPS = "txn_dumps"
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def decode_transaction_text(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:
-    """Decode JSON transaction text into fields plus a quarantine ``reason``."""
-    obj = parse_json_object(text)
-    d = df.select(*keep, text.alias("_text"), obj.alias("_obj"))
-    name_v, amount_v = member(F.col("_obj"), "name"), member(F.col("_obj"), "amount")
-    date_v, time_v = member(F.col("_obj"), "date"), member(F.col("_obj"), "time")
-    d = d.select(
-        *keep,
-        "_text",
-        "_obj",
-        name_v.alias("_name"),
-        amount_v.alias("_amount"),
-        date_v.alias("_date"),
-        time_v.alias("_time"),
+def decode_transaction_text(df: DataFrame, text: Column, keep: list) -> DataFrame:
+    """Decode JSON transaction text into name, amount, instant and a
+    quarantine ``reason`` (null for a valid transaction).
+
+    The parse and the instant are produced by generators (``inline``), which
+    bind them once per row: a later filter on ``reason`` is not pushed into
+    them, so nothing expensive runs twice.
+    """
+    staged = df.select(*keep, text.alias("_text"))
+    names = [c for c in staged.columns if c != "_text"]
+    parsed = staged.select(
+        *names,
+        F.inline(F.array(F.struct(
+            F.try_parse_json(F.col("_text")).alias("_v"),
+            looks_like_object(F.col("_text")).alias("_brace"),
+        ))),
+    )
+    is_obj = F.col("_v").isNotNull() & F.col("_brace")
+    fields = ("name", "amount", "date", "time")
+    members = parsed.select(
+        *names, is_obj.alias("_is_obj"), *[F.when(is_obj, member(F.col("_v"), n)).alias(f"_{n}") for n in fields]
     )
     instant = truncate_millis(parse_instant(instant_text(json_string(F.col("_date")), json_string(F.col("_time")))))
-    return d.select(
-        *keep,
-        json_as_text(F.col("_name")).alias("name"),
-        json_as_long(F.col("_amount")).alias("amount"),
-        instant.alias("instant"),
-        F.when(F.col("_obj").isNull(), F.lit("not_json_object"))
+    timed = members.select(
+        *names, "_is_obj", *[f"_{n}" for n in fields], F.inline(F.array(F.struct(instant.alias("instant"))))
+    )
+    reason = (
+        F.when(~F.col("_is_obj"), F.lit("not_json_object"))
         .when(F.col("_name").isNull(), F.lit("missing_name"))
         .when(F.col("_amount").isNull(), F.lit("missing_amount"))
         .when(F.col("_date").isNull(), F.lit("missing_date"))
         .when(F.col("_time").isNull(), F.lit("missing_time"))
-        .when(instant.isNull(), F.lit("bad_instant"))
-        .alias("reason"),
+        .when(F.col("instant").isNull(), F.lit("bad_instant"))
+    )
+    return timed.select(
+        *names,
+        json_as_text(F.col("_name")).alias("name"),
+        json_as_long(F.col("_amount")).alias("amount"),
+        "instant",
+        reason.alias("reason"),
     )
 
 
@@ -70,13 +89,13 @@ def decode_transactions(log: DataFrame) -> DataFrame:
     """Every log record with decoded fields and its quarantine reason (or null)."""
     keep = ["partition", "offset", "timestamp"]
     staged = log.select(*keep, F.col("value").isNull().alias("_null"), utf8_text(F.col("value")).alias("_t"))
-    decoded = decode_transaction_text(staged, F.col("_t"), keep + ["_null", "_t"])
+    decoded = decode_transaction_text(staged, F.col("_t"), keep + ["_null", F.col("_t").isNull().alias("_bad")])
     reason = (
         F.when(F.col("_null"), F.lit("null_value"))
-        .when(F.col("_t").isNull(), F.lit("not_utf8"))
+        .when(F.col("_bad"), F.lit("not_utf8"))
         .otherwise(F.col("reason"))
     )
-    return decoded.withColumn("reason", reason).drop("_null", "_t")
+    return decoded.withColumn("reason", reason).drop("_null", "_bad")
 
 
 def transactions(log: DataFrame) -> DataFrame:
@@ -90,9 +109,11 @@ def transaction_rejects(log: DataFrame) -> DataFrame:
 
 
 def json_objects(log: DataFrame) -> DataFrame:
-    """Records whose value is a UTF-8 JSON object, with the object as ``obj``."""
-    obj = parse_json_object(utf8_text(F.col("value")))
-    return log.select("partition", "offset", obj.alias("obj")).where(F.col("obj").isNotNull())
+    """Records whose value is a UTF-8 JSON object, with the object as ``obj``
+    (parsed once, by a generator, so the filter doesn't parse again)."""
+    text = utf8_text(F.col("value"))
+    parsed = log.select("partition", "offset", F.inline(F.array(F.struct(parse_json_object(text).alias("obj")))))
+    return parsed.where(F.col("obj").isNotNull())
 
 
 def balances(txns: DataFrame) -> DataFrame:
@@ -147,8 +168,13 @@ def bank_balance_job(spark: SparkSession, log: DataFrame, out: str) -> DataFrame
     """The whole application: quarantine malformed records with reasons,
     write the balance table keyed by name and publish balances as JSON
     records. Returns the written balance table (time as text)."""
-    transaction_rejects(log).write.mode("overwrite").parquet(f"{out}/quarantine")
-    table = balances(transactions(log))
+    decoded = decode_transactions(log)
+    decoded.write.mode("overwrite").parquet(f"{out}/decoded")
+    decoded = spark.read.parquet(f"{out}/decoded")
+    decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "reason").write.mode(
+        "overwrite"
+    ).parquet(f"{out}/quarantine")
+    table = balances(decoded.where(F.col("reason").isNull()).drop("reason"))
     table.write.mode("overwrite").parquet(f"{out}/balances")
     written = spark.read.parquet(f"{out}/balances")
     balance_records(written).write.mode("overwrite").parquet(f"{out}/balance-records")
@@ -167,8 +193,13 @@ def bank_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return bank_balance_job(spark, _log(spark, data_dir), out).select("name", "count", "balance", "time")
 
 
+def _decoded_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid transactions, decoded once into a written table."""
+    return materialize(transactions(_log(spark, data_dir)), "transactions")
+
+
 def bank_balance_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_time_text(balance_changelog(transactions(_log(spark, data_dir))))
+    return with_time_text(balance_changelog(_decoded_once(spark, data_dir)))
 
 
 def aggregate_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +207,7 @@ def aggregate_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_aggregate_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    return balance_changelog(transactions(_log(spark, data_dir)))
+    return balance_changelog(_decoded_once(spark, data_dir))
 
 
 def fold_balances_int32(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +217,7 @@ def fold_balances_int32(spark: SparkSession, data_dir: str) -> DataFrame:
     associative, so it runs as a bucketed prefix scan: summing amounts
     modulo 2^32 and wrapping the running sum equals wrapping at every step.
     """
-    txns = transactions(_log(spark, data_dir)).withColumn("_amount32", mod_int32_unsigned(F.col("amount")))
+    txns = _decoded_once(spark, data_dir).withColumn("_amount32", mod_int32_unsigned(F.col("amount")))
     running = running_totals(
         txns,
         ["name"],
@@ -279,7 +310,7 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_distinct_accounts(spark: SparkSession, data_dir: str, rsd: float = 0.003) -> DataFrame:
+def daily_distinct_accounts(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
     txns = transactions(_log(spark, data_dir))
     return txns.groupBy(utc_day(F.col("instant")).alias("day")).agg(
         F.approx_count_distinct("name", rsd).cast("double").alias("accounts")

@@ -86,3 +86,14 @@ def cyclist_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = nested.where(F.col("altura").isNotNull() & F.col("peso").isNotNull() & F.col("activo").isNotNull())
     write_avro(valid.select(*schema_field_names(text)), f"{out}/cyclists", schema_text=text)
     return read_avro(spark, f"{out}/cyclists")
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) ------------------
+
+# Days since 1970 of each stint's start and end dates (null if impossible).
+STINT_DAYS_SQL = """
+select stint_id,
+       (try(make_date(start_year, start_month, start_day)) - date '1970-01-01')::int as fecha_inicio,
+       (try(make_date(end_year, end_month, end_day)) - date '1970-01-01')::int as fecha_fin
+from (select distinct * from team_stints)
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.binary import string_to_bytes
 from keyflow.functions.text import split_fields, utf8_text
+from keyflow.plans.words import LOWER_SQL
 from keyflow.operators.tables import retraction_changelog, table_count_by_value
 from keyflow.session import new_run_dir, read_table
 from keyflow.sources.logs import position_bucket
@@ -157,3 +158,69 @@ def vote_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "vote-quarantine")
     vote_rejects(read_table(spark, data_dir, VOTE_TOPIC)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) ------------------
+
+_SPLIT_SQL = f"""
+  select "partition", "offset", line,
+         string_split(regexp_replace(line, ',+$', ''), ',') as fields
+  from (select "partition", "offset", {LOWER_SQL.format("try(decode(value))")} as line from vote_log)
+  where line is not null and contains(line, ',')
+"""
+
+# user and colour fields of every decodable line holding a comma.
+VOTE_FIELDS_SQL = f"""
+select "partition", "offset", fields[1] as "user",
+       case when len(fields) >= 2 then fields[2] end as colour
+from ({_SPLIT_SQL})
+"""
+
+_PARSED_SQL = f"""select * from ({VOTE_FIELDS_SQL}) where colour is not null"""
+_VALID_SQL = f"""select * from ({_PARSED_SQL}) where colour in ('red', 'green', 'blue')"""
+
+
+def _counts_sql(votes: str) -> str:
+    return f"""
+select e.colour, coalesce(c.n, 0)::bigint as count
+from (select distinct colour from ({votes})) e
+left join (select colour, count(*) as n
+           from (select "user", arg_max(colour, "offset") as colour from ({votes}) group by "user")
+           group by colour) c on c.colour = e.colour
+"""
+
+
+def _changelog_sql(votes: str) -> str:
+    return f"""
+with p as (select *, lag(colour) over (partition by "user" order by "partition", "offset") as prev from ({votes})),
+d as (select "partition", "offset", 0 as step, prev as colour, -1 as delta from p where prev is not null
+      union all select "partition", "offset", 1 as step, colour, 1 as delta from p)
+select "partition", "offset", step::int as step, colour,
+       sum(delta) over (partition by colour order by "partition", "offset", step
+                        rows between unbounded preceding and current row)::bigint as count
+from d
+"""
+
+
+# Users per colour of their latest valid vote (allow-listed colours).
+FAVOURITE_COLOUR_SQL = _counts_sql(_VALID_SQL)
+# Users per colour text of their latest vote (any colour text).
+COLOUR_TEXT_COUNTS_SQL = _counts_sql(_PARSED_SQL)
+# Retract-then-add changelog over allow-listed votes.
+FAVOURITE_COLOUR_CHANGELOG_SQL = _changelog_sql(_VALID_SQL)
+# Retract-then-add changelog over every parsed vote.
+COLOUR_TEXT_CHANGELOG_SQL = _changelog_sql(_PARSED_SQL)
+
+# Every record that is not a counted vote, with its first reason.
+VOTE_REJECTS_SQL = f"""
+select "partition", "offset", reason from (
+  select "partition", "offset",
+         case when value is null then 'null_value'
+              when line is null then 'not_utf8'
+              when not contains(line, ',') then 'no_comma'
+              when len(fields) < 2 then 'missing_colour'
+              when fields[2] not in ('red', 'green', 'blue') then 'invalid_colour' end as reason
+  from (select *, string_split(regexp_replace(line, ',+$', ''), ',') as fields
+        from (select *, {LOWER_SQL.format("try(decode(value))")} as line from vote_log)))
+where reason is not null
+"""

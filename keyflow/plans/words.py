@@ -136,3 +136,42 @@ def heavy_hitter_words(spark: SparkSession, data_dir: str, share: float = 0.001)
     return counts.where(F.col("count") >= F.lit(total * share)).select(
         "word", F.col("count").cast("double").alias("count")
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) ------------------
+
+# Lower-casing as Java and Spark do it: a capital sigma that ends a word
+# becomes the final form.
+LOWER_SQL = r"lower(regexp_replace({0}, '(\pL)Σ($|[^\pL])', '\1ς\2', 'g'))"
+
+_LINES_SQL = f"""
+  select "partition", "offset", "timestamp", {LOWER_SQL.format("try(decode(value))")} as line
+  from line_log where value is not null and try(decode(value)) is not null
+"""
+
+_TOKENS_SQL = f"""
+  select "partition", "offset", "timestamp",
+         case when line <> '' and rtrim(line, ' ') = '' then []::varchar[]
+              else string_split(rtrim(line, ' '), ' ') end as tokens
+  from ({_LINES_SQL})
+"""
+
+# Occurrences of every lower-cased word.
+WORD_COUNT_SQL = f"""
+select word, count(*)::bigint as count
+from (select unnest(tokens) as word from ({_TOKENS_SQL}))
+group by word
+"""
+
+# Token list of every decodable line.
+LINE_TOKENS_SQL = f"""select "partition", "offset", tokens from ({_TOKENS_SQL})"""
+
+# Running count of each word after each occurrence, in log order.
+WORD_CHANGELOG_SQL = f"""
+select "partition", "offset", (pos - 1)::int as position, word,
+       count(*) over (partition by word order by "timestamp", "partition", "offset", pos
+                      rows between unbounded preceding and current row)::bigint as count
+from (select "partition", "offset", "timestamp", unnest(tokens) as word,
+             unnest(generate_series(1, len(tokens))) as pos
+      from ({_TOKENS_SQL}))
+"""

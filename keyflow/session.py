@@ -33,7 +33,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under :func:`shared_dir` and read it back.
+
+    Used where an expensive input (decoded JSON) feeds several branches of a
+    plan: it is computed once, and the lineage is cut at a table that
+    survives the loss of any executor.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
