@@ -19,7 +19,6 @@ sum, max, last value).
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,10 +26,6 @@ from pyspark.sql import functions as F
 BUCKET = "_bucket"
 
 
-def _join_cond(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def running_totals(
     df: DataFrame,
     keys: Sequence[str],
@@ -43,7 +38,9 @@ def running_totals(
     ``aggs`` maps an output name to ``("count", None)``, ``("sum", col)`` or
     ``("max", col)``. Values include the current row. ``bucket`` must be
     non-decreasing along ``order`` within each key; ties in ``order`` must not
-    occur within a key.
+    occur within a key. Keys must not be null (filter them first): the
+    equi-join on (keys, bucket) then shares its hash partitioning with the
+    per-bucket window, so the rows are shuffled once.
     """
     keys = list(keys)
     d = df.withColumn(BUCKET, bucket)
@@ -69,9 +66,7 @@ def running_totals(
             prefix_cols.append(F.coalesce(F.sum(p).over(earlier), F.lit(0)).alias(f"_c_{name}"))
     prefix = partial.select(*keys, BUCKET, *prefix_cols)
 
-    joined = d.join(prefix, _join_cond(d, prefix, keys + [BUCKET]), "inner").select(
-        d["*"], *[prefix[f"_c_{n}"] for n in aggs]
-    )
+    joined = d.join(prefix, keys + [BUCKET], "inner")
     upto = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     out = joined
     for name, (kind, col) in aggs.items():
@@ -102,7 +97,7 @@ def previous_value(
     last = d.groupBy(*keys, BUCKET).agg(F.max_by(F.col(value), order_struct).alias("_last"))
     by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
     carry = last.select(*keys, BUCKET, F.lag("_last").over(by_bucket).alias("_carry"))
-    joined = d.join(carry, _join_cond(d, carry, keys + [BUCKET]), "inner").select(d["*"], carry["_carry"])
+    joined = d.join(carry, keys + [BUCKET], "inner")
     in_bucket = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     return joined.withColumn(
         out,
