@@ -65,16 +65,44 @@ def json_string(v: Column) -> Column:
     return F.when(is_json_string(v), F.try_variant_get(v, "$", "string"))
 
 
-def json_as_text(v: Column) -> Column:
+# A JSON number token, as the JSON grammar defines it.
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+
+def raw_number(text: Column, name: str, v: Column) -> Column:
+    """The text of member ``name``'s number ``v`` exactly as written in
+    ``text`` (``1e3`` stays ``1e3``); empty when not found. Spark's JSON
+    readers re-render numbers (``1e3`` becomes ``1000.0``), so the token is
+    taken from the source text: the first ``"name": <number>`` token whose
+    value equals the parsed member (a nested member of the same name with
+    another value is skipped)."""
+    pattern = '"' + name.replace('"', '\\"') + r'"[ \t\r\n]*:[ \t\r\n]*(' + _NUMBER + ")"
+    value = F.try_variant_get(v, "$", "double")
+    candidates = F.regexp_extract_all(text, F.lit(pattern), 1)
+    same = F.filter(candidates, lambda c: c.try_cast("double") == value)
+    return F.when(is_json_number(v), F.coalesce(F.get(same, 0), F.lit(""))).otherwise(F.lit(""))
+
+
+def scalar_text(v: Column, raw: Column | None = None) -> Column:
+    """A scalar's text: a string's characters, ``true``/``false``, and a
+    number as written when its ``raw`` token is known."""
+    as_string = F.try_variant_get(v, "$", "string")
+    if raw is None:
+        return as_string
+    return F.when(is_json_number(v) & (raw != ""), raw).otherwise(as_string)
+
+
+def json_as_text(v: Column, raw: Column | None = None) -> Column:
     """Lenient text: a string's characters, ``"null"`` for JSON null, ``""``
     for arrays and objects, the JSON text of numbers and booleans; SQL null
-    when the member is absent."""
+    when the member is absent. ``raw`` is the number token (see
+    :func:`raw_number`), to keep a number's text as written."""
     kind = json_kind(v)
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
         .when(F.is_variant_null(v), F.lit("null"))
         .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(""))
-        .otherwise(F.try_variant_get(v, "$", "string"))
+        .otherwise(scalar_text(v, raw))
     )
 
 

@@ -25,10 +25,13 @@ from keyflow.functions.ints import mod_int32_unsigned, wrap_int32
 from keyflow.functions.json import (
     json_as_long,
     json_as_text,
+    json_kind,
     json_string,
     looks_like_object,
     member,
     parse_json_object,
+    raw_number,
+    scalar_text,
 )
 from keyflow.functions.text import pad_start, utf8_text
 from keyflow.functions.time import epoch, format_instant, instant_text, parse_instant, truncate_millis
@@ -54,6 +57,7 @@ def decode_transaction_text(df: DataFrame, text: Column, keep: list) -> DataFram
     names = [c for c in staged.columns if c != "_text"]
     parsed = staged.select(
         *names,
+        "_text",
         F.inline(F.array(F.struct(
             F.try_parse_json(F.col("_text")).alias("_v"),
             looks_like_object(F.col("_text")).alias("_brace"),
@@ -62,11 +66,15 @@ def decode_transaction_text(df: DataFrame, text: Column, keep: list) -> DataFram
     is_obj = F.col("_v").isNotNull() & F.col("_brace")
     fields = ("name", "amount", "date", "time")
     members = parsed.select(
-        *names, is_obj.alias("_is_obj"), *[F.when(is_obj, member(F.col("_v"), n)).alias(f"_{n}") for n in fields]
+        *names,
+        is_obj.alias("_is_obj"),
+        *[F.when(is_obj, member(F.col("_v"), n)).alias(f"_{n}") for n in fields],
+        raw_number(F.col("_text"), "name", F.col("_name")).alias("_name_raw"),
     )
     instant = truncate_millis(parse_instant(instant_text(json_string(F.col("_date")), json_string(F.col("_time")))))
     timed = members.select(
-        *names, "_is_obj", *[f"_{n}" for n in fields], F.inline(F.array(F.struct(instant.alias("instant"))))
+        *names, "_is_obj", "_name_raw", *[f"_{n}" for n in fields],
+        F.inline(F.array(F.struct(instant.alias("instant")))),
     )
     reason = (
         F.when(~F.col("_is_obj"), F.lit("not_json_object"))
@@ -78,7 +86,7 @@ def decode_transaction_text(df: DataFrame, text: Column, keep: list) -> DataFram
     )
     return timed.select(
         *names,
-        json_as_text(F.col("_name")).alias("name"),
+        json_as_text(F.col("_name"), F.col("_name_raw")).alias("name"),
         json_as_long(F.col("_amount")).alias("amount"),
         "instant",
         reason.alias("reason"),
@@ -109,10 +117,13 @@ def transaction_rejects(log: DataFrame) -> DataFrame:
 
 
 def json_objects(log: DataFrame) -> DataFrame:
-    """Records whose value is a UTF-8 JSON object, with the object as ``obj``
-    (parsed once, by a generator, so the filter doesn't parse again)."""
+    """Records whose value is a UTF-8 JSON object: the object as ``obj``
+    (parsed once, by a generator, so the filter doesn't parse again) and the
+    decoded ``text``."""
     text = utf8_text(F.col("value"))
-    parsed = log.select("partition", "offset", F.inline(F.array(F.struct(parse_json_object(text).alias("obj")))))
+    parsed = log.select(
+        "partition", "offset", F.inline(F.array(F.struct(text.alias("text"), parse_json_object(text).alias("obj"))))
+    )
     return parsed.where(F.col("obj").isNotNull())
 
 
@@ -244,12 +255,22 @@ def balances_int32(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each JSON-object payload's name, amount, date and time as text."""
+    """Each JSON-object payload's name, amount, date and time as text: a
+    string's characters, a number or boolean as written, compact JSON for
+    arrays and objects (members in written order), null for JSON null or a
+    missing member."""
     objs = json_objects(_log(spark, data_dir))
 
     def text_of(name: str) -> Column:
         v = member(F.col("obj"), name)
-        return F.when(~F.is_variant_null(v), F.try_variant_get(v, "$", "string")).alias(name)
+        kind = json_kind(v)
+        container = kind.startswith("OBJECT") | kind.startswith("ARRAY")
+        return (
+            F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
+            .when(container, F.get_json_object(F.col("text"), f"$.{name}"))
+            .otherwise(scalar_text(v, raw_number(F.col("text"), name, v)))
+            .alias(name)
+        )
 
     return objs.select("partition", "offset", *[text_of(n) for n in ("name", "amount", "date", "time")])
 
@@ -260,7 +281,9 @@ def balance_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     objs = json_objects(_log(spark, data_dir))
-    return objs.select("partition", "offset", json_as_text(member(F.col("obj"), "name")).alias("name_text"))
+    v = member(F.col("obj"), "name")
+    name = json_as_text(v, raw_number(F.col("text"), "name", v))
+    return objs.select("partition", "offset", name.alias("name_text"))
 
 
 def amount_ints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,3 +96,13 @@ def test_dump_files(spark):
     assert lines[4][2] == {"s": "x ][ y, {z}"}
     assert lines[5][2] == {"b": 1.5}
     assert sorted(r.file_id for r in rejected_files(df).collect()) == [2, 3]
+
+
+def test_numbers_keep_their_written_text(spark):
+    from keyflow.functions.json import json_as_text, member, parse_json_object, raw_number
+
+    docs = ['{"v": 1e3}', '{"v": 12.50}', '{"x": {"v": 9}, "v": -0.5E+2}', '{"v": "1e3"}', '{"v":7}']
+    df = spark.createDataFrame([(d,) for d in docs], "t string")
+    v = member(parse_json_object(F.col("t")), "v")
+    got = [r[0] for r in df.select(json_as_text(v, raw_number(F.col("t"), "v", v))).collect()]
+    assert got == ["1e3", "12.50", "-0.5E+2", "1e3", "7"]
