@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.binary import string_to_bytes
 from keyflow.functions.text import split_fields, utf8_text
 from keyflow.plans.words import LOWER_SQL
+from keyflow.operators.records import filter_in
 from keyflow.operators.tables import retraction_changelog, table_count_by_value
 from keyflow.session import new_run_dir, read_table
 from keyflow.sources.logs import position_bucket
@@ -57,7 +58,7 @@ def parsed_votes(log: DataFrame) -> DataFrame:
 
 def valid_votes(log: DataFrame, colours: Sequence[str] = DEFAULT_COLOURS) -> DataFrame:
     """Votes for an allowed colour."""
-    return parsed_votes(log).where(F.col("colour").isin(list(colours)))
+    return filter_in(parsed_votes(log), "colour", colours)
 
 
 def vote_rejects(log: DataFrame, colours: Sequence[str] = DEFAULT_COLOURS) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.binary import bytes_to_long, long_to_bytes, string_to_bytes
 from keyflow.functions.text import tokenize_words
+from keyflow.operators.records import flat_map_values
 from keyflow.operators.running import running_totals
 from keyflow.operators.tables import count_by_key
 from keyflow.session import new_run_dir, read_table
@@ -28,9 +29,7 @@ def line_tokens(log: DataFrame) -> DataFrame:
 
 def word_occurrences(log: DataFrame) -> DataFrame:
     """One row per token: its record's position, token index and the word."""
-    return line_tokens(log).select(
-        "partition", "offset", "timestamp", F.posexplode("tokens").alias("position", "word")
-    ).withColumn("position", F.col("position").cast("int"))
+    return flat_map_values(line_tokens(log), F.col("tokens"), name="word").drop("tokens")
 
 
 def count_words(log: DataFrame) -> DataFrame:

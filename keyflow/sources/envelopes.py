@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.binary import base64_strict_decode
 from keyflow.functions.json import json_kind, json_string, member, parse_json_object
+from keyflow.operators.joins import broadcast_if_small
 
 REQUEST_KEEP = ("request_id", "received_at", "topic", "embedded_format")
 
@@ -103,7 +104,7 @@ def avro_rider_records(requests: DataFrame, registered: DataFrame) -> DataFrame:
     sid = F.try_variant_get(member(F.col("_body"), "value_schema_id"), "$", "int")
     inline = json_string(member(F.col("_body"), "value_schema"))
     reg = registered.select(F.col("schema_id").alias("_sid"), F.col("schema_text").alias("_reg_schema"))
-    recs = recs.withColumn("_sid", sid).withColumn("_inline", inline).join(reg, "_sid", "left")
+    recs = recs.withColumn("_sid", sid).withColumn("_inline", inline).join(broadcast_if_small(reg), "_sid", "left")
     v = F.col("_value")
     nombre, apellido = json_string(member(v, "nombre")), json_string(member(v, "apellido"))
     edad_v = member(v, "edad")

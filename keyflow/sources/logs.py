@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 )
 
 from keyflow.functions.text import utf8_text
+from keyflow.operators.joins import broadcast_if_small
 from keyflow.operators.running import offset_bucket, running_totals, time_bucket
 
 LOG_SCHEMA = StructType(
@@ -110,11 +111,12 @@ def resume_report(positions: DataFrame, log: DataFrame) -> DataFrame:
     """Where each group resumes (first offset above its position) and how
     many records remain, per group, topic and partition it committed.
 
-    The log is joined on (topic, partition); the positions table has one row
-    per group and topic partition, so each log row meets only a handful.
+    The positions table has one row per group and topic partition (bounded
+    by the consumer groups, not by the data), so it is broadcast after a
+    size check and each log row meets only a handful of positions.
     """
     slim = log.select("topic", "partition", "offset")
-    ahead = positions.join(slim, ["topic", "partition"], "inner").where(F.col("offset") > F.col("committed"))
+    ahead = slim.join(broadcast_if_small(positions), ["topic", "partition"], "inner").where(F.col("offset") > F.col("committed"))
     stats = ahead.groupBy("group_id", "topic", "partition").agg(
         F.min("offset").alias("next_offset"), F.count(F.lit(1)).alias("remaining")
     )
@@ -130,7 +132,7 @@ def resume_report(positions: DataFrame, log: DataFrame) -> DataFrame:
 
 def records_after(log: DataFrame, positions: DataFrame) -> DataFrame:
     """Records above the position of their partition (all if none)."""
-    pos = positions.select("topic", "partition", "committed")
+    pos = broadcast_if_small(positions.select("topic", "partition", "committed"))
     return (
         log.join(pos, ["topic", "partition"], "left")
         .where(F.col("committed").isNull() | (F.col("offset") > F.col("committed")))
@@ -158,7 +160,12 @@ def fetch_bounded(log: DataFrame, positions: DataFrame, max_bytes: int) -> DataF
 
 
 def write_log_segments(
-    log: DataFrame, path: str, segments: int, by: str = "timestamp", indices: Sequence[int] | None = None
+    log: DataFrame,
+    path: str,
+    segments: int,
+    by: str = "timestamp",
+    indices: Sequence[int] | None = None,
+    files_per_segment: int = 1,
 ) -> list[str]:
     """Mirror a log table into ``segments`` ordered Parquet segment files.
 
@@ -166,7 +173,11 @@ def write_log_segments(
     ``offset`` within each partition) falls in the i-th of equal ranges.
     Segments are written one after the other, so a file stream that takes the
     oldest file first replays the log in order. ``indices`` writes only those
-    segments (to publish a log in several steps). Returns the written paths.
+    segments (to publish a log in several steps). One file per segment keeps
+    the order inside a segment for streams that need in-order batches; order-
+    free aggregates can use several files per segment. This replays a stored
+    topic (tests, backfills); a live deployment reads the topic itself
+    (:func:`keyflow.streaming.runner.kafka_stream`). Returns the written paths.
     """
     bounds = log.agg(F.min(by).alias("lo"), F.max(by).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
@@ -184,7 +195,7 @@ def write_log_segments(
     for i in range(segments) if indices is None else indices:
         target = f"{path.rstrip('/')}/segment-{i:05d}"
         part = staged.where(F.col("_segment") == i).drop("_segment")
-        part.coalesce(1).write.mode("overwrite").parquet(target)
+        part.repartition(files_per_segment).sortWithinPartitions(by).write.mode("overwrite").parquet(target)
         paths.append(target)
     return paths
 

@@ -19,6 +19,21 @@ def log_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) ->
     )
 
 
+def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str, **options: str) -> DataFrame:
+    """Follow Kafka topics from their earliest offsets with Spark's Kafka
+    source (needs the spark-sql-kafka package on the classpath). The rows
+    have the log schema, so every stream job accepts them."""
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topics)
+        .option("startingOffsets", "earliest")
+    )
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.load().select(*LOG_SCHEMA.fieldNames())
+
+
 def run_available(
     stream: DataFrame,
     checkpoint: str,
