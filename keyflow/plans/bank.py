@@ -36,7 +36,7 @@ from keyflow.functions.json import (
 from keyflow.functions.text import pad_start, utf8_text
 from keyflow.functions.time import epoch, format_instant, instant_text, parse_instant, truncate_millis
 from keyflow.operators.running import running_totals
-from keyflow.session import materialize, new_run_dir, read_table
+from keyflow.session import materialize, new_run_dir, read_table, spread
 from keyflow.sources.dumps import file_elements
 from keyflow.sources.logs import LOG_ORDER, log_order_bucket
 
@@ -196,7 +196,7 @@ def bank_balance_job(spark: SparkSession, log: DataFrame, out: str) -> DataFrame
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, TXN_TOPIC)
+    return spread(read_table(spark, data_dir, TXN_TOPIC))
 
 
 def bank_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,11 +333,16 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_distinct_accounts(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
+def daily_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct accounts with a valid transaction per UTC day.
+
+    Counted exactly by a two-phase distinct: (day, name) pairs are
+    de-duplicated map-side and by key, then counted per day. Unlike merging
+    per-task sketches, no reducer receives more than its share of pairs.
+    """
     txns = transactions(_log(spark, data_dir))
-    return txns.groupBy(utc_day(F.col("instant")).alias("day")).agg(
-        F.approx_count_distinct("name", rsd).cast("double").alias("accounts")
-    )
+    pairs = txns.select(utc_day(F.col("instant")).alias("day"), "name").distinct()
+    return pairs.groupBy("day").agg(F.count(F.lit(1)).cast("double").alias("accounts"))
 
 
 def dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:

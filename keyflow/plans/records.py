@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.text import tokenize_words, utf8_text
 from keyflow.operators.records import filter_contains, filter_in, flat_map_values, map_values, select_key
-from keyflow.plans.votes import DEFAULT_COLOURS, VOTE_TOPIC, parsed_votes
-from keyflow.plans.words import TEXT_TOPIC
+from keyflow.plans.votes import DEFAULT_COLOURS, VOTE_FIELDS_SQL, VOTE_TOPIC, parsed_votes
+from keyflow.plans.words import LOWER_SQL, TEXT_TOPIC
 from keyflow.session import read_table
 
 
@@ -48,3 +48,32 @@ def allowed_colour_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Votes whose colour is on the allow-list (``filter`` with a list)."""
     votes = parsed_votes(read_table(spark, data_dir, VOTE_TOPIC))
     return filter_in(votes, "colour", DEFAULT_COLOURS).select("partition", "offset", "user", "colour")
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) ------------------
+
+# Decodable text lines lower-cased, key kept.
+LOWER_LINES_SQL = f"""
+select "partition", "offset", key, {LOWER_SQL.format("try(decode(value))")} as value
+from line_log where value is not null and try(decode(value)) is not null
+"""
+
+# One row per token of each lower-cased line.
+LINE_WORDS_SQL = f"""
+select "partition", "offset", (pos - 1)::int as position, key, word as value
+from (select "partition", "offset", key, unnest(tokens) as word, unnest(generate_series(1, len(tokens))) as pos
+      from (select "partition", "offset", key,
+                   case when line <> '' and rtrim(line, ' ') = '' then []::varchar[]
+                        else string_split(rtrim(line, ' '), ' ') end as tokens
+            from (select "partition", "offset", key, value as line from ({LOWER_LINES_SQL}))))
+"""
+
+# Lower-cased vote lines holding a comma.
+COMMA_LINES_SQL = f"""
+select "partition", "offset", {LOWER_SQL.format("try(decode(value))")} as value
+from vote_log
+where value is not null and try(decode(value)) is not null and contains(try(decode(value)), ',')
+"""
+
+# Well-formed votes for an allowed colour.
+ALLOWED_VOTES_SQL = f"""select * from ({VOTE_FIELDS_SQL}) where colour in ('red', 'green', 'blue')"""

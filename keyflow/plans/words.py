@@ -118,10 +118,13 @@ def text_lines_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_text_lines(spark, out)
 
 
-def distinct_words_estimate(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct words."""
+def distinct_words_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct words, counted exactly by a distributed distinct
+    (words de-duplicated map-side, then by key) and a count of the result;
+    no single task merges every partition's state."""
     occ = word_occurrences(read_table(spark, data_dir, TEXT_TOPIC))
-    return occ.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
+    distinct = occ.select("word").distinct()
+    return distinct.agg(F.count(F.lit(1)).cast("double").alias("distinct_words"))
 
 
 def heavy_hitter_words(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
@@ -174,3 +177,15 @@ from (select "partition", "offset", "timestamp", unnest(tokens) as word,
              unnest(generate_series(1, len(tokens))) as pos
       from ({_TOKENS_SQL}))
 """
+
+# Number of distinct words.
+DISTINCT_WORDS_SQL = f"""
+select count(distinct word)::double as distinct_words
+from (select unnest(tokens) as word from ({_TOKENS_SQL}))
+"""
+
+# Words making up at least 0.1% of all occurrences, with their counts.
+HEAVY_HITTERS_SQL = f"""
+select word, count::double as count from ({WORD_COUNT_SQL})
+where count >= 0.001 * (select count(*) from (select unnest(tokens) from ({_TOKENS_SQL})))
+"""

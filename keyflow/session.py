@@ -13,6 +13,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy row work (JSON and Avro decoding) every core.
+
+    A scan yields one task per file split; a table stored as a few large row
+    groups yields fewer tasks than the cluster has cores. Only then are the
+    rows spread round-robin over the default parallelism; a scan that already
+    has enough splits is left as it is, so large inputs pay no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder that every executor can reach, for checkpoints and job output.
 
