@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, FloatType, IntegerType, StringType, StructField, StructType
 
 from keyflow.plans.customers import ALL_FIELDS, FORMS, REGISTRY, VERSION_SCHEMA_IDS, V1_FIELDS, V2_FIELDS, checked_forms
-from keyflow.session import new_run_dir, read_table
+from keyflow.session import materialize, new_run_dir, read_table
 from keyflow.sources.avro_messages import decode_messages, encode_messages
 from keyflow.sources.registry import schema_texts
 
@@ -30,11 +30,13 @@ def customer_struct(names) -> StructType:
     return StructType([StructField(n, CUSTOMER_TYPES[n]) for n in names])
 
 
-def form_messages(forms: DataFrame, registry: DataFrame) -> DataFrame:
-    """form_id and the framed Avro message of every valid form."""
+def form_messages(forms: DataFrame, registry: DataFrame, checked: DataFrame | None = None) -> DataFrame:
+    """form_id and the framed Avro message of every valid form (``checked``:
+    the forms already validated, when the caller has them)."""
     schemas = schema_texts(registry, VERSION_SCHEMA_IDS.values())
     ids = F.create_map(*[x for v, s in VERSION_SCHEMA_IDS.items() for x in (F.lit(v), F.lit(s))])
-    valid = checked_forms(forms).where("valid").select(
+    checked = checked_forms(forms) if checked is None else checked
+    valid = checked.where("valid").select(
         "form_id", ids[F.col("schema_version")].alias("schema_id"), *ALL_FIELDS
     )
     return encode_messages(valid, schemas, keep=("form_id",))
@@ -71,10 +73,9 @@ def produce_customer_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     and return form_id and message value as appended."""
     out = new_run_dir(spark, "customer-avro")
     forms, registry = read_table(spark, data_dir, FORMS), read_table(spark, data_dir, REGISTRY)
-    checked_forms(forms).where(~F.col("valid")).select("form_id", "errors").write.mode("overwrite").parquet(
-        f"{out}/quarantine"
-    )
-    msgs = form_messages(forms, registry)
+    checked = materialize(checked_forms(forms), "checked-forms")
+    checked.where(~F.col("valid")).select("form_id", "errors").write.mode("overwrite").parquet(f"{out}/quarantine")
+    msgs = form_messages(forms, registry, checked)
     msgs.select(
         F.lit(None).cast("binary").alias("key"), "value", F.lit(TOPIC).alias("topic"), "form_id"
     ).write.mode("append").parquet(f"{out}/log")
@@ -86,8 +87,11 @@ def decode_customer_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     are written to a quarantine folder."""
     out = new_run_dir(spark, "customer-decode")
     decoded = decode_customer_log(read_table(spark, data_dir, MESSAGES), read_table(spark, data_dir, REGISTRY))
-    decoded.write.mode("overwrite").parquet(out)
-    written = spark.read.parquet(out)
+    decoded.write.mode("overwrite").parquet(f"{out}/decoded")
+    written = spark.read.parquet(f"{out}/decoded")
+    written.where(F.col("error").isNotNull()).select("partition", "offset", "error").write.mode("overwrite").parquet(
+        f"{out}/quarantine"
+    )
     return written.where(F.col("error").isNull()).select("partition", "offset", "schema_id", *ALL_FIELDS)
 
 

@@ -25,7 +25,7 @@ from keyflow.functions.json import (
     parse_json_object,
 )
 from keyflow.functions.text import concat_or_null_word
-from keyflow.session import new_run_dir, read_table
+from keyflow.session import materialize, new_run_dir, read_table
 from keyflow.sources.avro_files import (
     nullable_union_schema,
     project_fields,
@@ -121,7 +121,7 @@ def export_customer_files(spark: SparkSession, forms: DataFrame, registry: DataF
     that version's registered schema, and quarantine invalid forms.
     Returns the folder of each version."""
     schemas = schema_texts(registry, VERSION_SCHEMA_IDS.values())
-    checked = checked_forms(forms)
+    checked = materialize(checked_forms(forms), "checked-forms")
     checked.where(~F.col("valid")).select("form_id", "schema_version", "errors").write.mode("overwrite").parquet(
         f"{out}/quarantine"
     )

@@ -62,9 +62,20 @@ def decode_counts(records: DataFrame) -> DataFrame:
 # Queries ---------------------------------------------------------------
 
 
+def word_count_job(spark: SparkSession, log: DataFrame, out: str) -> DataFrame:
+    """The whole application: count words over the topic from its earliest
+    offset, write the word-count table and publish the counts as key/value
+    records. Returns the written table."""
+    count_words(log).write.mode("overwrite").parquet(f"{out}/word-counts")
+    table = spark.read.parquet(f"{out}/word-counts")
+    encode_counts(table).write.mode("overwrite").parquet(f"{out}/word-count-records")
+    return table
+
+
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts over the whole text-lines topic."""
-    return count_words(read_table(spark, data_dir, TEXT_TOPIC))
+    """Word counts over the whole text-lines topic (table and records written)."""
+    log = read_table(spark, data_dir, TEXT_TOPIC)
+    return word_count_job(spark, log, new_run_dir(spark, "word-count")).select("word", "count")
 
 
 def word_count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +84,13 @@ def word_count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One running-count update per word occurrence."""
-    return word_changelog(read_table(spark, data_dir, TEXT_TOPIC))
+    """One running-count update per word occurrence; the changelog is also
+    written as key/value records keyed by word."""
+    out = new_run_dir(spark, "word-changelog")
+    word_changelog(read_table(spark, data_dir, TEXT_TOPIC)).write.mode("overwrite").parquet(f"{out}/changelog")
+    changelog = spark.read.parquet(f"{out}/changelog")
+    word_changelog_records(changelog).write.mode("overwrite").parquet(f"{out}/records")
+    return changelog.select("partition", "offset", "position", "word", "count")
 
 
 def word_count_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,3 +77,16 @@ def test_json_and_avro_envelopes(spark):
     assert (got[0].nombre, got[0].edad, got[0].error) == ("Pedro", None, None)
     assert (got[1].edad, got[1].error) == (54, None)
     assert got[2].error == "invalid_edad" and got[3].error == "invalid_apellido"
+
+
+def test_second_run_delivers_nothing_new(spark, tmp_dir):
+    from keyflow.plans.logs import deliver_and_commit
+
+    log = log_df(spark, ["a", "b", "c", "d"], topic="t")
+    commits = spark.createDataFrame([("g", "t", 0, 1, T0, None)],
+                                    "group_id string, topic string, partition int, offset long, committed_at timestamp, metadata string")
+    first = deliver_and_commit(log, commits, "g", "t", f"{tmp_dir}/commits")
+    assert sorted(r.offset for r in first.collect()) == [2, 3]
+    all_commits = commits.unionByName(spark.read.parquet(f"{tmp_dir}/commits"))
+    second = deliver_and_commit(log, all_commits, "g", "t", f"{tmp_dir}/commits2")
+    assert second.count() == 0
