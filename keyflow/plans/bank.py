@@ -379,3 +379,181 @@ def backfill_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     live = transactions(_log(spark, data_dir)).select(*cols)
     dumped = dump_transactions(read_table(spark, data_dir, DUMPS)).select(*cols)
     return with_time_text(balances(live.unionByName(dumped)))
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) ------------------
+
+# Every txn_log record decoded: name, amount, instant as epoch microseconds
+# (us) and milliseconds (ms), and the first quarantine reason (null if valid).
+DECODED_TRANSACTIONS_SQL = r"""
+with src as (
+  select "partition", "offset", "timestamp", value is null as is_null, try(decode(value)) as t from txn_log
+), m as (
+  select *, t is null and not is_null as bad_utf8,
+         coalesce(case when json_valid(t) then json_type(t) = 'OBJECT' end, false) as is_obj
+  from src
+), f as (
+  select *,
+         case when is_obj then json_extract(t, '$.name') end as n,
+         case when is_obj then json_extract(t, '$.amount') end as a,
+         case when is_obj then json_extract(t, '$.date') end as d,
+         case when is_obj then json_extract(t, '$.time') end as tm
+  from m
+), s as (
+  select *,
+         case when json_type(d) = 'VARCHAR' and json_type(tm) = 'VARCHAR' then
+           json_extract_string(d, '$') || 'T'
+           || lpad(json_extract_string(tm, '$'), greatest(8, length(json_extract_string(tm, '$')))::int, '0') || 'Z'
+         end as itext
+  from f
+), p as (
+  select *,
+         case when regexp_full_match(itext, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z')
+              then epoch_us(try_strptime(substr(itext, 1, 19), '%Y-%m-%dT%H:%M:%S'))
+                   + coalesce(try_cast(rpad(substr(regexp_extract(itext, '\.([0-9]+)Z', 1), 1, 6), 6, '0') as bigint), 0)
+         end as us
+  from s
+)
+select "partition", "offset", "timestamp", is_obj,
+       case when json_type(n) = 'VARCHAR' then json_extract_string(n, '$')
+            when json_type(n) = 'NULL' then 'null'
+            when json_type(n) in ('ARRAY', 'OBJECT') then ''
+            else json_extract_string(n, '$') end as name,
+       case when json_type(a) in ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE', 'VARCHAR')
+              then coalesce(try_cast(trunc(try_cast(json_extract_string(a, '$') as decimal(38, 9))) as bigint), 0)
+            when json_type(a) = 'BOOLEAN' then case when json_extract_string(a, '$') = 'true' then 1 else 0 end
+            when a is null then null
+            else 0 end::bigint as amount,
+       case when json_type(tm) = 'VARCHAR' then json_extract_string(tm, '$') end as time_str,
+       us,
+       floor(us / 1000)::bigint as ms,
+       case when is_null then 'null_value'
+            when bad_utf8 then 'not_utf8'
+            when not is_obj then 'not_json_object'
+            when n is null then 'missing_name'
+            when a is null then 'missing_amount'
+            when d is null then 'missing_date'
+            when tm is null then 'missing_time'
+            when us is null then 'bad_instant' end as reason
+from p
+"""
+
+_VALID_TXN_SQL = f"select * from ({DECODED_TRANSACTIONS_SQL}) where reason is null"
+_OBJECT_TXN_SQL = f"select * from ({DECODED_TRANSACTIONS_SQL}) where is_obj"
+
+
+def _instant_sql(ms: str) -> str:
+    """Epoch milliseconds as an absolute instant (zone independent)."""
+    return f"(to_timestamp(0) + to_microseconds(({ms}) * 1000))"
+
+
+def _instant_text_sql(ms: str) -> str:
+    """Epoch milliseconds as yyyy-MM-ddTHH:mm:ss[.SSS]Z, zone independent."""
+    frac = f"((({ms}) % 1000) + 1000) % 1000"
+    return (
+        f"(strftime(make_timestamp(({ms}) * 1000), '%Y-%m-%dT%H:%M:%S')"
+        f" || case when {frac} <> 0 then '.' || lpad(({frac})::varchar, 3, '0') else '' end || 'Z')"
+    )
+
+
+def _wrap32_sql(x: str) -> str:
+    m = f"((({x}) % 4294967296) + 4294967296) % 4294967296"
+    return f"(case when {m} >= 2147483648 then {m} - 4294967296 else {m} end)::int"
+
+
+_RUNNING_SQL = f"""
+select "partition", "offset", name,
+       count(*) over w as c, sum(amount) over w as b, greatest(max(ms) over w, 0) as t,
+       sum(((amount % 4294967296) + 4294967296) % 4294967296) over w as b32
+from ({_VALID_TXN_SQL})
+window w as (partition by name order by "timestamp", "partition", "offset" rows between unbounded preceding and current row)
+"""
+
+# Per account: transactions, 64-bit balance and latest instant (epoch floor).
+AGGREGATE_BY_NAME_SQL = f"""
+select name, count(*)::bigint as count, sum(amount)::bigint as balance,
+       {_instant_sql("greatest(max(ms), 0)")} as time
+from ({_VALID_TXN_SQL}) group by name
+"""
+
+# The balance table with the time as ISO-8601 text.
+BANK_BALANCE_SQL = f"""
+select name, count(*)::bigint as count, sum(amount)::bigint as balance,
+       {_instant_text_sql("greatest(max(ms), 0)")} as time
+from ({_VALID_TXN_SQL}) group by name
+"""
+
+# Balance after every valid transaction, time as text.
+BALANCE_CHANGELOG_SQL = f"""
+select "partition", "offset", name, c::bigint as count, b::bigint as balance, {_instant_text_sql("t")} as time
+from ({_RUNNING_SQL})
+"""
+
+# Balance after every valid transaction, time as an instant.
+RUNNING_AGGREGATE_SQL = f"""
+select "partition", "offset", name, c::bigint as count, b::bigint as balance, {_instant_sql("t")} as time
+from ({_RUNNING_SQL})
+"""
+
+# The per-record fold with 32-bit wrap-around.
+FOLD_INT32_SQL = f"""
+select "partition", "offset", name, {_wrap32_sql("c")} as count, {_wrap32_sql("b32")} as balance,
+       {_instant_text_sql("t")} as time
+from ({_RUNNING_SQL})
+"""
+
+# Per account count and balance with 32-bit wrap-around.
+INT32_BALANCES_SQL = f"""
+select name, {_wrap32_sql("count(*)")} as count,
+       {_wrap32_sql("sum(((amount % 4294967296) + 4294967296) % 4294967296)")} as balance
+from ({_VALID_TXN_SQL}) group by name
+"""
+
+# Latest instant per account, never before the epoch.
+LATEST_INSTANTS_SQL = f"""
+select name, {_instant_sql("greatest(max(ms), 0)")} as latest from ({_VALID_TXN_SQL}) group by name
+"""
+
+# Transactions and net amount per account and UTC day.
+DAILY_ACTIVITY_SQL = f"""
+select name, make_timestamp(ms * 1000)::date as day, count(*)::bigint as transactions, sum(amount)::bigint as net
+from ({_VALID_TXN_SQL}) group by all
+"""
+
+# Distinct accounts per UTC day.
+DAILY_DISTINCT_SQL = f"""
+select make_timestamp(ms * 1000)::date as day, count(distinct name)::double as accounts
+from ({_VALID_TXN_SQL}) group by all
+"""
+
+# Every record the balance job can't use, with its first reason.
+TXN_REJECTS_SQL = f"""select "partition", "offset", reason from ({DECODED_TRANSACTIONS_SQL}) where reason is not null"""
+
+# Balances as key/value records with a JSON value.
+BALANCE_RECORDS_SQL = f"""
+select encode(name) as key,
+       encode('{{"count":' || count || ',"balance":' || balance || ',"time":"' || time || '"}}') as value
+from ({BANK_BALANCE_SQL})
+"""
+
+# Lenient name text of every JSON-object record.
+NAME_TEXTS_SQL = f"""select "partition", "offset", name as name_text from ({_OBJECT_TXN_SQL})"""
+
+# Lenient integer amount of every JSON-object record.
+AMOUNT_INTS_SQL = f"""select "partition", "offset", amount as amount_int from ({_OBJECT_TXN_SQL})"""
+
+# Time strings left-padded to eight characters.
+PADDED_TIMES_SQL = f"""
+select "partition", "offset", time_str as time, lpad(time_str, greatest(8, length(time_str))::int, '0') as padded
+from ({_OBJECT_TXN_SQL}) where time_str is not null
+"""
+
+# Parsed instants (microseconds) of every JSON-object record.
+PARSED_INSTANTS_SQL = f"""
+select "partition", "offset", to_timestamp(0) + to_microseconds(us) as instant from ({_OBJECT_TXN_SQL})
+"""
+
+# Valid instants as ISO-8601 text to the millisecond.
+FORMATTED_INSTANTS_SQL = f"""
+select "partition", "offset", {_instant_text_sql("ms")} as text from ({_OBJECT_TXN_SQL}) where us is not null
+"""
