@@ -226,3 +226,108 @@ def project_customer_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def display_names(spark: SparkSession, data_dir: str) -> DataFrame:
     v2 = valid_customers(_forms(spark, data_dir), 2)
     return v2.select("form_id", concat_or_null_word(F.col("first_name"), F.col("last_name"), F.col("phone_number")).alias("full_name"))
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) ------------------
+
+# Every form with its sorted error fields and conformed customer fields.
+CHECKED_FORMS_SQL = r"""
+with o as (
+  select form_id, schema_version, payload,
+         coalesce(case when json_valid(payload) then json_type(payload) = 'OBJECT' end, false) as is_obj
+  from customer_forms
+), m as (
+  select *,
+         case when is_obj then json_extract(payload, '$.first_name') end as fn,
+         case when is_obj then json_extract(payload, '$.last_name') end as ln,
+         case when is_obj then json_extract(payload, '$.age') end as ag,
+         case when is_obj then json_extract(payload, '$.height') end as hg,
+         case when is_obj then json_extract(payload, '$.weight') end as wg,
+         case when is_obj then json_extract(payload, '$.automated_email') end as ae,
+         case when is_obj then json_extract(payload, '$.phone_number') end as ph,
+         case when is_obj then json_extract(payload, '$.email') end as em
+  from o
+), c as (
+  select *,
+    case when schema_version is null or schema_version not in (1, 2) then ['schema_version']
+         when not is_obj then ['payload']
+         else list_sort(list_filter([
+           case when coalesce(json_type(fn), '') <> 'VARCHAR' then 'first_name' end,
+           case when coalesce(json_type(ln), '') <> 'VARCHAR' then 'last_name' end,
+           case when not (coalesce(json_type(ag), '') in ('BIGINT', 'UBIGINT')
+                          and coalesce(try_cast(json_extract_string(ag, '$') as bigint) between -2147483648 and 2147483647, false))
+                then 'age' end,
+           case when coalesce(json_type(hg), '') not in ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') then 'height' end,
+           case when coalesce(json_type(wg), '') not in ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') then 'weight' end,
+           case when schema_version = 1 and ae is not null and json_type(ae) <> 'BOOLEAN' then 'automated_email' end,
+           case when schema_version = 2 and ph is not null and json_type(ph) not in ('NULL', 'VARCHAR') then 'phone_number' end,
+           case when schema_version = 2 and em is not null and json_type(em) <> 'VARCHAR' then 'email' end
+         ], lambda x: x is not null)) end as errors
+  from m
+)
+select form_id, schema_version, errors, len(errors) = 0 as valid,
+       json_extract_string(fn, '$') as first_name,
+       json_extract_string(ln, '$') as last_name,
+       try_cast(json_extract_string(ag, '$') as int) as age,
+       try_cast(json_extract_string(hg, '$') as double)::float as height,
+       try_cast(json_extract_string(wg, '$') as double)::float as weight,
+       case when schema_version = 1 then coalesce(try_cast(json_extract_string(ae, '$') as boolean), true) end as automated_email,
+       case when schema_version = 2 and json_type(ph) = 'VARCHAR' then json_extract_string(ph, '$') end as phone_number,
+       case when schema_version = 2 then coalesce(json_extract_string(em, '$'), 'missing@example.com') end as email
+from c
+"""
+
+_VALID_FORMS_SQL = f"select * from ({CHECKED_FORMS_SQL}) where valid"
+
+# form_id, valid and sorted errors of every form.
+FORM_VALIDATION_SQL = f"select form_id, valid, errors from ({CHECKED_FORMS_SQL})"
+
+# Valid forms conformed to their version with defaults.
+CONFORMED_FORMS_SQL = f"""
+select form_id, schema_version, first_name, last_name, age, height, weight, automated_email, phone_number, email
+from ({_VALID_FORMS_SQL})
+"""
+
+# Rows of the per-version export, read back.
+EXPORTED_CUSTOMERS_SQL = f"""
+select schema_version, first_name, last_name, age, height, weight, automated_email, phone_number, email
+from ({_VALID_FORMS_SQL})
+"""
+
+# Valid version-1 forms as V1 records.
+V1_CUSTOMERS_SQL = f"""
+select first_name, last_name, age, height, weight, automated_email from ({_VALID_FORMS_SQL}) where schema_version = 1
+"""
+
+# Valid version-2 names and phones.
+V2_NAMES_SQL = f"""
+select first_name, last_name, phone_number from ({_VALID_FORMS_SQL}) where schema_version = 2
+"""
+
+# All customer fields of the valid forms, null where a version lacks them.
+ALL_CUSTOMERS_SQL = f"""
+select first_name, last_name, age, height, weight, automated_email, phone_number, email from ({_VALID_FORMS_SQL})
+"""
+
+# Version-1 records read as V2: defaults for the added fields.
+V1_AS_V2_SQL = f"""
+select first_name, last_name, age, height, weight, null::varchar as phone_number, 'missing@example.com' as email
+from ({_VALID_FORMS_SQL}) where schema_version = 1
+"""
+
+# Version-2 records read as V1: automated_email takes its default.
+V2_AS_V1_SQL = f"""
+select first_name, last_name, age, height, weight, true as automated_email
+from ({_VALID_FORMS_SQL}) where schema_version = 2
+"""
+
+# first_name, age and a field no schema has, from version-1 files.
+PROJECTED_FIELDS_SQL = f"""
+select first_name, age, null::varchar as not_here from ({_VALID_FORMS_SQL}) where schema_version = 1
+"""
+
+# Display names of valid version-2 customers.
+DISPLAY_NAMES_SQL = f"""
+select form_id, first_name || ' ' || last_name || ' ' || coalesce(phone_number, 'null') as full_name
+from ({_VALID_FORMS_SQL}) where schema_version = 2
+"""
