@@ -97,3 +97,30 @@ select stint_id,
        (try(make_date(end_year, end_month, end_day)) - date '1970-01-01')::int as fecha_fin
 from (select distinct * from team_stints)
 """
+
+_KEPT_STINTS_SQL = f"""
+select s.cyclist_id, s.equipo, d.fecha_inicio, d.fecha_fin
+from (select distinct * from team_stints) s join ({STINT_DAYS_SQL}) d using (stint_id)
+where d.fecha_inicio is not null and d.fecha_fin is not null
+"""
+
+# One row per cyclist with the ordered array of kept stints.
+CYCLIST_HISTORIES_SQL = f"""
+select c.cyclist_id, c.nombre, c.altura, c.peso, c.activo, coalesce(c.emails, []::varchar[]) as emails,
+       coalesce(h.trayectoria, []::struct(equipo varchar, fecha_inicio int, fecha_fin int)[]) as trayectoria,
+       c.strava
+from cyclists c
+left join (
+  select cyclist_id,
+         list_transform(list_sort(list(struct_pack(fecha_inicio := fecha_inicio, fecha_fin := fecha_fin, equipo := equipo))),
+                        lambda s: struct_pack(equipo := s.equipo, fecha_inicio := s.fecha_inicio, fecha_fin := s.fecha_fin))
+           as trayectoria
+  from ({_KEPT_STINTS_SQL}) group by cyclist_id
+) h using (cyclist_id)
+"""
+
+# Cyclists the cyclist schema accepts, as written to its Avro files.
+EXPORTED_CYCLISTS_SQL = f"""
+select nombre, altura, peso, activo, emails, trayectoria, strava from ({CYCLIST_HISTORIES_SQL})
+where altura is not null and peso is not null and activo is not null
+"""

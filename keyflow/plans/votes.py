@@ -225,3 +225,6 @@ select "partition", "offset", reason from (
         from (select *, {LOWER_SQL.format("try(decode(value))")} as line from vote_log)))
 where reason is not null
 """
+
+# Counted votes read back from the intermediate log.
+VOTE_LOG_THROUGH_SQL = f"""select * from ({_VALID_SQL})"""

@@ -205,3 +205,21 @@ HEAVY_HITTERS_SQL = f"""
 select word, count::double as count from ({WORD_COUNT_SQL})
 where count >= 0.001 * (select count(*) from (select unnest(tokens) from ({_TOKENS_SQL})))
 """
+
+# Word counts as UTF-8 key bytes and 8-byte big-endian values, decoded back.
+WORD_COUNT_PAYLOADS_SQL = f"""
+select encode(word) as key, from_hex(lpad(to_hex(count), 16, '0')) as value, word, count
+from ({WORD_COUNT_SQL})
+"""
+
+# The word changelog as key/value records.
+WORD_CHANGELOG_RECORDS_SQL = f"""
+select "partition", "offset", position, encode(word) as key, from_hex(lpad(to_hex(count), 16, '0')) as value
+from ({WORD_CHANGELOG_SQL})
+"""
+
+# Decodable text-lines values as null-keyed line records.
+TEXT_LINES_SQL = """
+select null::blob as key, try(decode(value)) as value from line_log
+where value is not null and try(decode(value)) is not null
+"""
