@@ -97,3 +97,72 @@ def exported_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(
         "topic", F.col("partition").cast("int"), "offset", "embedded_format", "request_id", "position", "fetched_json"
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) ------------------
+
+
+def _records_sql(fmt: str) -> str:
+    """One row per record of the accepted requests of a format."""
+    return f"""
+with r as (
+  select request_id, body, topic,
+         coalesce(case when json_valid(body) then json_type(body) = 'OBJECT' end, false) as is_obj
+  from envelope_requests where embedded_format = '{fmt}'
+), a as (
+  select request_id, body, json_extract(body, '$.records[*]') as recs
+  from r where is_obj and json_type(json_extract(body, '$.records')) = 'ARRAY'
+)
+select request_id, body, unnest(recs) as rec, unnest(range(len(recs)))::int as position from a
+"""
+
+
+_PARTITION_SQL = """case when json_type(json_extract(rec, '$.partition')) in ('BIGINT', 'UBIGINT')
+       then try_cast(json_extract_string(rec, '$.partition') as int) end"""
+_BASE64 = "^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+
+# Accepted binary records: decoded key and value bytes and requested partition.
+BINARY_RECORDS_SQL = f"""
+with x as (
+  select request_id, position, rec,
+         case when json_type(rec) = 'OBJECT' then json_extract(rec, '$.key') end as k,
+         case when json_type(rec) = 'OBJECT' then json_extract(rec, '$.value') end as v
+  from ({_records_sql("binary")})
+), y as (
+  select *,
+         case when json_type(k) = 'VARCHAR' and regexp_full_match(json_extract_string(k, '$'), '{_BASE64}')
+              then from_base64(json_extract_string(k, '$')) end as key_bytes,
+         case when json_type(v) = 'VARCHAR' and regexp_full_match(json_extract_string(v, '$'), '{_BASE64}')
+              then from_base64(json_extract_string(v, '$')) end as value_bytes
+  from x
+)
+select request_id, position, key_bytes as key, value_bytes as value, {_PARTITION_SQL} as partition
+from y
+where value_bytes is not null and (k is null or json_type(k) = 'NULL' or key_bytes is not null)
+"""
+
+# Accepted Avro rider records with their tagged-union age unwrapped.
+AVRO_RIDERS_SQL = f"""
+with x as (
+  select request_id, position, rec, body,
+         case when json_type(rec) = 'OBJECT' then json_extract(rec, '$.value') end as v
+  from ({_records_sql("avro")})
+), y as (
+  select x.*, json_extract(v, '$.edad') as ed,
+         coalesce(json_extract_string(body, '$.value_schema'), s.schema_text) as schema_text
+  from x left join schema_versions s
+    on s.schema_id = case when json_type(json_extract(body, '$.value_schema_id')) in ('BIGINT', 'UBIGINT')
+                          then try_cast(json_extract_string(body, '$.value_schema_id') as int) end
+)
+select request_id, position,
+       json_extract_string(v, '$.nombre') as nombre, json_extract_string(v, '$.apellido') as apellido,
+       case when json_type(ed) = 'OBJECT' then try_cast(json_extract_string(ed, '$.int') as int) end as edad,
+       {_PARTITION_SQL} as partition
+from y
+where schema_text is not null and json_type(v) = 'OBJECT'
+  and json_type(json_extract(v, '$.nombre')) = 'VARCHAR' and json_type(json_extract(v, '$.apellido')) = 'VARCHAR'
+  and (json_type(ed) = 'NULL'
+       or (json_type(ed) = 'OBJECT' and len(json_keys(ed)) = 1
+           and json_type(json_extract(ed, '$.int')) in ('BIGINT', 'UBIGINT')
+           and try_cast(json_extract_string(ed, '$.int') as int) is not null))
+"""
