@@ -557,3 +557,29 @@ select "partition", "offset", to_timestamp(0) + to_microseconds(us) as instant f
 FORMATTED_INSTANTS_SQL = f"""
 select "partition", "offset", {_instant_text_sql("ms")} as text from ({_OBJECT_TXN_SQL}) where us is not null
 """
+
+
+def _field_text_sql(name: str) -> str:
+    """A member's text: characters of a string, a number as written, compact
+    JSON of arrays and objects in written order, null for JSON null or absent."""
+    member = f"json_extract(t, '$.{name}')"
+    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    pattern = '"' + name + r'"[ \t\r\n]*:[ \t\r\n]*(' + number + ")"
+    written = (
+        f"list_filter(regexp_extract_all(t, '{pattern}', 1), "
+        f"lambda c: try_cast(c as double) = try_cast(json_extract_string({member}, '$') as double))[1]"
+    )
+    return f"""case when {member} is null or json_type({member}) = 'NULL' then null
+            when json_type({member}) in ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+              then coalesce({written}, json_extract_string({member}, '$'))
+            when json_type({member}) in ('ARRAY', 'OBJECT') then {member}::varchar
+            else json_extract_string({member}, '$') end"""
+
+
+# name, amount, date and time text of every JSON-object payload.
+TRANSACTION_FIELDS_SQL = f"""
+select "partition", "offset", {_field_text_sql("name")} as name, {_field_text_sql("amount")} as amount,
+       {_field_text_sql("date")} as date, {_field_text_sql("time")} as time
+from (select "partition", "offset", try(decode(value)) as t from txn_log)
+where coalesce(case when json_valid(t) then json_type(t) = 'OBJECT' end, false)
+"""

@@ -77,3 +77,6 @@ where value is not null and try(decode(value)) is not null and contains(try(deco
 
 # Well-formed votes for an allowed colour.
 ALLOWED_VOTES_SQL = f"""select * from ({VOTE_FIELDS_SQL}) where colour in ('red', 'green', 'blue')"""
+
+# Well-formed votes keyed by user with the colour as value.
+VOTES_BY_USER_SQL = f"""select "partition", "offset", "user" as key, colour as value from ({VOTE_FIELDS_SQL}) where colour is not null"""
