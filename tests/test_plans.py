@@ -18,7 +18,7 @@ def data(sf001):
 
 
 def test_word_count_plan(spark, data):
-    plan = plan_of(words.word_count(spark, data))
+    plan = plan_of(words.count_words(read_table(spark, data, "line_log")))
     assert "Python" not in plan
     assert "partial_count" in plan
     assert "ReadSchema: struct<value:binary>" in plan
