@@ -20,7 +20,3 @@ def epoch_days(year: Column, month: Column, day: Column) -> Column:
     """Days from 1970-01-01 to the date (negative before), null if impossible."""
     return F.unix_date(safe_make_date(year, month, day))
 
-
-def date_from_epoch_days(days: Column) -> Column:
-    """Inverse of :func:`epoch_days`."""
-    return F.date_from_unix_date(days)

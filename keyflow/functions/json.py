@@ -37,8 +37,6 @@ def json_kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_json_null(v: Column) -> Column:
-    return F.is_variant_null(v)
 
 
 def is_json_string(v: Column) -> Column:
@@ -124,7 +122,3 @@ def json_as_long(v: Column) -> Column:
     )
     return F.when(v.isNotNull(), F.coalesce(value.cast("bigint"), F.lit(0).cast("bigint")))
 
-
-def json_text_compact(v: Column) -> Column:
-    """Compact JSON text of a variant (object members sorted by name)."""
-    return F.to_json(v)

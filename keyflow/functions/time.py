@@ -33,9 +33,6 @@ def truncate_millis(ts: Column) -> Column:
     return F.timestamp_millis(F.unix_millis(ts))
 
 
-def latest_millis(*ts: Column) -> Column:
-    """The latest of several instants, to the millisecond, ignoring nulls."""
-    return F.timestamp_millis(F.greatest(*[F.unix_millis(t) for t in ts]))
 
 
 def format_instant(ts: Column) -> Column:

@@ -24,7 +24,6 @@ from collections.abc import Callable, Sequence
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 BUCKET = "_fold_bucket"

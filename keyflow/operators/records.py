@@ -39,10 +39,3 @@ def filter_in(df: DataFrame, column: str, allowed: Sequence) -> DataFrame:
     """Keep records whose ``column`` is one of ``allowed``."""
     return df.where(F.col(column).isin(list(allowed)))
 
-
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """Concatenate frames by column name, keeping duplicates."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

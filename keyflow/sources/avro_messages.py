@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType, StringType, StructField, StructType
 
-from keyflow.functions.binary import bytes_to_int, int_to_bytes
+from keyflow.functions.binary import bytes_to_int
 from keyflow.sources import avro_binary
 from keyflow.sources.avro_binary import AvroDecodeError, decode_body, encode_body, parse_schema, resolve_record
 
@@ -124,7 +124,3 @@ def encode_messages(
 
     return df.mapInArrow(convert, out_schema)
 
-
-def header(schema_id) -> F.Column:
-    """The 5-byte frame header of a schema id column."""
-    return F.concat(F.lit(MAGIC), int_to_bytes(schema_id))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
@@ -49,12 +49,12 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
-def log_order_bucket(df: DataFrame | None = None):
+def log_order_bucket() -> Column:
     """Bucket compatible with :data:`LOG_ORDER` (time slices)."""
     return time_bucket(F.col("timestamp"), TIME_BUCKET_SECONDS)
 
 
-def position_bucket():
+def position_bucket() -> Column:
     """Bucket compatible with (partition, offset) order (offset ranges)."""
     return offset_bucket(F.col("partition"), F.col("offset"), OFFSET_BUCKET_WIDTH)
 
