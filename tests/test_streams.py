@@ -43,3 +43,33 @@ def test_balance_stream_restart_equals_batch(spark, tmp_dir):
     want = {r.name: (r["count"], r.balance, r.time)
             for r in bank.with_time_text(bank.balances(bank.transactions(log))).collect()}
     assert got == want
+
+
+def test_latest_value_stream_passes_deletes(spark, tmp_dir):
+    from helpers import BASE_TS
+    from keyflow.sources.logs import LOG_SCHEMA
+    from datetime import timedelta
+
+    # key a: set, deleted, set again; key b: set then deleted; key c: set
+    events = [("a", "1"), ("b", "1"), ("a", None), ("c", "1"), ("b", None), ("a", "2")] * 4
+    rows = [(k.encode(), None if v is None else f"{v}-{i}".encode(), "bank-transactions", 0, i,
+             BASE_TS + timedelta(minutes=10 * i)) for i, (k, v) in enumerate(events)]
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    write_table(log, tmp_dir, "txn_log")
+    got = {bytes(r.key): (bytes(r.value), r.offset) for r in streams.latest_value_stream(spark, tmp_dir).collect()}
+    from keyflow.plans.logs import latest_values
+
+    want = {bytes(r.key): (bytes(r.value), r.offset) for r in latest_values(log).collect()}
+    assert got == want and set(got) == {b"a", b"c"}
+
+
+def test_word_count_stream_equals_batch(spark, tmp_dir):
+    from keyflow.plans import words
+
+    rnd = random.Random(9)
+    lines = [" ".join(rnd.choice(["Kafka", "kafka", "stream", "", "Σα"]) for _ in range(rnd.randint(0, 6)))
+             for _ in range(80)]
+    log = log_df(spark, lines, topic="text-lines", step_seconds=700)
+    write_table(log, tmp_dir, "line_log")
+    got = {r.word: r["count"] for r in streams.word_count_stream(spark, tmp_dir).collect()}
+    assert got == {r.word: r["count"] for r in words.count_words(log).collect()}
