@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"keyflow {args.job}").getOrCreate()
     result = job(spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

@@ -180,15 +180,13 @@ def bank_balance_job(spark: SparkSession, log: DataFrame, out: str) -> DataFrame
     write the balance table keyed by name and publish balances as JSON
     records. Returns the written balance table (time as text)."""
     decoded = decode_transactions(log)
-    decoded.write.mode("overwrite").parquet(f"{out}/decoded")
+    decoded.write.mode("errorifexists").parquet(f"{out}/decoded")
     decoded = spark.read.parquet(f"{out}/decoded")
-    decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "reason").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/quarantine")
+    decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "reason").write.mode("errorifexists").parquet(f"{out}/quarantine")
     table = balances(decoded.where(F.col("reason").isNull()).drop("reason"))
-    table.write.mode("overwrite").parquet(f"{out}/balances")
+    table.write.mode("errorifexists").parquet(f"{out}/balances")
     written = spark.read.parquet(f"{out}/balances")
-    balance_records(written).write.mode("overwrite").parquet(f"{out}/balance-records")
+    balance_records(written).write.mode("errorifexists").parquet(f"{out}/balance-records")
     return with_time_text(written)
 
 
@@ -317,7 +315,7 @@ def latest_instants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "txn-quarantine")
-    transaction_rejects(_log(spark, data_dir)).write.mode("overwrite").parquet(out)
+    transaction_rejects(_log(spark, data_dir)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -353,10 +351,10 @@ def dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     dumps = read_table(spark, data_dir, DUMPS)
     out = new_run_dir(spark, "dump-lines")
     lines = element_lines(dumps)
-    lines.write.mode("overwrite").parquet(f"{out}/lines-table")
+    lines.write.mode("errorifexists").parquet(f"{out}/lines-table")
     written = spark.read.parquet(f"{out}/lines-table")
-    written.select("line").write.mode("overwrite").option("lineSep", "\n").text(f"{out}/lines")
-    rejected_files(dumps).write.mode("overwrite").parquet(f"{out}/rejected")
+    written.select("line").write.mode("errorifexists").option("lineSep", "\n").text(f"{out}/lines")
+    rejected_files(dumps).write.mode("errorifexists").parquet(f"{out}/rejected")
     return written.select("file_id", "position", "line")
 
 

@@ -74,7 +74,7 @@ def produce_customer_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "customer-avro")
     forms, registry = read_table(spark, data_dir, FORMS), read_table(spark, data_dir, REGISTRY)
     checked = materialize(checked_forms(forms), "checked-forms")
-    checked.where(~F.col("valid")).select("form_id", "errors").write.mode("overwrite").parquet(f"{out}/quarantine")
+    checked.where(~F.col("valid")).select("form_id", "errors").write.mode("errorifexists").parquet(f"{out}/quarantine")
     msgs = form_messages(forms, registry, checked)
     msgs.select(
         F.lit(None).cast("binary").alias("key"), "value", F.lit(TOPIC).alias("topic"), "form_id"
@@ -87,9 +87,9 @@ def decode_customer_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     are written to a quarantine folder."""
     out = new_run_dir(spark, "customer-decode")
     decoded = decode_customer_log(read_table(spark, data_dir, MESSAGES), read_table(spark, data_dir, REGISTRY))
-    decoded.write.mode("overwrite").parquet(f"{out}/decoded")
+    decoded.write.mode("errorifexists").parquet(f"{out}/decoded")
     written = spark.read.parquet(f"{out}/decoded")
-    written.where(F.col("error").isNotNull()).select("partition", "offset", "error").write.mode("overwrite").parquet(
+    written.where(F.col("error").isNotNull()).select("partition", "offset", "error").write.mode("errorifexists").parquet(
         f"{out}/quarantine"
     )
     return written.where(F.col("error").isNull()).select("partition", "offset", "schema_id", *ALL_FIELDS)
@@ -100,7 +100,7 @@ def _consume(spark: SparkSession, data_dir: str, version: int) -> DataFrame:
     decoded = decode_customer_log(
         read_table(spark, data_dir, MESSAGES), read_table(spark, data_dir, REGISTRY), reader_version=version
     ).where(F.col("error").isNull())
-    decoded.write.mode("overwrite").parquet(f"{out}/records")
+    decoded.write.mode("errorifexists").parquet(f"{out}/records")
     consumed = spark.read.parquet(f"{out}/records")
     commit_consumed(consumed, f"customer-reader-v{version}", TOPIC, f"{out}/commits")
     names = V1_FIELDS if version == 1 else V2_FIELDS

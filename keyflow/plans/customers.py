@@ -122,7 +122,7 @@ def export_customer_files(spark: SparkSession, forms: DataFrame, registry: DataF
     Returns the folder of each version."""
     schemas = schema_texts(registry, VERSION_SCHEMA_IDS.values())
     checked = materialize(checked_forms(forms), "checked-forms")
-    checked.where(~F.col("valid")).select("form_id", "schema_version", "errors").write.mode("overwrite").parquet(
+    checked.where(~F.col("valid")).select("form_id", "schema_version", "errors").write.mode("errorifexists").parquet(
         f"{out}/quarantine"
     )
     folders = {}

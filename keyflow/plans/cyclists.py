@@ -81,7 +81,7 @@ def cyclist_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "cyclist-files")
     cyclists = read_table(spark, data_dir, CYCLISTS)
     text = schema_text(read_table(spark, data_dir, "schema_versions"), CYCLIST_SCHEMA_ID)
-    cyclist_rejects(cyclists).write.mode("overwrite").parquet(f"{out}/quarantine")
+    cyclist_rejects(cyclists).write.mode("errorifexists").parquet(f"{out}/quarantine")
     nested = nested_cyclists(cyclists, read_table(spark, data_dir, STINTS))
     valid = nested.where(F.col("altura").isNotNull() & F.col("peso").isNotNull() & F.col("activo").isNotNull())
     write_avro(valid.select(*schema_field_names(text)), f"{out}/cyclists", schema_text=text)

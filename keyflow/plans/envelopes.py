@@ -19,10 +19,8 @@ LOG_PARTITIONS = 4
 
 def _report(spark: SparkSession, requests: DataFrame, records: DataFrame, fmt: str, out: str) -> DataFrame:
     """Write rejected requests and records; return the accepted records."""
-    rejected_requests(requests, fmt).write.mode("overwrite").parquet(f"{out}/rejected-requests")
-    records.where(F.col("error").isNotNull()).select("request_id", "position", "error").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/rejected-records")
+    rejected_requests(requests, fmt).write.mode("errorifexists").parquet(f"{out}/rejected-requests")
+    records.where(F.col("error").isNotNull()).select("request_id", "position", "error").write.mode("errorifexists").parquet(f"{out}/rejected-records")
     return records.where(F.col("error").isNull())
 
 
@@ -93,7 +91,7 @@ def exported_records(spark: SparkSession, data_dir: str) -> DataFrame:
             {"ignoreNullFields": "false"},
         ).alias("fetched_json"),
     )
-    rendered.write.mode("overwrite").partitionBy("topic").parquet(out)
+    rendered.write.mode("errorifexists").partitionBy("topic").parquet(out)
     return spark.read.parquet(out).select(
         "topic", F.col("partition").cast("int"), "offset", "embedded_format", "request_id", "position", "fetched_json"
     )

@@ -181,5 +181,5 @@ def balance_record_stream(spark: SparkSession, data_dir: str, fail_after_batch:
 
 def balance_record_stream_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-record changelog stream, failing once after a sink write and
-    before its commit; the replayed batch overwrites its own output."""
+    before its commit; readers keep one complete attempt of the replayed batch."""
     return balance_record_stream(spark, data_dir, fail_after_batch=1)

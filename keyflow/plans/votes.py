@@ -114,10 +114,10 @@ def favourite_colour_job(spark: SparkSession, log: DataFrame, out: str) -> DataF
     """The whole application: quarantine malformed records, store the
     cleaned votes as an intermediate log, count from that log and write the
     colour table. Returns the written table."""
-    vote_rejects(log).write.mode("overwrite").parquet(f"{out}/quarantine")
+    vote_rejects(log).write.mode("errorifexists").parquet(f"{out}/quarantine")
     write_vote_log(valid_votes(log), f"{out}/votes-by-user")
     counts = colour_counts(read_vote_log(spark, f"{out}/votes-by-user"))
-    counts.write.mode("overwrite").parquet(f"{out}/colour-counts")
+    counts.write.mode("errorifexists").parquet(f"{out}/colour-counts")
     return spark.read.parquet(f"{out}/colour-counts")
 
 
@@ -157,7 +157,7 @@ def vote_log_through(spark: SparkSession, data_dir: str) -> DataFrame:
 def vote_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every uncounted vote record with its reason and read the report back."""
     out = new_run_dir(spark, "vote-quarantine")
-    vote_rejects(read_table(spark, data_dir, VOTE_TOPIC)).write.mode("overwrite").parquet(out)
+    vote_rejects(read_table(spark, data_dir, VOTE_TOPIC)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

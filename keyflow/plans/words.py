@@ -66,9 +66,9 @@ def word_count_job(spark: SparkSession, log: DataFrame, out: str) -> DataFrame:
     """The whole application: count words over the topic from its earliest
     offset, write the word-count table and publish the counts as key/value
     records. Returns the written table."""
-    count_words(log).write.mode("overwrite").parquet(f"{out}/word-counts")
+    count_words(log).write.mode("errorifexists").parquet(f"{out}/word-counts")
     table = spark.read.parquet(f"{out}/word-counts")
-    encode_counts(table).write.mode("overwrite").parquet(f"{out}/word-count-records")
+    encode_counts(table).write.mode("errorifexists").parquet(f"{out}/word-count-records")
     return table
 
 
@@ -87,9 +87,9 @@ def word_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One running-count update per word occurrence; the changelog is also
     written as key/value records keyed by word."""
     out = new_run_dir(spark, "word-changelog")
-    word_changelog(read_table(spark, data_dir, TEXT_TOPIC)).write.mode("overwrite").parquet(f"{out}/changelog")
+    word_changelog(read_table(spark, data_dir, TEXT_TOPIC)).write.mode("errorifexists").parquet(f"{out}/changelog")
     changelog = spark.read.parquet(f"{out}/changelog")
-    word_changelog_records(changelog).write.mode("overwrite").parquet(f"{out}/records")
+    word_changelog_records(changelog).write.mode("errorifexists").parquet(f"{out}/records")
     return changelog.select("partition", "offset", "position", "word", "count")
 
 
@@ -114,7 +114,7 @@ def publish_word_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     (overwritten whole on a rerun) and read the folder back."""
     out = new_run_dir(spark, "word-changelog")
     records = word_changelog_records(word_changelog(read_table(spark, data_dir, TEXT_TOPIC)))
-    records.write.mode("overwrite").parquet(out)
+    records.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select("partition", "offset", "position", "key", "value")
 
 
@@ -130,7 +130,7 @@ def text_lines_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     then ingest the files as a console producer would."""
     out = new_run_dir(spark, "text-lines")
     lines = text_records(read_table(spark, data_dir, TEXT_TOPIC)).select(F.col("line").alias("value"))
-    lines.write.mode("overwrite").option("lineSep", "\n").text(out)
+    lines.write.mode("errorifexists").option("lineSep", "\n").text(out)
     return ingest_text_lines(spark, out)
 
 

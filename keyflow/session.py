@@ -55,5 +55,5 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     survives the loss of any executor.
     """
     path = new_run_dir(df.sparkSession, job)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

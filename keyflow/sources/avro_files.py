@@ -26,7 +26,7 @@ def write_avro(
     deflate_level: int | None = None,
     record_name: str | None = None,
     namespace: str | None = None,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     """Write ``df`` as Avro files, under ``schema_text`` when given, else under
     a schema derived from the DataFrame (nullable columns become unions)."""

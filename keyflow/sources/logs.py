@@ -195,7 +195,7 @@ def write_log_segments(
     for i in range(segments) if indices is None else indices:
         target = f"{path.rstrip('/')}/segment-{i:05d}"
         part = staged.where(F.col("_segment") == i).drop("_segment")
-        part.repartition(files_per_segment).sortWithinPartitions(by).write.mode("overwrite").parquet(target)
+        part.repartition(files_per_segment).sortWithinPartitions(by).write.mode("errorifexists").parquet(target)
         paths.append(target)
     return paths
 

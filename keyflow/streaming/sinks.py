@@ -1,19 +1,24 @@
 """Exactly-once file output from streaming queries.
 
 ``foreachBatch`` may run a batch again after a failure (the sink wrote, the
-checkpoint didn't commit). Each batch therefore overwrites its own
-``batch_id=N`` folder, so a replay replaces rather than duplicates. Spark's
-file commit protocol only moves a batch's files into place when its write
-job commits, so readers never see a half-written batch.
+checkpoint didn't commit). Each attempt of a batch writes a new folder
+``batch_id=N/attempt=A`` (nothing is ever deleted), and readers keep exactly
+one attempt per batch: the latest one that holds data. Spark's file commit
+protocol only moves an attempt's files into place when its write job
+commits, so an unfinished attempt holds no data files and is never read.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.operators.joins import broadcast_if_small
+
 
 class SimulatedFailure(RuntimeError):
     """Raised on purpose between a sink write and the batch commit."""
@@ -24,7 +29,7 @@ def batch_writer(
     transform: Callable[[DataFrame], DataFrame] | None = None,
     fail_after_batch: int | None = None,
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch to ``path/batch_id=N``.
+    """A ``foreachBatch`` function writing each batch attempt to its own folder.
 
     ``fail_after_batch`` makes the first attempt of that batch fail after its
     write, before Spark commits it -- a restart drill for recovery checks.
@@ -33,7 +38,8 @@ def batch_writer(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform is not None else batch
-        out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        attempt = f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+        out.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={attempt}")
         if fail_after_batch is not None and batch_id == fail_after_batch and batch_id not in failed:
             failed.add(batch_id)
             raise SimulatedFailure(f"failure after writing batch {batch_id}")
@@ -42,8 +48,11 @@ def batch_writer(
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All committed batch folders, with their ``batch_id`` column."""
-    return spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")
+    """Rows of every written batch, one complete attempt per batch, with
+    their ``batch_id``."""
+    rows = spark.read.option("basePath", path).parquet(f"{path}/batch_id=*/attempt=*")
+    chosen = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(broadcast_if_small(chosen), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def upsert_view(batches: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -73,3 +73,15 @@ def test_word_count_stream_equals_batch(spark, tmp_dir):
     write_table(log, tmp_dir, "line_log")
     got = {r.word: r["count"] for r in streams.word_count_stream(spark, tmp_dir).collect()}
     assert got == {r.word: r["count"] for r in words.count_words(log).collect()}
+
+
+def test_sink_keeps_one_attempt_per_batch(spark, tmp_dir):
+    from keyflow.streaming.sinks import batch_writer, read_batches
+
+    write = batch_writer(f"{tmp_dir}/sink")
+    df = spark.range(3)
+    write(df, 0)
+    write(df, 1)
+    write(df, 1)  # a replayed batch writes a second attempt
+    rows = read_batches(spark, f"{tmp_dir}/sink").groupBy("batch_id").count().collect()
+    assert {r.batch_id: r["count"] for r in rows} == {0: 3, 1: 3}
