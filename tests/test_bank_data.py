@@ -74,3 +74,36 @@ def test_balances_match_python_fold(spark, sf001):
     got = {r.name: (r["count"], r.balance, r.time) for r in bank.aggregate_by_name(spark, sf001).collect()}
     want = {n: (c, b, datetime.fromtimestamp(t / 1000, tz=timezone.utc).replace(tzinfo=None)) for n, (c, b, t) in acc.items()}
     assert got == want
+
+
+def test_backfill_matches_python_fold(spark, sf001):
+    from test_dumps_envelopes_data import split_arrays
+
+    acc = {}
+
+    def add(obj):
+        if not isinstance(obj, dict) or not all(k in obj for k in ("name", "amount", "date", "time")):
+            return
+        ms = _instant(obj["date"], obj["time"])
+        if ms is None:
+            return
+        name = _text(obj["name"])
+        c, b, t = acc.get(name, (0, 0, 0))
+        acc[name] = (c + 1, b + _amount(obj["amount"]), max(t, ms))
+
+    for raw in pq.read_table(os.path.join(sf001, "txn_log.parquet"), columns=["value"]).column("value").to_pylist():
+        try:
+            add(json.loads(raw.decode("utf-8")))
+        except Exception:
+            pass
+    for f in pq.read_table(os.path.join(sf001, "txn_dumps.parquet"), columns=["content"]).column("content").to_pylist():
+        for e in split_arrays(f) or []:
+            add(e)
+
+    def text(ms):
+        d = datetime.fromtimestamp(ms / 1000, tz=timezone.utc)
+        frac = f".{ms % 1000:03d}" if ms % 1000 else ""
+        return d.strftime("%Y-%m-%dT%H:%M:%S") + frac + "Z"
+
+    got = {r.name: (r["count"], r.balance, r.time) for r in bank.backfill_balances(spark, sf001).collect()}
+    assert got == {n: (c, b, text(t)) for n, (c, b, t) in acc.items()}
