@@ -16,7 +16,7 @@ from keyflow.functions.text import tokenize_words
 from keyflow.operators.records import flat_map_values
 from keyflow.operators.running import running_totals
 from keyflow.operators.tables import count_by_key
-from keyflow.session import new_run_dir, read_table
+from keyflow.session import new_run_dir, read_table, spread
 from keyflow.sources.logs import LOG_ORDER, log_order_bucket, text_records
 
 TEXT_TOPIC = "line_log"
@@ -62,6 +62,10 @@ def decode_counts(records: DataFrame) -> DataFrame:
 # Queries ---------------------------------------------------------------
 
 
+def _text_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, TEXT_TOPIC)
+
+
 def word_count_job(spark: SparkSession, log: DataFrame, out: str) -> DataFrame:
     """The whole application: count words over the topic from its earliest
     offset, write the word-count table and publish the counts as key/value
@@ -74,20 +78,20 @@ def word_count_job(spark: SparkSession, log: DataFrame, out: str) -> DataFrame:
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts over the whole text-lines topic (table and records written)."""
-    log = read_table(spark, data_dir, TEXT_TOPIC)
+    log = _text_log(spark, data_dir)
     return word_count_job(spark, log, new_run_dir(spark, "word-count")).select("word", "count")
 
 
 def word_count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """partition, offset and the lower-cased token list of each line."""
-    return line_tokens(read_table(spark, data_dir, TEXT_TOPIC)).select("partition", "offset", "tokens")
+    return line_tokens(_text_log(spark, data_dir)).select("partition", "offset", "tokens")
 
 
 def word_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One running-count update per word occurrence; the changelog is also
     written as key/value records keyed by word."""
     out = new_run_dir(spark, "word-changelog")
-    word_changelog(read_table(spark, data_dir, TEXT_TOPIC)).write.mode("errorifexists").parquet(f"{out}/changelog")
+    word_changelog(spread(_text_log(spark, data_dir))).write.mode("errorifexists").parquet(f"{out}/changelog")
     changelog = spark.read.parquet(f"{out}/changelog")
     word_changelog_records(changelog).write.mode("errorifexists").parquet(f"{out}/records")
     return changelog.select("partition", "offset", "position", "word", "count")
@@ -95,7 +99,7 @@ def word_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts encoded as key/value log records and decoded back."""
-    return decode_counts(encode_counts(count_words(read_table(spark, data_dir, TEXT_TOPIC))))
+    return decode_counts(encode_counts(count_words(_text_log(spark, data_dir))))
 
 
 def word_changelog_records(changelog: DataFrame) -> DataFrame:
@@ -113,7 +117,7 @@ def publish_word_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the word-count changelog as key/value records to a log folder
     (overwritten whole on a rerun) and read the folder back."""
     out = new_run_dir(spark, "word-changelog")
-    records = word_changelog_records(word_changelog(read_table(spark, data_dir, TEXT_TOPIC)))
+    records = word_changelog_records(word_changelog(spread(_text_log(spark, data_dir))))
     records.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select("partition", "offset", "position", "key", "value")
 
@@ -129,7 +133,7 @@ def text_lines_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the decodable text-lines values as text files, one line each,
     then ingest the files as a console producer would."""
     out = new_run_dir(spark, "text-lines")
-    lines = text_records(read_table(spark, data_dir, TEXT_TOPIC)).select(F.col("line").alias("value"))
+    lines = text_records(_text_log(spark, data_dir)).select(F.col("line").alias("value"))
     lines.write.mode("errorifexists").option("lineSep", "\n").text(out)
     return ingest_text_lines(spark, out)
 
@@ -138,7 +142,7 @@ def distinct_words_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of distinct words, counted exactly by a distributed distinct
     (words de-duplicated map-side, then by key) and a count of the result;
     no single task merges every partition's state."""
-    occ = word_occurrences(read_table(spark, data_dir, TEXT_TOPIC))
+    occ = word_occurrences(_text_log(spark, data_dir))
     distinct = occ.select("word").distinct()
     return distinct.agg(F.count(F.lit(1)).cast("double").alias("distinct_words"))
 
@@ -149,7 +153,7 @@ def heavy_hitter_words(spark: SparkSession, data_dir: str, share: float = 0.001)
     Counts come from a partially aggregated group-by, so each estimate is the
     exact count; the total number of occurrences is one scalar aggregate.
     """
-    counts = count_words(read_table(spark, data_dir, TEXT_TOPIC))
+    counts = count_words(_text_log(spark, data_dir))
     total = counts.agg(F.sum("count")).first()[0] or 0
     return counts.where(F.col("count") >= F.lit(total * share)).select(
         "word", F.col("count").cast("double").alias("count")
