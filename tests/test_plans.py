@@ -22,6 +22,7 @@ def test_word_count_plan(spark, data):
     assert "Python" not in plan
     assert "partial_count" in plan
     assert "ReadSchema: struct<value:binary>" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
 
 
 def test_colour_counts_plan(spark, data):
@@ -36,5 +37,25 @@ def test_balance_plan(spark, data):
     plan = plan_of(bank.balances(bank.transactions(log)))
     assert "Python" not in plan
     assert "partial_sum" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
     # the JSON text is parsed by one generator, not re-parsed by the filter
     assert plan.count("parseJson") == 1
+
+
+def test_running_form_shuffles_rows_once(spark, data):
+    from keyflow.sources.logs import LOG_ORDER, log_order_bucket
+    from keyflow.operators.running import running_totals
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        log = read_table(spark, data, "txn_log").where("key is not null")
+        df = running_totals(log, ["key"], LOG_ORDER, log_order_bucket(), {"n": ("count", None)})
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    # the row side is hashed once on (key, bucket); the window reuses it
+    assert "SortMergeJoin" in plan
+    window_part = plan.split("SortMergeJoin")[0]
+    assert "Window" in window_part and "Exchange" not in window_part
