@@ -39,18 +39,30 @@ def run_available(
     checkpoint: str,
     foreach_batch: Callable[[DataFrame, int], None],
     output_mode: str = "update",
+    state_partitions: int | None = None,
 ) -> None:
     """Process everything available now (in several micro-batches), then stop.
 
-    A failure inside the query is re-raised after the query has stopped.
+    A stateful query keeps the shuffle partition count of its first run in
+    its checkpoint; it starts with ``state_partitions`` (default: one per
+    core of the cluster) rather than the session's batch setting, so small
+    and large clusters both get one state store per core. A failure inside
+    the query is re-raised after the query has stopped.
     """
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(foreach_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
+    spark = stream.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(foreach_batch)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set(key, previous)
     try:
         query.awaitTermination()
     finally:
