@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyflow.sources.logs import LOG_SCHEMA, write_log_segments
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def log_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
     """Follow a log folder of segment files, oldest first."""
@@ -50,9 +52,15 @@ def run_available(
     the query is re-raised after the query has stopped.
     """
     spark = stream.sparkSession
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    settings = {
+        "spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
+        # keyed state lives in RocksDB (on local disk, checkpointed), so a
+        # key set larger than executor memory still fits
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         query = (
             stream.writeStream.outputMode(output_mode)
@@ -62,7 +70,11 @@ def run_available(
             .start()
         )
     finally:
-        spark.conf.set(key, previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     try:
         query.awaitTermination()
     finally:
