@@ -38,6 +38,7 @@ def test_changelog_sequence(spark):
 
 
 def test_reasons(spark):
+    # made-up payloads, including deliberately invalid UTF-8 and broken JSON
     values = [json.dumps(x) for x in SEQUENCE] + [None, b"\xff{", "[1,2]", "nope", json.dumps({"amount": 1}),
                                                    json.dumps({"name": "a", "amount": 1, "date": "2025/03/01", "time": "1:00:00"}),
                                                    json.dumps({"name": "a", "amount": 1, "date": 5, "time": "1:00:00"}),

@@ -13,6 +13,7 @@ def forms(spark, rows):
     )
 
 
+# made-up customer forms for the tests below
 BASE = {"first_name": "John", "last_name": "Doe", "age": 26, "height": 175, "weight": 70.5}
 
 
@@ -57,6 +58,7 @@ V2 = ('{"type":"record","name":"CustomerV2","namespace":"x","fields":[{"name":"f
 
 
 def test_evolution_both_ways(spark, tmp_dir):
+    # made-up customers
     v1 = spark.createDataFrame([("John", "Doe", 34, 178.0, 75.0, False)],
                                "first_name string, last_name string, age int, height float, weight float, automated_email boolean")
     v2 = spark.createDataFrame([("Mark", "Simpson", 25, 160.0, 65.0, "123", "m@x")],

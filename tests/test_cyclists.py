@@ -2,6 +2,7 @@ from keyflow.plans.cyclists import nested_cyclists, stint_days
 
 
 def test_nested_histories(spark):
+    # made-up cyclist and team records
     cyclists = spark.createDataFrame(
         [(1, "Miguel Indurain", 188, 80.0, False, None, None), (2, "Nobody", 170, 60.0, True, ["a@b"], "s")],
         "cyclist_id long, nombre string, altura int, peso float, activo boolean, emails array<string>, strava string",

@@ -69,6 +69,7 @@ def test_json_and_avro_envelopes(spark):
     assert json.loads(rows[0].value_json) == {"nombre": "a", "apellido": "b"} and json.loads(rows[0].key_json) == "clave1"
     assert json.loads(rows[2].value_json) == 55.9 and rows[1].partition == 0
     assert rows[3].error is None and rows[3].value_json == "null" and rows[4].error == "missing_value"
+    # made-up rider records
     avro_body = ('{"value_schema_id": 4, "records": [{"value": {"nombre": "Pedro", "apellido": "Delgado", "edad": null}}, '
                  '{"value": {"nombre": "Miguel", "apellido": "Indurain", "edad": {"int": 54}}}, '
                  '{"value": {"nombre": "X", "apellido": "Y", "edad": 3}}, {"value": {"nombre": "X", "edad": null}}]}')

@@ -39,6 +39,7 @@ def test_snapshot_keeps_zero_rows(spark):
 
 
 def test_fields_and_reasons(spark):
+    # made-up vote lines, including deliberately invalid UTF-8
     lines = ["u,", ",", ",green", "a,b,c", "x;y", "Ann,RED", "a,,b", None, b"\xff,red", "bob,black"]
     log = log_df(spark, lines)
     fields = {r.offset: (r.user, r.colour) for r in votes.split_votes(log).collect()}

@@ -36,6 +36,7 @@ def test_lowercase_one_update_per_occurrence(spark):
 
 
 def test_counts_skip_null_and_invalid_utf8(spark):
+    # made-up lines, including deliberately invalid UTF-8
     log = log_df(spark, ["a b", None, b"\xc3\x28 a", "", "   ", "b"])
     got = {r.word: r["count"] for r in words.count_words(log).collect()}
     assert got == {"a": 1, "b": 2, "": 1}
