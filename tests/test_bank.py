@@ -6,6 +6,7 @@ from helpers import log_df
 from keyflow.plans import bank
 from keyflow.sources.dumps import element_lines, rejected_files
 
+# made-up transactions, one sequence covering padding, truncation, late rows and the epoch floor
 SEQUENCE = [
     {"name": "Ann", "amount": 100, "date": "2018-05-02", "time": "9:05:01"},
     {"name": "Bob", "amount": 12.9, "date": "2018-05-01", "time": "23:59:59"},
