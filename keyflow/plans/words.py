@@ -16,7 +16,7 @@ from keyflow.functions.text import tokenize_words
 from keyflow.operators.records import flat_map_values
 from keyflow.operators.running import running_totals
 from keyflow.operators.tables import count_by_key
-from keyflow.session import new_run_dir, read_table, spread
+from keyflow.session import materialize, new_run_dir, read_table, spread
 from keyflow.sources.logs import LOG_ORDER, log_order_bucket, text_records
 
 TEXT_TOPIC = "line_log"
@@ -153,7 +153,7 @@ def heavy_hitter_words(spark: SparkSession, data_dir: str, share: float = 0.001)
     Counts come from a partially aggregated group-by, so each estimate is the
     exact count; the total number of occurrences is one scalar aggregate.
     """
-    counts = count_words(_text_log(spark, data_dir))
+    counts = materialize(count_words(_text_log(spark, data_dir)), "word-counts")
     total = counts.agg(F.sum("count")).first()[0] or 0
     return counts.where(F.col("count") >= F.lit(total * share)).select(
         "word", F.col("count").cast("double").alias("count")

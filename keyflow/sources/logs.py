@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
@@ -144,19 +144,30 @@ def fetch_bounded(log: DataFrame, positions: DataFrame, max_bytes: int) -> DataF
     """Next records after the positions, per partition in offset order, while
     the running total of key plus value bytes stays within ``max_bytes``;
     the first record is always returned so a large record can't stall a reader.
+
+    Sizes are summed per offset range first; since sizes are never negative,
+    only ranges whose preceding total is still within the budget can hold
+    returned records, so the per-record window runs over those ranges only,
+    not over the rest of the topic.
     """
-    pending = records_after(log, positions).withColumn(
-        "_size",
-        (F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))).cast("bigint"),
+    keys = ["topic", "partition"]
+    size = (F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))).cast("bigint")
+    pending = records_after(log, positions).withColumn("_size", size).withColumn("_range", position_bucket())
+    ranges = pending.groupBy(*keys, "_range").agg(F.sum("_size").alias("_range_bytes"))
+    in_order = Window.partitionBy(*keys).orderBy("_range")
+    before = F.coalesce(F.sum("_range_bytes").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    useful = (
+        ranges.select(*keys, "_range", before.alias("_before"), F.row_number().over(in_order).alias("_rank"))
+        .where((F.col("_before") <= max_bytes) | (F.col("_rank") == 1))
+    )
+    rows = pending.join(useful, [*keys, "_range"], "inner")
+    upto = Window.partitionBy(*keys, "_range").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
+    totals = rows.withColumn("bytes", F.col("_before") + F.sum("_size").over(upto)).withColumn(
+        "_first", (F.col("_rank") == 1) & (F.row_number().over(Window.partitionBy(*keys, "_range").orderBy("offset")) == 1)
     )
-    totals = running_totals(
-        pending,
-        ["topic", "partition"],
-        ["offset"],
-        position_bucket(),
-        {"bytes": ("sum", F.col("_size")), "_n": ("count", None)},
+    return totals.where((F.col("bytes") <= max_bytes) | F.col("_first")).drop(
+        "_size", "_range", "_before", "_rank", "_first"
     )
-    return totals.where((F.col("bytes") <= max_bytes) | (F.col("_n") == 1)).drop("_size", "_n")
 
 
 def write_log_segments(

@@ -91,3 +91,20 @@ def test_second_run_delivers_nothing_new(spark, tmp_dir):
     all_commits = commits.unionByName(spark.read.parquet(f"{tmp_dir}/commits"))
     second = deliver_and_commit(log, all_commits, "g", "t", f"{tmp_dir}/commits2")
     assert second.count() == 0
+
+
+def test_fetch_across_offset_ranges(spark, monkeypatch):
+    from keyflow.sources import logs as log_module
+
+    monkeypatch.setattr(log_module, "OFFSET_BUCKET_WIDTH", 3)
+    sizes = [4, 7, 1, 9, 3, 3, 8, 2, 5, 6, 1, 1]
+    log = log_df(spark, ["x" * n for n in sizes], topic="t")
+    empty = spark.createDataFrame([], "group_id string, topic string, partition int, committed long")
+    for budget in (0, 5, 11, 20, 33, 1000):
+        got = [(r.offset, r.bytes) for r in fetch_bounded(log, empty, budget).orderBy("offset").collect()]
+        running, want = 0, []
+        for off, n in enumerate(sizes):
+            running += n
+            if running <= budget or off == 0:
+                want.append((off, running))
+        assert got == want, budget
