@@ -19,7 +19,7 @@ from keyflow.functions.text import split_fields, utf8_text
 from keyflow.plans.words import LOWER_SQL
 from keyflow.operators.records import filter_in
 from keyflow.operators.tables import retraction_changelog, table_count_by_value
-from keyflow.session import new_run_dir, read_table
+from keyflow.session import materialize, new_run_dir, read_table
 from keyflow.sources.logs import position_bucket
 
 VOTE_TOPIC = "vote_log"
@@ -61,9 +61,10 @@ def valid_votes(log: DataFrame, colours: Sequence[str] = DEFAULT_COLOURS) -> Dat
     return filter_in(parsed_votes(log), "colour", colours)
 
 
-def vote_rejects(log: DataFrame, colours: Sequence[str] = DEFAULT_COLOURS) -> DataFrame:
-    """Every record that is not a counted vote, with the first reason that applies."""
-    s = split_votes(log)
+def vote_rejects(log: DataFrame, colours: Sequence[str] = DEFAULT_COLOURS, split: DataFrame | None = None) -> DataFrame:
+    """Every record that is not a counted vote, with the first reason that
+    applies (``split``: the records already split, when the caller has them)."""
+    s = split_votes(log) if split is None else split
     reason = F.coalesce(F.col("reason"), F.when(~F.col("colour").isin(list(colours)), F.lit("invalid_colour")))
     return s.select("partition", "offset", reason.alias("reason")).where(F.col("reason").isNotNull())
 
@@ -114,8 +115,10 @@ def favourite_colour_job(spark: SparkSession, log: DataFrame, out: str) -> DataF
     """The whole application: quarantine malformed records, store the
     cleaned votes as an intermediate log, count from that log and write the
     colour table. Returns the written table."""
-    vote_rejects(log).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    write_vote_log(valid_votes(log), f"{out}/votes-by-user")
+    split = materialize(split_votes(log), "split-votes")
+    vote_rejects(log, split=split).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    counted = split.where(F.col("reason").isNull() & F.col("colour").isin(list(DEFAULT_COLOURS)))
+    write_vote_log(counted.select("partition", "offset", "timestamp", "user", "colour"), f"{out}/votes-by-user")
     counts = colour_counts(read_vote_log(spark, f"{out}/votes-by-user"))
     counts.write.mode("errorifexists").parquet(f"{out}/colour-counts")
     return spark.read.parquet(f"{out}/colour-counts")
