@@ -40,25 +40,31 @@ def follow_topic(
     by: str = "timestamp",
     fail_after_batch: int | None = None,
     side_outputs: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+    in_order: bool = False,
 ) -> str:
     """Run ``build`` over the topic as a stream; returns the sink folder.
 
     ``side_outputs`` are extra append-mode queries over the same stream
-    (quarantine reports), each with its own checkpoint and sink.
+    (quarantine reports), each with its own checkpoint and sink. Segments
+    are written as one file per core and read one segment per micro-batch;
+    ``in_order`` streams (per-record output that needs batches strictly in
+    log order) use one file per segment, so no segment can straddle batches.
     """
     base = new_run_dir(spark, job)
     log = read_table(spark, data_dir, table)
     folder, sink = f"{base}/log", f"{base}/sink"
     writer = batch_writer(sink, transform, fail_after_batch)
+    # each segment is written as one file per core and read as one micro-batch
+    files = 1 if in_order else spark.sparkContext.defaultParallelism
 
     def leg(i: int) -> None:
-        stream = log_stream(spark, folder)
+        stream = log_stream(spark, folder, files_per_trigger=files)
         run_available(build(stream), f"{base}/checkpoint", writer, output_mode)
         for name, side in (side_outputs or {}).items():
-            run_available(side(log_stream(spark, folder)), f"{base}/checkpoint-{name}",
+            run_available(side(log_stream(spark, folder, files_per_trigger=files)), f"{base}/checkpoint-{name}",
                           batch_writer(f"{base}/{name}"), "append")
 
-    replay_in_legs(spark, log, folder, SEGMENTS, LEGS, leg, by=by)
+    replay_in_legs(spark, log, folder, SEGMENTS, LEGS, leg, by=by, files_per_segment=files)
     return sink
 
 
@@ -175,6 +181,7 @@ def balance_record_stream(spark: SparkSession, data_dir: str, fail_after_batch:
         "append",
         transform=_changelog_rows,
         fail_after_batch=fail_after_batch,
+        in_order=True,
     )
     return read_batches(spark, sink).select("partition", "offset", "name", "count", "balance", "time")
 

@@ -184,9 +184,10 @@ def write_log_segments(
     ``offset`` within each partition) falls in the i-th of equal ranges.
     Segments are written one after the other, so a file stream that takes the
     oldest file first replays the log in order. ``indices`` writes only those
-    segments (to publish a log in several steps). One file per segment keeps
-    the order inside a segment for streams that need in-order batches; order-
-    free aggregates can use several files per segment. This replays a stored
+    segments (to publish a log in several steps). A stream that takes
+    ``files_per_segment`` files per trigger reads one whole segment per
+    micro-batch, so batches arrive in order while each is read in parallel;
+    rows inside a batch are ordered by the stateful steps. This replays a stored
     topic (tests, backfills); a live deployment reads the topic itself
     (:func:`keyflow.streaming.runner.kafka_stream`). Returns the written paths.
     """

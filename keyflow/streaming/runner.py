@@ -90,16 +90,17 @@ def replay_in_legs(
     legs: int,
     run_leg: Callable[[int], None],
     by: str = "timestamp",
+    files_per_segment: int = 1,
 ) -> None:
-    """Mirror ``log`` into ``segments`` ordered segment files and run the
-    stream in ``legs`` runs: before each run more segments are published,
+    """Mirror ``log`` into ``segments`` ordered segments (``files_per_segment``
+    files each) and run the stream in ``legs`` runs: before each run more segments are published,
     and each run resumes from the same checkpoint. ``run_leg(i)`` runs one
     leg; a leg that fails is restarted once from the checkpoint.
     """
     per_leg = max(1, -(-segments // legs))
     for leg in range(legs):
         batch = range(leg * per_leg, min(segments, (leg + 1) * per_leg))
-        write_log_segments(log, folder, segments, by=by, indices=batch)
+        write_log_segments(log, folder, segments, by=by, indices=batch, files_per_segment=files_per_segment)
         try:
             run_leg(leg)
         except StreamingQueryException:
