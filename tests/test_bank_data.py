@@ -6,6 +6,7 @@ import re
 from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
+import pytest
 
 from keyflow.plans import bank
 
@@ -53,7 +54,9 @@ def _instant(d, t):
     return int(base.timestamp()) * 1000 + millis
 
 
-def test_balances_match_python_fold(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_balances_match_python_fold(spark, data_root, scale):
+    sf001 = os.path.join(data_root, scale)
     table = pq.read_table(os.path.join(sf001, "txn_log.parquet"), columns=["value"]).column("value").to_pylist()
     acc = {}
     for raw in table:
@@ -76,7 +79,9 @@ def test_balances_match_python_fold(spark, sf001):
     assert got == want
 
 
-def test_backfill_matches_python_fold(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_backfill_matches_python_fold(spark, data_root, scale):
+    sf001 = os.path.join(data_root, scale)
     from test_dumps_envelopes_data import split_arrays
 
     acc = {}

@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 from keyflow.plans import bank, envelopes, logs
 from keyflow.session import read_table
@@ -31,7 +32,9 @@ def split_arrays(content):
         out.extend(value)
 
 
-def test_dump_lines_match_python_split(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_dump_lines_match_python_split(spark, data_root, scale):
+    sf001 = os.path.join(data_root, scale)
     files = pq.read_table(os.path.join(sf001, "txn_dumps.parquet"), columns=["file_id", "content"]).to_pylist()
     expected, rejected = {}, set()
     for f in files:
@@ -50,7 +53,9 @@ def test_dump_lines_match_python_split(spark, sf001):
     assert sources["dump"] == len(expected)
 
 
-def test_json_envelopes_match_python(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_json_envelopes_match_python(spark, data_root, scale):
+    sf001 = os.path.join(data_root, scale)
     reqs = pq.read_table(os.path.join(sf001, "envelope_requests.parquet")).to_pylist()
     expected = {}
     for q in reqs:
@@ -74,7 +79,9 @@ def test_json_envelopes_match_python(spark, sf001):
     assert got == expected
 
 
-def test_appended_offsets_are_dense_and_ordered(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_appended_offsets_are_dense_and_ordered(spark, data_root, scale):
+    sf001 = os.path.join(data_root, scale)
     appended = logs.append_binary_records(spark, sf001).collect()
     reqs = {r["request_id"]: r["received_at"] for r in
             pq.read_table(os.path.join(sf001, "envelope_requests.parquet"), columns=["request_id", "received_at"]).to_pylist()}

@@ -8,6 +8,7 @@ own Avro reader decodes; the result must equal the message decoder's.
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from keyflow.plans import customer_messages
@@ -39,7 +40,9 @@ def container(schema_text, bodies):
     return header + SYNC + _long(len(bodies)) + _long(len(data)) + data + SYNC
 
 
-def test_decoder_matches_spark_avro_reader(spark, sf001, tmp_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_decoder_matches_spark_avro_reader(spark, data_root, scale, tmp_dir):
+    sf001 = os.path.join(data_root, scale)
     registry = {r["schema_id"]: r["schema_text"] for r in
                 pq.read_table(os.path.join(sf001, "schema_versions.parquet")).to_pylist()}
     msgs = pq.read_table(os.path.join(sf001, "customer_msgs.parquet"), columns=["partition", "offset", "value"]).to_pylist()
@@ -73,7 +76,9 @@ def test_decoder_matches_spark_avro_reader(spark, sf001, tmp_dir):
                 assert getattr(mine, field) == value, (sid, p, o, field)
 
 
-def test_produced_messages_decode_to_conformed_forms(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_produced_messages_decode_to_conformed_forms(spark, data_root, scale):
+    sf001 = os.path.join(data_root, scale)
     from keyflow.plans.customers import ALL_FIELDS, valid_customers
 
     forms = read_table(spark, sf001, "customer_forms")
