@@ -198,6 +198,7 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bank_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: count, 64-bit balance and latest time as text (writes quarantine, table and JSON records)."""
     out = new_run_dir(spark, "bank-balance")
     return bank_balance_job(spark, _log(spark, data_dir), out).select("name", "count", "balance", "time")
 
@@ -208,14 +209,17 @@ def _decoded_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bank_balance_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's count, balance and latest time (text) after every valid transaction."""
     return with_time_text(balance_changelog(_decoded_once(spark, data_dir)))
 
 
 def aggregate_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: count, 64-bit balance and latest instant (timestamp, epoch floor)."""
     return balances(transactions(_log(spark, data_dir)))
 
 
 def running_aggregate_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's running count, balance and latest instant after every valid transaction."""
     return balance_changelog(_decoded_once(spark, data_dir))
 
 
@@ -245,6 +249,7 @@ def fold_balances_int32(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balances_int32(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: count and balance with 32-bit wrap-around."""
     txns = transactions(_log(spark, data_dir))
     return txns.groupBy("name").agg(
         wrap_int32(F.count(F.lit(1))).alias("count"),
@@ -274,10 +279,12 @@ def transaction_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balances as key/value records: name bytes and a compact JSON value."""
     return balance_records(balances(transactions(_log(spark, data_dir))))
 
 
 def name_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lenient text of each JSON-object payload's name member."""
     objs = json_objects(_log(spark, data_dir))
     v = member(F.col("obj"), "name")
     name = json_as_text(v, raw_number(F.col("text"), "name", v))
@@ -285,11 +292,13 @@ def name_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amount_ints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lenient 64-bit integer of each JSON-object payload's amount member."""
     objs = json_objects(_log(spark, data_dir))
     return objs.select("partition", "offset", json_as_long(member(F.col("obj"), "amount")).alias("amount_int"))
 
 
 def padded_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each string time member left-padded with zeros to eight characters, never truncated."""
     objs = json_objects(_log(spark, data_dir))
     t = json_string(member(F.col("obj"), "time"))
     return objs.select("partition", "offset", t.alias("time")).where(F.col("time").isNotNull()).select(
@@ -298,6 +307,7 @@ def padded_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_instants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each JSON-object payload's strict ISO-8601 instant (microseconds), or null."""
     objs = json_objects(_log(spark, data_dir))
     date_s = json_string(member(F.col("obj"), "date"))
     time_s = json_string(member(F.col("obj"), "time"))
@@ -305,15 +315,18 @@ def parsed_instants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def formatted_instants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid instant as ISO-8601 text to the millisecond, zone independent."""
     p = parsed_instants(spark, data_dir).where(F.col("instant").isNotNull())
     return p.select("partition", "offset", format_instant(truncate_millis(F.col("instant"))).alias("text"))
 
 
 def latest_instants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: the latest valid instant to the millisecond, never before the epoch."""
     return balances(transactions(_log(spark, data_dir))).select("name", F.col("time").alias("latest"))
 
 
 def transaction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record the balance job can't use, with the first reason (written, then read back)."""
     out = new_run_dir(spark, "txn-quarantine")
     transaction_rejects(_log(spark, data_dir)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
@@ -325,6 +338,7 @@ def utc_day(ts: Column) -> Column:
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and UTC day: valid transactions and their net amount."""
     txns = transactions(_log(spark, data_dir))
     return txns.groupBy("name", utc_day(F.col("instant")).alias("day")).agg(
         F.count(F.lit(1)).alias("transactions"), F.sum("amount").cast("bigint").alias("net")

@@ -108,8 +108,10 @@ def _consume(spark: SparkSession, data_dir: str, version: int) -> DataFrame:
 
 
 def consume_as_v1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mixed-version customer topic decoded and resolved to V1 records (positions committed)."""
     return _consume(spark, data_dir, 1)
 
 
 def consume_as_v2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mixed-version customer topic decoded and resolved to V2 records (positions committed)."""
     return _consume(spark, data_dir, 2)

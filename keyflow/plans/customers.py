@@ -152,10 +152,12 @@ def _exported(spark: SparkSession, data_dir: str) -> tuple[dict[int, str], dict[
 
 
 def form_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """form_id, valid and the sorted offending fields of every customer form."""
     return checked_forms(_forms(spark, data_dir)).select("form_id", "valid", "errors")
 
 
 def conformed_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid forms shaped to their schema version with defaults for absent fields."""
     return valid_customers(_forms(spark, data_dir))
 
 
@@ -179,10 +181,12 @@ def _v1_file(spark: SparkSession, data_dir: str, compression: str | None = None,
 
 
 def avro_write_v1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid version-1 forms written as Avro files under the V1 schema, read back."""
     return read_avro(spark, _v1_file(spark, data_dir)).select(*V1_FIELDS)
 
 
 def avro_write_v1_deflate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same, written with deflate compression at level 9."""
     return read_avro(spark, _v1_file(spark, data_dir, "deflate", 9)).select(*V1_FIELDS)
 
 
@@ -202,6 +206,7 @@ def avro_read_generic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avro_read_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version-1 Avro files read with the V1 schema declared as reader schema."""
     folders, schemas = _exported(spark, data_dir)
     return read_avro(spark, folders[1], schemas[VERSION_SCHEMA_IDS[1]]).select(*V1_FIELDS)
 
@@ -219,11 +224,13 @@ def evolve_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_customer_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """first_name, age and a field no schema has (null) selected from version-1 files."""
     folders, _ = _exported(spark, data_dir)
     return project_fields(read_avro(spark, folders[1]), ["first_name", "age", "not_here"])
 
 
 def display_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid version-2 display names: first, last and phone, a missing part as the word null."""
     v2 = valid_customers(_forms(spark, data_dir), 2)
     return v2.select("form_id", concat_or_null_word(F.col("first_name"), F.col("last_name"), F.col("phone_number")).alias("full_name"))
 

@@ -68,10 +68,12 @@ def cyclist_rejects(cyclists: DataFrame) -> DataFrame:
 
 
 def stint_epoch_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stint's start and end dates as days since 1970-01-01 (null if impossible)."""
     return stint_days(read_table(spark, data_dir, STINTS)).select("stint_id", "fecha_inicio", "fecha_fin")
 
 
 def cyclist_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per cyclist with the ordered array of their kept team stints."""
     return nested_cyclists(read_table(spark, data_dir, CYCLISTS), read_table(spark, data_dir, STINTS))
 
 

@@ -25,18 +25,21 @@ def _report(spark: SparkSession, requests: DataFrame, records: DataFrame, fmt: s
 
 
 def ingest_binary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted binary produce records: decoded key and value bytes and requested partition."""
     reqs = read_table(spark, data_dir, REQUESTS)
     ok = _report(spark, reqs, binary_records(reqs), "binary", new_run_dir(spark, "envelopes-binary"))
     return ok.select("request_id", "position", "key", "value", "partition")
 
 
 def ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted JSON produce records: key and value as JSON text and requested partition."""
     reqs = read_table(spark, data_dir, REQUESTS)
     ok = _report(spark, reqs, json_records(reqs), "json", new_run_dir(spark, "envelopes-json"))
     return ok.select("request_id", "position", "key_json", "value_json", "partition")
 
 
 def ingest_avro(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted Avro-JSON rider records with the tagged age unwrapped."""
     reqs = read_table(spark, data_dir, REQUESTS)
     recs = avro_rider_records(reqs, read_table(spark, data_dir, REGISTRY))
     ok = _report(spark, reqs, recs, "avro", new_run_dir(spark, "envelopes-avro"))

@@ -69,11 +69,13 @@ def follow_topic(
 
 
 def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bank-transactions record, read as a stream and delivered once."""
     sink = follow_topic(spark, data_dir, "txn_log", "stream-source", lambda s: s, "append")
     return read_batches(spark, sink).select(*LOG_COLUMNS)
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts kept current on a stream of text lines (final table)."""
     def build(s: DataFrame) -> DataFrame:
         return word_occurrences(s).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
@@ -82,6 +84,7 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-key record counts kept current on a stream of bank-transactions (final table)."""
     def build(s: DataFrame) -> DataFrame:
         return s.where(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("count"))
 
@@ -124,6 +127,7 @@ def _balance_stream(spark: SparkSession, data_dir: str, job: str, fail_after_bat
 
 
 def bank_balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account balances kept current on a stream, exactly once, with a quarantine query."""
     return _balance_stream(spark, data_dir, "bank-balance-stream", None)
 
 
@@ -134,6 +138,7 @@ def bank_balance_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_value_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An upsert table of the latest value per key kept on a stream; null values delete."""
     def build(s: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct("value", "partition", "offset"), F.struct("offset", "partition"))
         return s.where(F.col("key").isNotNull()).groupBy("key").agg(latest.alias("r")).select(
@@ -153,11 +158,13 @@ def _colour_totals(votes_of: Callable[[DataFrame], DataFrame]) -> Callable[[Data
 
 
 def favourite_colour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Colour counts by latest valid vote on a stream, retracting replaced votes."""
     sink = follow_topic(spark, data_dir, "vote_log", "colour-stream", _colour_totals(valid_votes), "update", by="offset")
     return upsert_view(read_batches(spark, sink), ["colour"]).select("colour", F.col("count").cast("bigint"))
 
 
 def colour_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per latest vote colour text on a stream, retracting replaced votes."""
     sink = follow_topic(
         spark, data_dir, "vote_log", "colour-text-stream", _colour_totals(parsed_votes), "update", by="offset"
     )

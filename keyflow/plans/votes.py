@@ -128,11 +128,13 @@ def favourite_colour_job(spark: SparkSession, log: DataFrame, out: str) -> DataF
 
 
 def favourite_colour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per colour of their latest valid vote, emptied colours at 0 (writes the intermediate log, table and quarantine)."""
     log = read_table(spark, data_dir, VOTE_TOPIC)
     return favourite_colour_job(spark, log, new_run_dir(spark, "favourite-colour")).select("colour", "count")
 
 
 def favourite_colour_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid vote: the old colour's count after removing the user (step 0), then the new colour's count (step 1)."""
     return colour_changelog(valid_votes(read_table(spark, data_dir, VOTE_TOPIC)))
 
 
@@ -143,10 +145,12 @@ def vote_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def colour_text_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per colour text of their latest well-formed vote, any colour, emptied colours at 0."""
     return colour_counts(parsed_votes(read_table(spark, data_dir, VOTE_TOPIC)))
 
 
 def colour_text_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retract-then-add changelog over every well-formed vote, any colour text."""
     return colour_changelog(parsed_votes(read_table(spark, data_dir, VOTE_TOPIC)))
 
 
