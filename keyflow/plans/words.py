@@ -114,8 +114,9 @@ def word_changelog_records(changelog: DataFrame) -> DataFrame:
 
 
 def publish_word_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the word-count changelog as key/value records to a log folder
-    (overwritten whole on a rerun) and read the folder back."""
+    """Write the word-count changelog as key/value records to a log folder and
+    read the folder back; each run writes a fresh folder, so a rerun never
+    duplicates records."""
     out = new_run_dir(spark, "word-changelog")
     records = word_changelog_records(word_changelog(spread(_text_log(spark, data_dir))))
     records.write.mode("errorifexists").parquet(out)
