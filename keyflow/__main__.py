@@ -20,7 +20,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m keyflow", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="<module>.<function> in keyflow.plans, e.g. bank.bank_balance")
     parser.add_argument("data_dir", help="folder holding the input tables as <name>.parquet")
-    parser.add_argument("--out", help="write the result here as Parquet (overwritten)")
+    parser.add_argument("--out", help="write the result here as Parquet (a new folder; an existing one is an error)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
 
