@@ -85,3 +85,14 @@ def test_sink_keeps_one_attempt_per_batch(spark, tmp_dir):
     write(df, 1)  # a replayed batch writes a second attempt
     rows = read_batches(spark, f"{tmp_dir}/sink").groupBy("batch_id").count().collect()
     assert {r.batch_id: r["count"] for r in rows} == {0: 3, 1: 3}
+
+
+def test_stream_source_delivers_every_record_once(spark, tmp_dir):
+    from collections import Counter
+
+    values = [None if i % 7 == 0 else f"v{i}" for i in range(50)]
+    log = log_df(spark, values, topic="bank-transactions", step_seconds=400)
+    write_table(log, tmp_dir, "txn_log")
+    got = Counter((r.partition, r.offset, r.value) for r in streams.stream_source(spark, tmp_dir).collect())
+    want = Counter((r.partition, r.offset, r.value) for r in log.collect())
+    assert got == want
