@@ -73,15 +73,13 @@ def retraction_changelog(
     with_prev = previous_value(df.withColumn("_kb", key_bucket), [key], order, F.col("_kb"), value, "_prev")
     deltas = with_prev.select(
         *order,
-        F.col("_kb"),
         F.inline(
             F.array(
                 F.struct(F.lit(0).alias("step"), F.col("_prev").alias(value), F.lit(-1).alias("_delta")),
                 F.struct(F.lit(1).alias("step"), F.col(value).alias(value), F.lit(1).alias("_delta")),
             )
         ),
-    ).where(F.col(value).isNotNull() | (F.col("step") == 1))
-    deltas = deltas.where(~((F.col("step") == 0) & F.col(value).isNull()))
+    ).where((F.col("step") == 1) | F.col(value).isNotNull())
     counted = running_totals(
         deltas,
         [value],
