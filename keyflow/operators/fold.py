@@ -1,4 +1,4 @@
-"""Fold each key's records in order with user functions, in parallel.
+"""Fold each key's records in order with user functions, in batch and on streams.
 
 ``step(state, record) -> state`` is the per-record update (the aggregator
 of a keyed stream) and ``merge(a, b) -> state`` combines the states of two
@@ -100,6 +100,45 @@ def fold_by_key(
     return joined.groupBy(*keys, BUCKET).applyInPandas(run, out_schema)
 
 
+def fold_stream_by_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    state_schema: StructType,
+    zero: tuple,
+    step: Callable[[tuple, dict], tuple],
+    emit: Sequence[str] = (),
+) -> DataFrame:
+    """The streaming form of :func:`fold_by_key`: each key's state lives in
+    the checkpointed state store; a micro-batch's rows of a key are sorted by
+    ``order`` and folded onto it, emitting the state after every record
+    (append mode). Batches must arrive in order."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    keys, order, emit = list(keys), list(order), list(emit)
+    key_fields = [df.schema[k] for k in keys]
+    state_names = state_schema.fieldNames()
+    out_schema = StructType([*[df.schema[c] for c in emit if c not in keys], *key_fields, *state_schema.fields])
+
+    def run(key, chunks, state):
+        pdf = pd.concat(list(chunks)).sort_values(order)
+        current = tuple(_native(v) for v in state.get) if state.exists else zero
+        out = []
+        for r in pdf.to_dict("records"):
+            r = {k: _native(v) for k, v in r.items()}
+            current = step(current, r)
+            row = {c: r[c] for c in emit if c not in keys}
+            row.update({k: r[k] for k in keys})
+            row.update(dict(zip(state_names, current)))
+            out.append(row)
+        state.update(current)
+        yield pd.DataFrame(out, columns=out_schema.fieldNames())
+
+    return df.groupBy(*keys).applyInPandasWithState(
+        run, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
+
+
 # The group functions run in Python workers; ship them by value so
 # executors need only pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

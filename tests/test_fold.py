@@ -61,3 +61,26 @@ def test_user_fold_equals_expression_fold(spark):
     ).collect()
     expected = {r.offset: (r.name, r.c, r.b, r.time) for r in expected_rows}
     assert got == expected
+
+
+def test_stream_fold_equals_batch_fold(spark, tmp_dir):
+    from keyflow.operators.fold import fold_stream_by_key
+    from keyflow.sources.logs import write_log_segments
+    from keyflow.streaming.runner import log_stream, run_available
+    from keyflow.streaming.sinks import batch_writer, read_batches
+
+    rnd = random.Random(4)
+    values = [json.dumps({"name": rnd.choice(["a", "b"]), "amount": rnd.choice([2**31 - 1, -5, 7]),
+                          "date": "2025-03-01", "time": f"{rnd.randint(0, 23)}:00:00"}) for _ in range(40)]
+    log = log_df(spark, values, step_seconds=900)
+    write_log_segments(log, f"{tmp_dir}/log", 4)
+    stream = bank.transactions(log_stream(spark, f"{tmp_dir}/log"))
+    folded = fold_stream_by_key(stream, ["name"], ["timestamp", "partition", "offset"], STATE, (0, 0, EPOCH), step,
+                                emit=["partition", "offset"])
+    run_available(folded, f"{tmp_dir}/checkpoint", batch_writer(f"{tmp_dir}/sink"), "append")
+    got = {r.offset: (r.name, r["count"], r.balance, r.latest) for r in read_batches(spark, f"{tmp_dir}/sink").collect()}
+    batch = fold_by_key(bank.transactions(log), ["name"], ["timestamp", "partition", "offset"],
+                        time_bucket(F.col("timestamp"), 3600), STATE, (0, 0, EPOCH), step, merge,
+                        emit=["partition", "offset"])
+    want = {r.offset: (r.name, r["count"], r.balance, r.latest) for r in batch.collect()}
+    assert got == want and len(got) == 40
