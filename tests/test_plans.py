@@ -59,3 +59,5 @@ def test_running_form_shuffles_rows_once(spark, data):
     assert "SortMergeJoin" in plan
     window_part = plan.split("SortMergeJoin")[0]
     assert "Window" in window_part and "Exchange" not in window_part
+    # the per-record window is partitioned by key and bucket, never by key alone
+    assert "windowspecdefinition(key#" in window_part and "_bucket" in window_part.split("windowspecdefinition(")[1].split(",")[1]
