@@ -142,10 +142,9 @@ def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, REGISTRY)
 
 
-def _exported(spark: SparkSession, data_dir: str) -> tuple[dict[int, str], dict[int, str]]:
+def _exported(spark: SparkSession, data_dir: str) -> dict[int, str]:
     registry = _registry(spark, data_dir)
-    folders = export_customer_files(spark, _forms(spark, data_dir), registry, new_run_dir(spark, "customer-files"))
-    return folders, schema_texts(registry, VERSION_SCHEMA_IDS.values())
+    return export_customer_files(spark, _forms(spark, data_dir), registry, new_run_dir(spark, "customer-files"))
 
 
 # Queries ---------------------------------------------------------------
@@ -163,7 +162,7 @@ def conformed_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export, then read every written row back with its version."""
-    folders, _ = _exported(spark, data_dir)
+    folders = _exported(spark, data_dir)
     parts = [
         read_avro(spark, path).withColumn("schema_version", F.lit(v)) for v, path in sorted(folders.items())
     ]
@@ -198,35 +197,23 @@ def avro_write_derived(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_avro(spark, path)
 
 
-def avro_read_generic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read files of both versions in one scan, each resolved by its own schema."""
-    folders, schemas = _exported(spark, data_dir)
-    reader = nullable_union_schema([schemas[VERSION_SCHEMA_IDS[v]] for v in sorted(folders)])
-    return read_avro(spark, [folders[v] for v in sorted(folders)], reader).select(*ALL_FIELDS)
+def read_customers_any_version(spark: SparkSession, folders: list[str], schemas: list[str]) -> DataFrame:
+    """Read customer files of several versions in one scan, each resolved by
+    its own writer schema into a reader schema holding every field as a
+    nullable union: fields a file's version lacks read as null."""
+    return read_avro(spark, folders, nullable_union_schema(schemas)).select(*ALL_FIELDS)
 
 
-def avro_read_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Version-1 Avro files read with the V1 schema declared as reader schema."""
-    folders, schemas = _exported(spark, data_dir)
-    return read_avro(spark, folders[1], schemas[VERSION_SCHEMA_IDS[1]]).select(*V1_FIELDS)
+def read_customers_as(spark: SparkSession, folder: str, reader_schema: str) -> DataFrame:
+    """Read customer files as records of the declared reader schema: fields
+    match by name, unknown ones drop, missing ones take the reader's defaults."""
+    return read_avro(spark, folder, reader_schema).select(*schema_field_names(reader_schema))
 
 
-def evolve_backward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Old V1 files read with the new V2 schema."""
-    folders, schemas = _exported(spark, data_dir)
-    return read_avro(spark, folders[1], schemas[VERSION_SCHEMA_IDS[2]]).select(*V2_FIELDS)
-
-
-def evolve_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New V2 files read with the old V1 schema."""
-    folders, schemas = _exported(spark, data_dir)
-    return read_avro(spark, folders[2], schemas[VERSION_SCHEMA_IDS[1]]).select(*V1_FIELDS)
-
-
-def project_customer_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """first_name, age and a field no schema has (null) selected from version-1 files."""
-    folders, _ = _exported(spark, data_dir)
-    return project_fields(read_avro(spark, folders[1]), ["first_name", "age", "not_here"])
+def customer_fields(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    """Select customer fields by name from Avro files; a name the files'
+    schema lacks reads as a null string."""
+    return project_fields(read_avro(spark, folder), names)
 
 
 def display_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,28 +298,6 @@ V2_NAMES_SQL = f"""
 select first_name, last_name, phone_number from ({_VALID_FORMS_SQL}) where schema_version = 2
 """
 
-# All customer fields of the valid forms, null where a version lacks them.
-ALL_CUSTOMERS_SQL = f"""
-select first_name, last_name, age, height, weight, automated_email, phone_number, email from ({_VALID_FORMS_SQL})
-"""
-
-# Version-1 records read as V2: defaults for the added fields.
-V1_AS_V2_SQL = f"""
-select first_name, last_name, age, height, weight, null::varchar as phone_number, 'missing@example.com' as email
-from ({_VALID_FORMS_SQL}) where schema_version = 1
-"""
-
-# Version-2 records read as V1: automated_email takes its default.
-V2_AS_V1_SQL = f"""
-select first_name, last_name, age, height, weight, true as automated_email
-from ({_VALID_FORMS_SQL}) where schema_version = 2
-"""
-
-# first_name, age and a field no schema has, from version-1 files.
-PROJECTED_FIELDS_SQL = f"""
-select first_name, age, null::varchar as not_here from ({_VALID_FORMS_SQL}) where schema_version = 1
-"""
-
 # Display names of valid version-2 customers.
 DISPLAY_NAMES_SQL = f"""
 select form_id, first_name || ' ' || last_name || ' ' || coalesce(phone_number, 'null') as full_name

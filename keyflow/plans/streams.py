@@ -1,11 +1,17 @@
 """Streaming jobs over topic logs.
 
-Each job mirrors its topic table into ordered segment files and follows the
-folder with a file stream, publishing the segments in two steps with a
-restart in between, so every job also resumes from its checkpoint. Output
-goes through the idempotent per-batch sink of :mod:`keyflow.streaming.sinks`;
-the returned DataFrame reads the sink: the final table for update-mode
-aggregates (latest row per key), every row for append-mode changelogs.
+Each job follows a log folder (segment files appended over time; use
+:func:`keyflow.streaming.runner.kafka_stream` for a live topic), processes
+everything available, then stops. Calling it again with the same work folder
+resumes from its checkpoint, so nothing is counted twice. Output goes through
+the per-attempt batch sink of :mod:`keyflow.streaming.sinks`; the returned
+DataFrame reads the sink: the final table for update-mode aggregates (latest
+row per key), every row for append-mode changelogs.
+
+Every job takes ``(spark, log_folder, work_dir, files_per_trigger,
+fail_after_batch)``: ``files_per_trigger`` is how many segment files one
+micro-batch reads, and ``fail_after_batch`` makes the first attempt of that
+batch fail after its sink write (a restart drill).
 """
 
 from __future__ import annotations
@@ -19,76 +25,70 @@ from keyflow.functions.time import epoch, format_instant
 from keyflow.plans.bank import transaction_rejects, transactions
 from keyflow.plans.votes import parsed_votes, valid_votes
 from keyflow.plans.words import word_occurrences
-from keyflow.session import new_run_dir, read_table
 from keyflow.sources.logs import LOG_COLUMNS
-from keyflow.streaming.runner import log_stream, replay_in_legs, run_available
+from keyflow.streaming.runner import log_stream, run_available
 from keyflow.streaming.sinks import batch_writer, read_batches, upsert_view
 from keyflow.streaming.state import balance_steps, vote_deltas
 
-SEGMENTS = 6
-LEGS = 2
 
-
-def follow_topic(
+def follow_log(
     spark: SparkSession,
-    data_dir: str,
-    table: str,
-    job: str,
+    log_folder: str,
+    work_dir: str,
     build: Callable[[DataFrame], DataFrame],
     output_mode: str,
     transform: Callable[[DataFrame], DataFrame] | None = None,
-    by: str = "timestamp",
+    files_per_trigger: int = 1,
     fail_after_batch: int | None = None,
     side_outputs: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
-    in_order: bool = False,
 ) -> str:
-    """Run ``build`` over the topic as a stream; returns the sink folder.
+    """Run ``build`` over what the log folder holds now; returns the sink folder.
 
     ``side_outputs`` are extra append-mode queries over the same stream
-    (quarantine reports), each with its own checkpoint and sink. Segments
-    are written as one file per core and read one segment per micro-batch;
-    ``in_order`` streams (per-record output that needs batches strictly in
-    log order) use one file per segment, so no segment can straddle batches.
+    (quarantine reports), each with its own checkpoint and sink.
     """
-    base = new_run_dir(spark, job)
-    log = read_table(spark, data_dir, table)
-    folder, sink = f"{base}/log", f"{base}/sink"
+    sink = f"{work_dir}/sink"
     writer = batch_writer(sink, transform, fail_after_batch)
-    # each segment is written as one file per core and read as one micro-batch
-    files = 1 if in_order else spark.sparkContext.defaultParallelism
-
-    def leg(i: int) -> None:
-        stream = log_stream(spark, folder, files_per_trigger=files)
-        run_available(build(stream), f"{base}/checkpoint", writer, output_mode)
-        for name, side in (side_outputs or {}).items():
-            run_available(side(log_stream(spark, folder, files_per_trigger=files)), f"{base}/checkpoint-{name}",
-                          batch_writer(f"{base}/{name}"), "append")
-
-    replay_in_legs(spark, log, folder, SEGMENTS, LEGS, leg, by=by, files_per_segment=files)
+    run_available(build(log_stream(spark, log_folder, files_per_trigger)), f"{work_dir}/checkpoint", writer, output_mode)
+    for name, side in (side_outputs or {}).items():
+        run_available(
+            side(log_stream(spark, log_folder, files_per_trigger)),
+            f"{work_dir}/checkpoint-{name}",
+            batch_writer(f"{work_dir}/{name}"),
+            "append",
+        )
     return sink
 
 
-def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bank-transactions record, read as a stream and delivered once."""
-    sink = follow_topic(spark, data_dir, "txn_log", "stream-source", lambda s: s, "append")
+def stream_source(
+    spark: SparkSession, log_folder: str, work_dir: str, files_per_trigger: int = 1, fail_after_batch: int | None = None
+) -> DataFrame:
+    """Every record of the log, read as a stream and delivered once."""
+    sink = follow_log(spark, log_folder, work_dir, lambda s: s, "append", None, files_per_trigger, fail_after_batch)
     return read_batches(spark, sink).select(*LOG_COLUMNS)
 
 
-def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count_stream(
+    spark: SparkSession, log_folder: str, work_dir: str, files_per_trigger: int = 1, fail_after_batch: int | None = None
+) -> DataFrame:
     """Word counts kept current on a stream of text lines (final table)."""
+
     def build(s: DataFrame) -> DataFrame:
         return word_occurrences(s).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
-    sink = follow_topic(spark, data_dir, "line_log", "word-count-stream", build, "update")
+    sink = follow_log(spark, log_folder, work_dir, build, "update", None, files_per_trigger, fail_after_batch)
     return upsert_view(read_batches(spark, sink), ["word"]).select("word", F.col("count").cast("bigint"))
 
 
-def key_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-key record counts kept current on a stream of bank-transactions (final table)."""
+def key_count_stream(
+    spark: SparkSession, log_folder: str, work_dir: str, files_per_trigger: int = 1, fail_after_batch: int | None = None
+) -> DataFrame:
+    """Per-key record counts kept current on a stream (final table)."""
+
     def build(s: DataFrame) -> DataFrame:
         return s.where(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("count"))
 
-    sink = follow_topic(spark, data_dir, "txn_log", "key-count-stream", build, "update")
+    sink = follow_log(spark, log_folder, work_dir, build, "update", None, files_per_trigger, fail_after_batch)
     return upsert_view(read_batches(spark, sink), ["key"]).select("key", F.col("count").cast("bigint"))
 
 
@@ -105,47 +105,48 @@ def _final_balances(sink_rows: DataFrame) -> DataFrame:
     return table.select("name", "count", "balance", F.greatest(F.col("_latest"), epoch()).alias("time"))
 
 
-def aggregate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-name count, balance and latest instant kept current with no watermark."""
-    sink = follow_topic(spark, data_dir, "txn_log", "aggregate-stream", _balance_aggregate, "update")
+def aggregate_stream(
+    spark: SparkSession, log_folder: str, work_dir: str, files_per_trigger: int = 1, fail_after_batch: int | None = None
+) -> DataFrame:
+    """Per-name count, balance and latest instant kept current with no
+    watermark, so late transactions are never dropped."""
+    sink = follow_log(spark, log_folder, work_dir, _balance_aggregate, "update", None, files_per_trigger, fail_after_batch)
     return _final_balances(read_batches(spark, sink))
 
 
-def _balance_stream(spark: SparkSession, data_dir: str, job: str, fail_after_batch: int | None) -> DataFrame:
-    sink = follow_topic(
+def bank_balance_stream(
+    spark: SparkSession, log_folder: str, work_dir: str, files_per_trigger: int = 1, fail_after_batch: int | None = None
+) -> DataFrame:
+    """Account balances kept current on a stream, exactly once, with a
+    quarantine query writing the records the job can't use."""
+    sink = follow_log(
         spark,
-        data_dir,
-        "txn_log",
-        job,
+        log_folder,
+        work_dir,
         _balance_aggregate,
         "update",
-        fail_after_batch=fail_after_batch,
+        None,
+        files_per_trigger,
+        fail_after_batch,
         side_outputs={"quarantine": transaction_rejects},
     )
     out = _final_balances(read_batches(spark, sink))
     return out.select("name", "count", "balance", format_instant(F.col("time")).alias("time"))
 
 
-def bank_balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account balances kept current on a stream, exactly once, with a quarantine query."""
-    return _balance_stream(spark, data_dir, "bank-balance-stream", None)
-
+def latest_value_stream(
+    spark: SparkSession, log_folder: str, work_dir: str, files_per_trigger: int = 1, fail_after_batch: int | None = None
+) -> DataFrame:
+    """An upsert table of the latest value per key kept on a stream; null
+    values pass on as deletes and the final table leaves those keys out."""
 
-def bank_balance_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The balance stream, failing once after a sink write and before the
-    commit, then restarted from its checkpoint."""
-    return _balance_stream(spark, data_dir, "bank-balance-restart", fail_after_batch=1)
-
-
-def latest_value_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An upsert table of the latest value per key kept on a stream; null values delete."""
     def build(s: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct("value", "partition", "offset"), F.struct("offset", "partition"))
         return s.where(F.col("key").isNotNull()).groupBy("key").agg(latest.alias("r")).select(
             "key", "r.value", "r.partition", "r.offset"
         )
 
-    sink = follow_topic(spark, data_dir, "txn_log", "latest-stream", build, "update")
+    sink = follow_log(spark, log_folder, work_dir, build, "update", None, files_per_trigger, fail_after_batch)
     table = upsert_view(read_batches(spark, sink), ["key"])
     return table.where(F.col("value").isNotNull()).select("key", "value", "partition", "offset")
 
@@ -157,16 +158,22 @@ def _colour_totals(votes_of: Callable[[DataFrame], DataFrame]) -> Callable[[Data
     return build
 
 
-def favourite_colour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def favourite_colour_stream(
+    spark: SparkSession, log_folder: str, work_dir: str, files_per_trigger: int = 1, fail_after_batch: int | None = None
+) -> DataFrame:
     """Colour counts by latest valid vote on a stream, retracting replaced votes."""
-    sink = follow_topic(spark, data_dir, "vote_log", "colour-stream", _colour_totals(valid_votes), "update", by="offset")
+    sink = follow_log(
+        spark, log_folder, work_dir, _colour_totals(valid_votes), "update", None, files_per_trigger, fail_after_batch
+    )
     return upsert_view(read_batches(spark, sink), ["colour"]).select("colour", F.col("count").cast("bigint"))
 
 
-def colour_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def colour_text_stream(
+    spark: SparkSession, log_folder: str, work_dir: str, files_per_trigger: int = 1, fail_after_batch: int | None = None
+) -> DataFrame:
     """Counts per latest vote colour text on a stream, retracting replaced votes."""
-    sink = follow_topic(
-        spark, data_dir, "vote_log", "colour-text-stream", _colour_totals(parsed_votes), "update", by="offset"
+    sink = follow_log(
+        spark, log_folder, work_dir, _colour_totals(parsed_votes), "update", None, files_per_trigger, fail_after_batch
     )
     return upsert_view(read_batches(spark, sink), ["colour"]).select("colour", F.col("count").cast("bigint"))
 
@@ -177,23 +184,23 @@ def _changelog_rows(batch: DataFrame) -> DataFrame:
     )
 
 
-def balance_record_stream(spark: SparkSession, data_dir: str, fail_after_batch: int | None = None) -> DataFrame:
-    """Balance after every transaction on a stream (one row per record)."""
-    sink = follow_topic(
+def balance_record_stream(
+    spark: SparkSession, log_folder: str, work_dir: str, files_per_trigger: int = 1, fail_after_batch: int | None = None
+) -> DataFrame:
+    """Balance after every transaction on a stream (one row per record).
+
+    Micro-batches must arrive in log order: with a segment folder, read one
+    whole segment per trigger. A replayed batch writes a second attempt and
+    readers keep one, so no row appears twice.
+    """
+    sink = follow_log(
         spark,
-        data_dir,
-        "txn_log",
-        "balance-record-stream",
+        log_folder,
+        work_dir,
         lambda s: balance_steps(transactions(s)),
         "append",
-        transform=_changelog_rows,
-        fail_after_batch=fail_after_batch,
-        in_order=True,
+        _changelog_rows,
+        files_per_trigger,
+        fail_after_batch,
     )
     return read_batches(spark, sink).select("partition", "offset", "name", "count", "balance", "time")
-
-
-def balance_record_stream_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-record changelog stream, failing once after a sink write and
-    before its commit; readers keep one complete attempt of the replayed batch."""
-    return balance_record_stream(spark, data_dir, fail_after_batch=1)

@@ -130,15 +130,6 @@ def ingest_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def text_lines_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the decodable text-lines values as text files, one line each,
-    then ingest the files as a console producer would."""
-    out = new_run_dir(spark, "text-lines")
-    lines = text_records(_text_log(spark, data_dir)).select(F.col("line").alias("value"))
-    lines.write.mode("errorifexists").option("lineSep", "\n").text(out)
-    return ingest_text_lines(spark, out)
-
-
 def distinct_words_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of distinct words, counted exactly by a distributed distinct
     (words de-duplicated map-side, then by key) and a count of the result;
@@ -223,8 +214,3 @@ select "partition", "offset", position, encode(word) as key, from_hex(lpad(to_he
 from ({WORD_CHANGELOG_SQL})
 """
 
-# Decodable text-lines values as null-keyed line records.
-TEXT_LINES_SQL = """
-select null::blob as key, try(decode(value)) as value from line_log
-where value is not null and try(decode(value)) is not null
-"""

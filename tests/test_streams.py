@@ -1,20 +1,34 @@
 import json
 import random
 
+from pyspark.errors import StreamingQueryException
+
 from helpers import log_df
 from keyflow.plans import bank, streams, votes
+from keyflow.sources.logs import write_log_segments
 
 
-def write_table(df, folder, name):
-    df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+def replay(spark, log, tmp_dir, job, segments=4, by="timestamp", files=1, fail_after_batch=None):
+    """Publish the log in two steps, running the job after each from the same
+    checkpoint; a run that fails (the restart drill) is started again."""
+    folder, work = f"{tmp_dir}/log", f"{tmp_dir}/work"
+    result = None
+    for leg, indices in enumerate((range(0, segments // 2), range(segments // 2, segments))):
+        write_log_segments(log, folder, segments, by=by, indices=indices, files_per_segment=files)
+        fail = fail_after_batch if leg == 0 else None
+        try:
+            result = job(spark, folder, work, files_per_trigger=files, fail_after_batch=fail)
+        except StreamingQueryException:
+            result = job(spark, folder, work, files_per_trigger=files)
+    return result
 
 
 def test_colour_stream_equals_batch(spark, tmp_dir):
     rnd = random.Random(3)
     lines = [f"u{rnd.randint(0, 6)},{rnd.choice(['red', 'green', 'blue', 'black'])}" for _ in range(120)]
     log = log_df(spark, lines, topic="colour-votes")
-    write_table(log, tmp_dir, "vote_log")
-    streamed = {r.colour: r["count"] for r in streams.favourite_colour_stream(spark, tmp_dir).collect()}
+    streamed = {r.colour: r["count"] for r in replay(spark, log, tmp_dir, streams.favourite_colour_stream,
+                                                         by="offset", files=2).collect()}
     batch = {r.colour: r["count"] for r in votes.colour_counts(votes.valid_votes(log)).collect()}
     assert streamed == batch
 
@@ -24,8 +38,7 @@ def test_record_changelog_stream_with_failure_equals_batch(spark, tmp_dir):
     values = [json.dumps({"name": rnd.choice(["a", "b", "c"]), "amount": rnd.randint(-50, 50),
                           "date": "2025-03-01", "time": f"{rnd.randint(0, 23)}:00:00"}) for _ in range(90)]
     log = log_df(spark, values, topic="bank-transactions", step_seconds=600)
-    write_table(log, tmp_dir, "txn_log")
-    streamed = streams.balance_record_stream_exactly_once(spark, tmp_dir)
+    streamed = replay(spark, log, tmp_dir, streams.balance_record_stream, fail_after_batch=1)
     rows = sorted((r.offset, r.name, r["count"], r.balance, r.time) for r in streamed.collect())
     expected = sorted(
         (r.offset, r.name, r["count"], r.balance, r.time)
@@ -38,27 +51,27 @@ def test_balance_stream_restart_equals_batch(spark, tmp_dir):
     values = [json.dumps({"name": n, "amount": i, "date": "2025-03-02", "time": "9:00:00"})
               for i, n in enumerate(["x", "y", "x", "z"] * 15)]
     log = log_df(spark, values, topic="bank-transactions", step_seconds=300)
-    write_table(log, tmp_dir, "txn_log")
-    got = {r.name: (r["count"], r.balance, r.time) for r in streams.bank_balance_restart(spark, tmp_dir).collect()}
+    out = replay(spark, log, tmp_dir, streams.bank_balance_stream, files=2, fail_after_batch=1)
+    got = {r.name: (r["count"], r.balance, r.time) for r in out.collect()}
     want = {r.name: (r["count"], r.balance, r.time)
             for r in bank.with_time_text(bank.balances(bank.transactions(log))).collect()}
     assert got == want
 
 
 def test_latest_value_stream_passes_deletes(spark, tmp_dir):
+    from datetime import timedelta
+
     from helpers import BASE_TS
+    from keyflow.plans.logs import latest_values
     from keyflow.sources.logs import LOG_SCHEMA
-    from datetime import timedelta
 
     # key a: set, deleted, set again; key b: set then deleted; key c: set
     events = [("a", "1"), ("b", "1"), ("a", None), ("c", "1"), ("b", None), ("a", "2")] * 4
     rows = [(k.encode(), None if v is None else f"{v}-{i}".encode(), "bank-transactions", 0, i,
              BASE_TS + timedelta(minutes=10 * i)) for i, (k, v) in enumerate(events)]
     log = spark.createDataFrame(rows, LOG_SCHEMA)
-    write_table(log, tmp_dir, "txn_log")
-    got = {bytes(r.key): (bytes(r.value), r.offset) for r in streams.latest_value_stream(spark, tmp_dir).collect()}
-    from keyflow.plans.logs import latest_values
-
+    out = replay(spark, log, tmp_dir, streams.latest_value_stream, files=2)
+    got = {bytes(r.key): (bytes(r.value), r.offset) for r in out.collect()}
     want = {bytes(r.key): (bytes(r.value), r.offset) for r in latest_values(log).collect()}
     assert got == want and set(got) == {b"a", b"c"}
 
@@ -70,8 +83,7 @@ def test_word_count_stream_equals_batch(spark, tmp_dir):
     lines = [" ".join(rnd.choice(["Kafka", "kafka", "stream", "", "Σα"]) for _ in range(rnd.randint(0, 6)))
              for _ in range(80)]
     log = log_df(spark, lines, topic="text-lines", step_seconds=700)
-    write_table(log, tmp_dir, "line_log")
-    got = {r.word: r["count"] for r in streams.word_count_stream(spark, tmp_dir).collect()}
+    got = {r.word: r["count"] for r in replay(spark, log, tmp_dir, streams.word_count_stream, files=2).collect()}
     assert got == {r.word: r["count"] for r in words.count_words(log).collect()}
 
 
@@ -92,7 +104,7 @@ def test_stream_source_delivers_every_record_once(spark, tmp_dir):
 
     values = [None if i % 7 == 0 else f"v{i}" for i in range(50)]
     log = log_df(spark, values, topic="bank-transactions", step_seconds=400)
-    write_table(log, tmp_dir, "txn_log")
-    got = Counter((r.partition, r.offset, r.value) for r in streams.stream_source(spark, tmp_dir).collect())
+    out = replay(spark, log, tmp_dir, streams.stream_source, files=2)
+    got = Counter((r.partition, r.offset, r.value) for r in out.collect())
     want = Counter((r.partition, r.offset, r.value) for r in log.collect())
     assert got == want
