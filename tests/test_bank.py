@@ -108,3 +108,12 @@ def test_numbers_keep_their_written_text(spark):
     v = member(parse_json_object(F.col("t")), "v")
     got = [r[0] for r in df.select(json_as_text(v, raw_number(F.col("t"), "v", v))).collect()]
     assert got == ["1e3", "12.50", "-0.5E+2", "1e3", "7"]
+
+
+def test_fold_wraps_like_32_bit_integers(spark, tmp_dir):
+    seq_log(spark).coalesce(1).write.parquet(f"{tmp_dir}/txn_log.parquet")
+    rows = {r.offset: (r.name, r["count"], r.balance, r.time) for r in bank.fold_balances_int32(spark, tmp_dir).collect()}
+    assert rows[5] == ("Cy", 1, 2147483647, "2018-05-03T10:00:00Z")
+    assert rows[6] == ("Cy", 2, -2147483648, "2018-05-03T10:00:00Z")
+    totals = {r.name: (r["count"], r.balance) for r in bank.balances_int32(spark, tmp_dir).collect()}
+    assert totals["Cy"] == (2, -2147483648) and totals["Bob"] == (2, 12)
