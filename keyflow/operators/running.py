@@ -30,20 +30,24 @@ def running_totals(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
-    bucket: Column,
+    bucket: Column | str,
     aggs: Mapping[str, tuple[str, Column | None]],
 ) -> DataFrame:
     """Add one running column per entry of ``aggs`` to every row of ``df``.
 
     ``aggs`` maps an output name to ``("count", None)``, ``("sum", col)`` or
     ``("max", col)``. Values include the current row. ``bucket`` must be
-    non-decreasing along ``order`` within each key; ties in ``order`` must not
-    occur within a key. Keys must not be null (filter them first): the
+    non-decreasing along ``order`` within each key (a Column, or the name of
+    a column such as the one :func:`with_time_buckets` adds); ties in
+    ``order`` must not occur within a key. Keys must not be null (filter them first): the
     equi-join on (keys, bucket) then shares its hash partitioning with the
     per-bucket window, so the rows are shuffled once.
     """
     keys = list(keys)
-    d = df.withColumn(BUCKET, bucket)
+    if isinstance(bucket, str):
+        d = df if bucket == BUCKET else df.withColumnRenamed(bucket, BUCKET)
+    else:
+        d = df.withColumn(BUCKET, bucket)
     part_exprs = []
     for name, (kind, col) in aggs.items():
         if kind == "count":
@@ -117,3 +121,35 @@ def offset_bucket(partition: Column, offset: Column, width: int) -> Column:
     ``width`` records, whatever the data volume.
     """
     return F.struct(partition.alias("p"), F.floor(offset / width).cast("bigint").alias("o"))
+
+
+# Most rows one time slice of one key may hold before it is split further.
+MAX_SLICE_ROWS = 1_000_000
+
+
+def with_time_buckets(
+    df: DataFrame, keys: Sequence[str], ts: str, seconds: int, max_rows: int = MAX_SLICE_ROWS, name: str = BUCKET
+) -> DataFrame:
+    """Add a bucket column of time slices that never hold more than about
+    ``max_rows`` rows of one key.
+
+    Rows are counted per (key, slice) first, a partial aggregate. Slices over
+    the limit are cut into equal sub-intervals of their own time range, enough
+    for ``max_rows`` rows each on average. Only those hot slices are looked up
+    by each row, and there can be at most ``rows / max_rows`` of them, so the
+    lookup is broadcast with a proven size bound. Rows that share one exact
+    timestamp stay together.
+    """
+    micros = F.unix_micros(F.col(ts))
+    width = seconds * 1_000_000
+    sliced = df.withColumn("_slice", F.floor(micros / width).cast("bigint"))
+    hot = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"), F.max(micros).alias("_hi"))
+        .where(F.col("_n") > max_rows)
+        .select(*keys, "_slice", F.ceil(F.col("_n") / max_rows).alias("_parts"), "_lo", "_hi")
+    )
+    joined = sliced.join(F.broadcast(hot), [*keys, "_slice"], "left")
+    sub = F.floor((micros - F.col("_lo")) * F.col("_parts") / (F.col("_hi") - F.col("_lo") + 1)).cast("bigint")
+    bucket = F.struct(F.col("_slice").alias("slice"), F.coalesce(sub, F.lit(0).cast("bigint")).alias("part"))
+    return joined.withColumn(name, bucket).drop("_slice", "_parts", "_lo", "_hi")

@@ -35,10 +35,10 @@ from keyflow.functions.json import (
 )
 from keyflow.functions.text import pad_start, utf8_text
 from keyflow.functions.time import epoch, format_instant, instant_text, parse_instant, truncate_millis
-from keyflow.operators.running import running_totals
+from keyflow.operators.running import BUCKET, running_totals
 from keyflow.session import materialize, new_run_dir, read_table, spread
 from keyflow.sources.dumps import file_elements
-from keyflow.sources.logs import LOG_ORDER, log_order_bucket
+from keyflow.sources.logs import LOG_ORDER, with_log_order_buckets
 
 TXN_TOPIC = "txn_log"
 DUMPS = "txn_dumps"
@@ -140,10 +140,10 @@ def balance_changelog(txns: DataFrame) -> DataFrame:
     """Each account's count, balance and latest time after every transaction,
     applied in log order (timestamp, partition, offset)."""
     running = running_totals(
-        txns,
+        with_log_order_buckets(txns, ["name"]),
         ["name"],
         LOG_ORDER,
-        log_order_bucket(),
+        BUCKET,
         {"count": ("count", None), "balance": ("sum", F.col("amount")), "_latest": ("max", F.col("instant"))},
     )
     return running.select(
@@ -232,10 +232,10 @@ def fold_balances_int32(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     txns = _decoded_once(spark, data_dir).withColumn("_amount32", mod_int32_unsigned(F.col("amount")))
     running = running_totals(
-        txns,
+        with_log_order_buckets(txns, ["name"]),
         ["name"],
         LOG_ORDER,
-        log_order_bucket(),
+        BUCKET,
         {"count": ("count", None), "_sum32": ("sum", F.col("_amount32")), "_latest": ("max", F.col("instant"))},
     )
     return running.select(

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from keyflow.functions.binary import bytes_to_long, long_to_bytes, string_to_bytes
 from keyflow.functions.text import tokenize_words
 from keyflow.operators.records import flat_map_values
-from keyflow.operators.running import running_totals
+from keyflow.operators.running import BUCKET, running_totals
 from keyflow.operators.tables import count_by_key
 from keyflow.session import materialize, new_run_dir, read_table, spread
-from keyflow.sources.logs import LOG_ORDER, log_order_bucket, text_records
+from keyflow.sources.logs import LOG_ORDER, text_records, with_log_order_buckets
 
 TEXT_TOPIC = "line_log"
 
@@ -42,8 +42,8 @@ def count_words(log: DataFrame) -> DataFrame:
 def word_changelog(log: DataFrame) -> DataFrame:
     """The running count of a word after each of its occurrences, in log
     order (timestamp, partition, offset), then by position in the line."""
-    occ = word_occurrences(log)
-    counted = running_totals(occ, ["word"], [*LOG_ORDER, "position"], log_order_bucket(), {"count": ("count", None)})
+    occ = with_log_order_buckets(word_occurrences(log), ["word"])
+    counted = running_totals(occ, ["word"], [*LOG_ORDER, "position"], BUCKET, {"count": ("count", None)})
     return counted.select("partition", "offset", "position", "word", F.col("count").cast("bigint"))
 
 

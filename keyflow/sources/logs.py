@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 
 from keyflow.functions.text import utf8_text
 from keyflow.operators.joins import broadcast_if_small
-from keyflow.operators.running import offset_bucket, running_totals, time_bucket
+from keyflow.operators.running import BUCKET, offset_bucket, running_totals, with_time_buckets
 
 LOG_SCHEMA = StructType(
     [
@@ -49,9 +49,10 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
-def log_order_bucket() -> Column:
-    """Bucket compatible with :data:`LOG_ORDER` (time slices)."""
-    return time_bucket(F.col("timestamp"), TIME_BUCKET_SECONDS)
+def with_log_order_buckets(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add buckets compatible with :data:`LOG_ORDER`: time slices of each
+    key, with hot slices split (see :func:`with_time_buckets`)."""
+    return with_time_buckets(df, keys, "timestamp", TIME_BUCKET_SECONDS)
 
 
 def position_bucket() -> Column:
@@ -218,8 +219,6 @@ def next_offsets(records: DataFrame, order: Sequence[str], partition_keys: Seque
     Offsets come from a running count per partition bucketed by the time in
     ``order[0]``, so a busy partition is numbered by many tasks.
     """
-    counted = running_totals(
-        records, list(partition_keys), list(order), time_bucket(F.col(order[0]), TIME_BUCKET_SECONDS),
-        {"_n": ("count", None)},
-    )
+    bucketed = with_time_buckets(records, list(partition_keys), order[0], TIME_BUCKET_SECONDS)
+    counted = running_totals(bucketed, list(partition_keys), list(order), BUCKET, {"_n": ("count", None)})
     return counted.withColumn("offset", (F.col("_n") - 1).cast("bigint")).drop("_n")

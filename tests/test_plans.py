@@ -43,14 +43,15 @@ def test_balance_plan(spark, data):
 
 
 def test_running_form_shuffles_rows_once(spark, data):
-    from keyflow.sources.logs import LOG_ORDER, log_order_bucket
+    from keyflow.operators.running import BUCKET
+    from keyflow.sources.logs import LOG_ORDER, with_log_order_buckets
     from keyflow.operators.running import running_totals
 
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
         log = read_table(spark, data, "txn_log").where("key is not null")
-        df = running_totals(log, ["key"], LOG_ORDER, log_order_bucket(), {"n": ("count", None)})
+        df = running_totals(with_log_order_buckets(log, ["key"]), ["key"], LOG_ORDER, BUCKET, {"n": ("count", None)})
         plan = df._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -63,3 +63,22 @@ def test_payload_roundtrip(spark):
     assert rows["a"] == (1, (1).to_bytes(8, "big"))
     assert rows["ñ"][0] == 2**40
     assert rows["neg"] == (-5, (-5).to_bytes(8, "big", signed=True))
+
+
+def test_hot_time_slice_is_split_and_counts_stay_exact(spark):
+    from pyspark.sql import functions as F
+
+    from keyflow.operators.running import BUCKET, running_totals, with_time_buckets
+
+    # one word occurs 200 times within one minute, another rarely
+    values = ["hot"] * 200 + ["cold"] * 5
+    log = log_df(spark, values, step_seconds=0.2)
+    occ = words.word_occurrences(log)
+    bucketed = with_time_buckets(occ, ["word"], "timestamp", 60, max_rows=30)
+    sizes = bucketed.groupBy("word", BUCKET).count().collect()
+    hot_sizes = [r["count"] for r in sizes if r.word == "hot"]
+    assert len(hot_sizes) >= 7 and max(hot_sizes) <= 60
+    counted = running_totals(bucketed, ["word"], ["timestamp", "partition", "offset", "position"], BUCKET,
+                             {"n": ("count", None)})
+    got = sorted((r.offset, r.n) for r in counted.where(F.col("word") == "hot").collect())
+    assert got == [(i, i + 1) for i in range(200)]
