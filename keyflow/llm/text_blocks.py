@@ -45,7 +45,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _powers(n: int, base: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
     out[0] = 1
@@ -142,3 +142,11 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
         out *= np.uint64(_MULTIPLIER)
         out += hashes[k : k + n]
     return mix(out)
+
+
+def hash_runs(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each run ``hashes[start:end]``, equal for equal runs wherever they stand."""
+    size = max(1 << 16, 1 << len(hashes).bit_length())
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * _powers(size, _MULTIPLIER)[: len(hashes)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(size, _INVERSE)[starts] + (ends - starts).astype(np.uint64))
