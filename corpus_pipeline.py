@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyflow.llm import quality, source_mix
+from keyflow.llm import decontamination, near_duplicates, passages, quality, source_mix
 from keyflow.session import materialize, read_table
 
 
@@ -17,6 +17,21 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return quality.keep_good(docs, read_table(spark, data_dir, "labels"))
 
 
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Cut passages that an earlier document holds already."""
+    return passages.drop_repeats(docs)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return near_duplicates.keep_one_of_each(docs)
+
+
+def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that hold passages of the benchmark."""
+    return decontamination.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+
+
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each source's documents as often as its target share asks for."""
     return source_mix.take_mix(docs)
@@ -24,6 +39,9 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 STAGES = [
     ("quality", keep_good_documents),
+    ("passages", drop_repeated_passages),
+    ("near_duplicates", keep_one_of_each_group),
+    ("decontamination", drop_benchmark_copies),
     ("mix", mix_to_targets),
 ]
 
