@@ -24,7 +24,7 @@ from keyflow.session import materialize, new_run_dir, read_table
 PHRASE_WORDS = 13
 SLACK = 2
 ONE_WORD_IN = 20
-WORDS_PER_PART = 3_000_000
+WORDS_PER_PART = 750_000
 ITEM_BYTES_PER_BLOCK = 4 << 20
 
 _INDEX = "doc_ids array<long>, keys array<long>, bounds binary, terms binary, lists binary, places binary"
@@ -69,7 +69,7 @@ def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def build_index(docs: DataFrame) -> DataFrame:
-    """Postings of every word of ``docs`` (``doc_id``, ``text``), a few million
+    """Postings of every word of ``docs`` (``doc_id``, ``text``), about a million
     words to a row, written to the shared folder. Null texts have no words."""
     rows = docs.select(F.col("doc_id").cast("long"), row_key().alias("key"), "text")
     return materialize(rows.mapInArrow(_invert, _INDEX), "word-index")
