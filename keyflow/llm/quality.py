@@ -148,6 +148,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents that the classifier doesn't reject, columns unchanged."""
-    described = materialize(docs.select(F.struct("*").alias("row"), F.col("doc_id"), text_features("text").alias("features")), "quality-rows")
+    described = materialize(docs.select("doc_id", text_features("text").alias("features")), "quality-features")
     model = fit_from_labels(described, labels)
-    return described.filter(quality_score(model)("features") >= GOOD_FROM).select("row.*")
+    return docs.filter(quality_score(model)(text_features("text")) >= GOOD_FROM)
