@@ -122,31 +122,32 @@ class OrdinalModel:
         return 1 / (1 + np.exp(-np.clip(score[:, None] - self.thresholds, -500, 500)))
 
 
-def fit_ordinal(x: np.ndarray, grades: np.ndarray, terms: np.ndarray, penalty: float = 0.0002, steps: int = 1500, rate: float = 0.05) -> OrdinalModel:
+def fit_ordinal(texts: np.ndarray, features: np.ndarray, size: int, grades: np.ndarray, terms: np.ndarray, penalty: float = 0.0002, steps: int = 1500, rate: float = 0.05) -> OrdinalModel:
     """Maximum likelihood of the cumulative logit model with an L2 penalty.
 
-    ``x``: texts by terms, 0 or 1; ``grades``: 0 to K. Thresholds are a first
+    Text ``texts[i]`` has feature ``features[i]`` of ``size``; ``grades`` has
+    each text's grade, 0 to K. Thresholds are a first
     value and positive gaps, so they stay ordered. Adam over all rows.
     """
     levels = max(int(grades.max()), 1) if len(grades) else 1
     shares = np.clip([(grades > k).mean() if len(grades) else 0.5 for k in range(levels)], 1e-3, 1 - 1e-3)
     cuts = np.log((1 - shares) / shares)
-    raw = np.concatenate([np.zeros(x.shape[1]), cuts[:1], np.log(np.maximum(np.diff(cuts), 0.05))])
-    first, second, d = np.zeros_like(raw), np.zeros_like(raw), x.shape[1]
+    raw = np.concatenate([np.zeros(size), cuts[:1], np.log(np.maximum(np.diff(cuts), 0.05))])
+    first, second, d = np.zeros_like(raw), np.zeros_like(raw), size
     for step in range(1, steps + 1 if len(grades) else 1):
         gaps = np.exp(raw[d + 1 :])
         cuts = raw[d] + np.concatenate([[0.0], np.cumsum(gaps)])
-        above = 1 / (1 + np.exp(-np.clip((x @ raw[:d])[:, None] - cuts, -500, 500)))
-        edges = np.column_stack([np.ones(len(x)), above, np.zeros(len(x))])
+        above = 1 / (1 + np.exp(-np.clip(np.bincount(texts, weights=raw[features], minlength=len(grades))[:, None] - cuts, -500, 500)))
+        edges = np.column_stack([np.ones(len(grades)), above, np.zeros(len(grades))])
         slopes = edges * (1 - edges)
-        rows = np.arange(len(x))
+        rows = np.arange(len(grades))
         mass = np.maximum(edges[rows, grades] - edges[rows, grades + 1], 1e-12)
-        by_score = -(slopes[rows, grades] - slopes[rows, grades + 1]) / mass / len(x)
+        by_score = -(slopes[rows, grades] - slopes[rows, grades + 1]) / mass / len(grades)
         by_cut = np.zeros(levels)
         for k in range(levels):
-            by_cut[k] = ((grades == k + 1) * slopes[:, k + 1] / mass - (grades == k) * slopes[:, k + 1] / mass).sum() / len(x)
+            by_cut[k] = ((grades == k + 1) * slopes[:, k + 1] / mass - (grades == k) * slopes[:, k + 1] / mass).sum() / len(grades)
         by_gap = gaps * np.cumsum(by_cut[::-1])[::-1][1:]
-        gradient = np.concatenate([x.T @ by_score + penalty * raw[:d], [by_cut.sum()], by_gap])
+        gradient = np.concatenate([np.bincount(features, weights=by_score[texts], minlength=size) + penalty * raw[:d], [by_cut.sum()], by_gap])
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
         raw -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     return OrdinalModel(terms, raw[:d], raw[d] + np.concatenate([[0.0], np.cumsum(np.exp(raw[d + 1 :]))]))
@@ -191,13 +192,12 @@ def fit_toxicity(labelled: DataFrame, per_class: int = TRAINING_TEXTS, severe_sh
     known = labelled.filter("text is not null and toxic in (0, 1)").select("doc_id", "text", "toxic", *["grade"] * graded)
     sample = sample_per_class(known, "toxic", "doc_id", per_class)
     terms = toxic_terms(sample.select("text", "toxic"))
-    rows = sample.select("toxic", text_terms(terms)("text").alias("t"), *["grade"] * graded).select("*", "t.*").drop("t").toPandas()
-    x = np.zeros((len(rows), len(terms) * len(ONE_IN)), dtype=np.float32)
-    for i, found in enumerate(rows["features"]):
-        x[i, found] = 1.0
-    toxic = rows["toxic"].to_numpy(dtype=np.int64)
-    grades = rows["grade"].to_numpy(dtype=np.int64) if graded else toxic * (1 + (rows["share"].to_numpy(dtype=float) >= severe_share))
-    return fit_ordinal(x, grades, terms)
+    rows = sample.select("toxic", text_terms(terms)("text").alias("t"), *["grade"] * graded).select("*", "t.*").drop("t").toArrow()
+    lists = rows["features"].combine_chunks()
+    texts = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+    toxic = rows["toxic"].to_numpy().astype(np.int64)
+    grades = rows["grade"].to_numpy().astype(np.int64) if graded else toxic * (1 + (rows["share"].to_numpy() >= severe_share))
+    return fit_ordinal(texts, lists.flatten().to_numpy().astype(np.int64), len(terms) * len(ONE_IN), grades, terms)
 
 
 def severity_of(model: OrdinalModel):
