@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from keyflow.llm.sampling import sample_per_class
 from keyflow.llm.text_blocks import ALNUM_WORDS, LOWER, Block, blocks, find_words, hash_spans
-from keyflow.session import read_table
+from keyflow.session import materialize, read_table
 
 TRAINING_TEXTS = 4000
 MOST_TERMS = 2000
@@ -181,16 +181,19 @@ def text_terms(terms: np.ndarray):
     return find
 
 
-def fit_toxicity(labelled: DataFrame, per_class: int = TRAINING_TEXTS, severe_share: float = SEVERE_SHARE) -> OrdinalModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_TEXTS, severe_share: float = SEVERE_SHARE) -> OrdinalModel:
     """Learn from about ``per_class`` toxic and as many clean texts.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``toxic`` (0 or 1), or also
-    ``grade`` (0 to K). Without grades, clean texts are grade 0, toxic ones 1,
+    ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and
+    ``toxic`` (0 or 1), or also ``grade`` (0 to K). Labels are sampled before
+    their texts are looked up, so that join moves no texts. Without grades, clean texts are grade 0, toxic ones 1,
     and those with a ``severe_share`` of toxic words 2.
     """
-    graded = "grade" in labelled.columns
-    known = labelled.filter("text is not null and toxic in (0, 1)").select("doc_id", "text", "toxic", *["grade"] * graded)
-    sample = sample_per_class(known, "toxic", "doc_id", per_class)
+    graded = "grade" in labels.columns
+    known = labels.filter("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic", *["grade"] * graded)
+    chosen = sample_per_class(known, "toxic", "doc_id", per_class)
+    texts = docs.filter("text is not null").select("doc_id", "text")
+    sample = materialize(texts.join(F.broadcast(chosen), "doc_id"), "toxicity-sample")
     terms = toxic_terms(sample.select("text", "toxic"))
     rows = sample.select("toxic", text_terms(terms)("text").alias("t"), *["grade"] * graded).select("*", "t.*").drop("t").toArrow()
     lists = rows["features"].combine_chunks()
@@ -224,7 +227,6 @@ def severity_of(model: OrdinalModel):
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected severity of every document (0 clean to 2 severe), learned from the labelled ones."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").filter("doc_id is not null")
-    model = fit_toxicity(docs.join(labels, "doc_id"))
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").select("doc_id", "toxic"))
     scored = docs.select("doc_id", severity_of(model)("text").alias("s")).select("doc_id", "s.*")
     return scored.select("doc_id", (F.col("grade") > 0).alias("toxic"), "severity", "grade", "n_terms")
