@@ -35,7 +35,7 @@ def bytes_to_int(b: Column) -> Column:
     )
 
 
-BASE64_STRICT = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+BASE64_STRICT = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 
 def base64_strict_decode(text: Column) -> Column:

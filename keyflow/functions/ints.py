@@ -10,8 +10,8 @@ _TWO_31 = 2**31
 
 
 def wrap_int32(n: Column) -> Column:
-    """Reduce a 64-bit integer to 32-bit two's complement (wrap-around)."""
-    r = F.pmod(n.cast("bigint"), F.lit(_TWO_32))
+    """Reduce an integer of any width to 32-bit two's complement (wrap-around)."""
+    r = F.pmod(n.cast("decimal(38,0)"), F.lit(_TWO_32)).cast("bigint")
     return F.when(r >= _TWO_31, r - _TWO_32).otherwise(r).cast("int")
 
 

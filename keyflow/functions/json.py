@@ -104,16 +104,19 @@ def json_as_text(v: Column, raw: Column | None = None) -> Column:
     )
 
 
+def _whole_part(text: Column) -> Column:
+    """A plain decimal number without its fraction. A cast to a decimal with
+    fewer places would round, as from 0.9999999999 to 1."""
+    return F.regexp_extract(text, r"^\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*$", 1).try_cast("bigint")
+
+
 def json_as_long(v: Column) -> Column:
     """Lenient 64-bit integer: numbers and numeric strings truncated toward
     zero, ``true`` is 1, everything else 0; SQL null when absent."""
     kind = json_kind(v)
-    as_decimal = F.try_variant_get(v, "$", "decimal(38,9)")
-    from_number = F.coalesce(
-        as_decimal.try_cast("bigint"),
-        F.try_variant_get(v, "$", "double").try_cast("bigint"),
-    )
-    from_text = F.try_variant_get(v, "$", "string").try_cast("decimal(38,9)").try_cast("bigint")
+    text = F.try_variant_get(v, "$", "string")
+    from_text = F.when(text.try_cast("double").isNotNull(), F.coalesce(_whole_part(text), text.try_cast("decimal(38,9)").try_cast("bigint")))
+    from_number = F.coalesce(_whole_part(text), F.try_variant_get(v, "$", "double").try_cast("bigint"))
     is_number = kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL")
     value = (
         F.when(is_number, from_number)

@@ -128,10 +128,12 @@ def json_objects(log: DataFrame) -> DataFrame:
 
 
 def balances(txns: DataFrame) -> DataFrame:
-    """name, count, balance (64-bit) and time (latest instant, epoch floor)."""
+    """name, count, balance and time (latest instant, epoch floor). The
+    balance is null where it doesn't fit 64 bits, so one account with absurd
+    amounts doesn't stop the others."""
     return txns.groupBy("name").agg(
         F.count(F.lit(1)).alias("count"),
-        F.sum("amount").cast("bigint").alias("balance"),
+        F.try_sum("amount").alias("balance"),
         F.greatest(F.max("instant"), epoch()).alias("time"),
     )
 
@@ -169,7 +171,7 @@ def balance_records(table: DataFrame) -> DataFrame:
 def dump_transactions(dumps: DataFrame) -> DataFrame:
     """Valid transactions from downloaded dump files (rejected files skipped)."""
     elements = file_elements(dumps, keep=("file_id",)).select(
-        "file_id", "position", F.to_json("element").alias("_text")
+        "file_id", "position", F.col("text").alias("_text")
     )
     decoded = decode_transaction_text(elements, F.col("_text"), ["file_id", "position"])
     return decoded.where(F.col("reason").isNull()).drop("reason")
@@ -253,7 +255,7 @@ def balances_int32(spark: SparkSession, data_dir: str) -> DataFrame:
     txns = transactions(_log(spark, data_dir))
     return txns.groupBy("name").agg(
         wrap_int32(F.count(F.lit(1))).alias("count"),
-        wrap_int32(F.sum(mod_int32_unsigned(F.col("amount")))).alias("balance"),
+        wrap_int32(F.sum(mod_int32_unsigned(F.col("amount")).cast("decimal(20,0)"))).alias("balance"),
     )
 
 
@@ -376,7 +378,7 @@ def transaction_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction texts from the live topic and from dump files, duplicates kept."""
     live = text_values(_log(spark, data_dir)).select(F.lit("log").alias("source"), F.col("line").alias("text"))
     dumped = file_elements(read_table(spark, data_dir, DUMPS)).select(
-        F.lit("dump").alias("source"), F.to_json("element").alias("text")
+        F.lit("dump").alias("source"), "text"
     )
     return live.unionByName(dumped)
 

@@ -69,6 +69,7 @@ def binary_records(requests: DataFrame) -> DataFrame:
         key.alias("key"),
         value.alias("value"),
         requested_partition(F.col("_partition")).alias("partition"),
+        (F.col("_partition").isNotNull() & ~F.is_variant_null("_partition")).alias("names_partition"),
         error.alias("error"),
     )
 

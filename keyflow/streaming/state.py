@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 DELTA_SCHEMA = "colour string, delta long"
@@ -55,8 +56,8 @@ def vote_deltas(votes: DataFrame) -> DataFrame:
     )
 
 
-BALANCE_OUT_SCHEMA = "partition int, offset long, name string, count long, balance long, latest timestamp"
-BALANCE_STATE_SCHEMA = "count long, balance long, latest timestamp"
+BALANCE_OUT_SCHEMA = "partition int, offset long, name string, count long, balance long, latest long"
+BALANCE_STATE_SCHEMA = "count long, balance long, latest long"
 
 
 def _balance_steps(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -64,15 +65,11 @@ def _balance_steps(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> It
     if state.exists:
         count0, balance0, latest0 = state.get
     else:
-        count0, balance0, latest0 = 0, 0, pd.Timestamp(0, tz="UTC")
-    latest0 = pd.Timestamp(latest0)
-    if latest0.tzinfo is None:
-        latest0 = latest0.tz_localize("UTC")
-    instants = pd.to_datetime(rows["instant"], utc=True)
+        count0, balance0, latest0 = 0, 0, 0
     n = len(rows)
     count = count0 + pd.Series(range(1, n + 1), index=rows.index, dtype="int64")
     balance = balance0 + rows["amount"].astype("int64").cumsum()
-    latest = instants.cummax().where(instants.cummax() > latest0, latest0)
+    latest = rows["instant"].astype("int64").cummax().clip(lower=int(latest0))
     out = pd.DataFrame(
         {
             "partition": rows["partition"].astype("int32"),
@@ -84,18 +81,21 @@ def _balance_steps(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> It
         }
     )
     last = out.iloc[-1]
-    state.update((int(last["count"]), int(last["balance"]), last["latest"].to_pydatetime()))
+    state.update((int(last["count"]), int(last["balance"]), int(last["latest"])))
     yield out
 
 
 def balance_steps(txns: DataFrame) -> DataFrame:
     """Per account, the count, balance and latest instant after every
-    transaction, folded onto the account's stored state."""
-    return txns.select("name", "timestamp", "partition", "offset", "amount", "instant").groupBy(
+    transaction, folded onto the account's stored state. Instants pass through
+    Python as microseconds, which know no session time zone and no last year."""
+    rows = txns.select("name", "timestamp", "partition", "offset", "amount", F.unix_micros("instant").alias("instant"))
+    steps = rows.groupBy(
         "name"
     ).applyInPandasWithState(
         _balance_steps, BALANCE_OUT_SCHEMA, BALANCE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+    return steps.withColumn("latest", F.timestamp_micros("latest"))
 
 
 # Ship these functions to Python workers by value, so executors need only

@@ -117,3 +117,32 @@ def test_fold_wraps_like_32_bit_integers(spark, tmp_dir):
     assert rows[6] == ("Cy", 2, -2147483648, "2018-05-03T10:00:00Z")
     totals = {r.name: (r["count"], r.balance) for r in bank.balances_int32(spark, tmp_dir).collect()}
     assert totals["Cy"] == (2, -2147483648) and totals["Bob"] == (2, 12)
+
+
+def test_amounts_are_truncated(spark):
+    from keyflow.functions.json import json_as_long
+
+    texts = ["0.9999999999", "-1.9999999999", '"2.99999999999"', '" 7 "', '"1e3"', "1e3", '"$5"', "true", "null", "[1]", "-0.5", "9223372036854775807"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[1] for r in df.select("i", json_as_long(F.parse_json("t"))).orderBy("i").collect()]
+    assert got == [0, -1, 2, 7, 1000, 1000, 0, 1, 0, 0, 0, 2**63 - 1]
+
+
+def test_one_huge_amount_does_not_stop_the_others(spark):
+    from datetime import datetime, timezone
+
+    from keyflow.plans.bank import balances
+
+    at = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    txns = spark.createDataFrame([("a", 2**63 - 1, at), ("a", 1, at), ("b", 3, at)], "name string, amount long, instant timestamp")
+    assert {r["name"]: r["balance"] for r in balances(txns).collect()} == {"a": None, "b": 3}
+
+
+def test_dump_files_are_cut_at_depth_zero():
+    from keyflow.sources.dumps import array_elements
+
+    assert array_elements('[{"n": 1.50},\n"]["]  []\n[[1], 2]') == ['{"n": 1.50}', '"]["', "[1]", "2"]
+    assert array_elements("") == [] and array_elements(" [ ] ") == []
+    for bad in ("[[1] [2]]", "[1", "[1,]", "1", "[1] x", "[NaN]", "[,1]", None):
+        assert array_elements(bad) is None
+    assert len(array_elements("[1,2]" * 50_000)) == 100_000

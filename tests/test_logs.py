@@ -1,3 +1,5 @@
+import base64
+import json
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
@@ -46,38 +48,42 @@ def requests(spark, fmt, bodies):
     )
 
 
+def packed(data):
+    return base64.b64encode(data).decode("ascii")
+
+
 def test_binary_envelopes(spark):
-    # made-up produce requests: valid records, bad base64, a record without value and a truncated body
-    body = ('{"records": [{"key": "Y2xhdmU=", "value": "SG9sYSBLYWZrYSEhIQ=="}, '
-            '{"value": "eXVwaWlpaWlpISEhIQ==", "partition": 0}, {"value": "bWVuc2FqZSAz"}, '
-            '{"value": "azI"}, {"key": "!!", "value": "bWVuc2FqZSAz"}, {"key": "a2V5"}]}')
-    recs = binary_records(requests(spark, "binary", [body, '{"records": [']))
-    rows = {r.position: r for r in recs.collect()}
-    assert bytes(rows[0].key) == b"clave" and bytes(rows[0].value) == b"Hola Kafka!!!"
-    assert rows[1].partition == 0 and rows[1].key is None
-    assert bytes(rows[2].value) == b"mensaje 3"
-    assert (rows[3].error, rows[4].error, rows[5].error) == ("invalid_value", "invalid_key", "missing_value")
-    assert all(r.request_id == 0 for r in recs.collect())
+    # byte strings of every padding, then records that must be refused, made up for the test
+    good = [{"key": packed(b"k"), "value": packed(bytes(range(n)))} for n in (1, 2, 3)]
+    bad = [{"value": packed(b"ab").rstrip("=")}, {"value": packed(b"abc") + "\n"}, {"key": "?", "value": packed(b"v")}, {"key": packed(b"k")}]
+    body = json.dumps({"records": good + bad})
+    recs = binary_records(requests(spark, "binary", [body, body[:-3]])).orderBy("position").collect()
+    assert [(bytes(r.key), bytes(r.value), r.error) for r in recs[:3]] == [(b"k", bytes(range(n)), None) for n in (1, 2, 3)]
+    assert [r.error for r in recs[3:]] == ["invalid_value", "invalid_value", "invalid_key", "missing_value"]
+    assert {r.request_id for r in recs} == {0}
+
+
+def test_only_absent_partitions_are_free(spark):
+    named = [{}, {"partition": None}, {"partition": 2}, {"partition": 5_000_000_000}, {"partition": 9.0}, {"partition": "1"}]
+    body = json.dumps({"records": [{"value": packed(b"v")} | n for n in named]})
+    recs = binary_records(requests(spark, "binary", [body])).orderBy("position").collect()
+    assert [(r.names_partition, r.partition) for r in recs] == [(False, None), (False, None), (True, 2), (True, None), (True, None), (True, None)]
 
 
 def test_json_and_avro_envelopes(spark):
-    import json
-
-    body = ('{"records": [{"key": "clave1", "value": {"nombre": "a", "apellido": "b"}}, '
-            '{"value": ["x", "y"], "partition": 0}, {"value": 55.90}, {"value": null}, {"key": 1}]}')
-    rows = {r.position: r for r in json_records(requests(spark, "json", [body])).collect()}
-    assert json.loads(rows[0].value_json) == {"nombre": "a", "apellido": "b"} and json.loads(rows[0].key_json) == "clave1"
-    assert json.loads(rows[2].value_json) == 55.9 and rows[1].partition == 0
-    assert rows[3].error is None and rows[3].value_json == "null" and rows[4].error == "missing_value"
-    # made-up rider records
-    avro_body = ('{"value_schema_id": 4, "records": [{"value": {"nombre": "Pedro", "apellido": "Delgado", "edad": null}}, '
-                 '{"value": {"nombre": "Miguel", "apellido": "Indurain", "edad": {"int": 54}}}, '
-                 '{"value": {"nombre": "X", "apellido": "Y", "edad": 3}}, {"value": {"nombre": "X", "edad": null}}]}')
-    registry = spark.createDataFrame([(4, '{"type": "record", "name": "rider", "fields": []}')], "schema_id int, schema_text string")
-    got = {r.position: r for r in avro_rider_records(requests(spark, "avro", [avro_body]), registry).collect()}
-    assert (got[0].nombre, got[0].edad, got[0].error) == ("Pedro", None, None)
-    assert (got[1].edad, got[1].error) == (54, None)
-    assert got[2].error == "invalid_edad" and got[3].error == "invalid_apellido"
+    values = [{"deep": [1, {"er": None}]}, [], "text", 0.5, None]
+    body = json.dumps({"records": [{"key": i, "value": v, "partition": i} for i, v in enumerate(values)] + [{"key": "alone"}]})
+    rows = json_records(requests(spark, "json", [body])).orderBy("position").collect()
+    assert [json.loads(r.value_json) for r in rows[:5]] == values and [json.loads(r.key_json) for r in rows[:5]] == [0, 1, 2, 3, 4]
+    assert [r.partition for r in rows[:5]] == [0, 1, 2, 3, 4] and rows[5].error == "missing_value"
+    # numbered riders, made up for the test
+    riders = [{"nombre": "n0", "apellido": "a0", "edad": {"int": 20}}, {"nombre": "n1", "apellido": "a1", "edad": None},
+              {"nombre": "n2", "apellido": "a2", "edad": 22}, {"nombre": "n3", "edad": None}]
+    avro_body = json.dumps({"value_schema_id": 4, "records": [{"value": r} for r in riders]})
+    registry = spark.createDataFrame([(4, json.dumps({"type": "record", "name": "rider", "fields": []}))], "schema_id int, schema_text string")
+    got = avro_rider_records(requests(spark, "avro", [avro_body]), registry).orderBy("position").collect()
+    assert [(r.nombre, r.edad) for r in got[:2]] == [("n0", 20), ("n1", None)]
+    assert [r.error for r in got] == [None, None, "invalid_edad", "invalid_apellido"]
 
 
 def test_second_run_delivers_nothing_new(spark, tmp_dir):

@@ -9,17 +9,20 @@ def changelog(spark, lines, allow=True):
     return [(r.colour, r["count"]) for r in out]
 
 
+# voters and their votes are made up for the tests
+SWITCH = ["v1,red", "v2,red", "V1,GREEN", "v3,blue", "v2,blue"]
+
+
 def test_single_vote(spark):
-    assert changelog(spark, ["jamie,green"]) == [("green", 1)]
+    assert changelog(spark, ["v9,blue"]) == [("blue", 1)]
 
 
 def test_no_separator(spark):
-    assert changelog(spark, ["jamieblack"]) == []
+    assert changelog(spark, ["v9 blue"]) == []
 
 
-def test_changed_vote_retracts_to_zero(spark):
-    got = changelog(spark, ["stephane,blue", "john,green", "Stephane,red", "alice,red"])
-    assert got == [("blue", 1), ("green", 1), ("blue", 0), ("red", 1), ("red", 2)]
+def test_changed_votes_retract(spark):
+    assert changelog(spark, SWITCH) == [("red", 1), ("red", 2), ("red", 1), ("green", 1), ("blue", 1), ("red", 0), ("blue", 2)]
 
 
 def test_same_vote_twice(spark):
@@ -33,9 +36,8 @@ def test_invalid_colour_keeps_earlier_vote(spark):
 
 
 def test_snapshot_keeps_zero_rows(spark):
-    log = log_df(spark, ["stephane,blue", "john,green", "Stephane,red", "alice,red"])
-    got = {r.colour: r["count"] for r in votes.colour_counts(votes.valid_votes(log)).collect()}
-    assert got == {"blue": 0, "green": 1, "red": 2}
+    got = {r.colour: r["count"] for r in votes.colour_counts(votes.valid_votes(log_df(spark, SWITCH))).collect()}
+    assert got == {"red": 0, "green": 1, "blue": 2}
 
 
 def test_fields_and_reasons(spark):
