@@ -36,7 +36,7 @@ def test_balance_plan(spark, data):
     log = read_table(spark, data, "txn_log")
     plan = plan_of(bank.balances(bank.transactions(log)))
     assert "Python" not in plan
-    assert "partial_sum" in plan
+    assert "partial_try_sum" in plan
     assert plan.count("Exchange hashpartitioning") == 1
     # the JSON text is parsed by one generator, not re-parsed by the filter
     assert plan.count("parseJson") == 1
