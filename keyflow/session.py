@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,14 +32,17 @@ def spread(df: DataFrame) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """Folder that every executor can reach, for checkpoints and job output.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``. When a
-    session has none (a local test session), a fresh local folder is set.
+    On a cluster this is the folder named by ``spark.checkpoint.dir``, which
+    has to be set there. A session in local mode may do without: it gets a
+    fresh local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and sc.master.split("[")[0] != "local":
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="keyflow-"))
     return sc.getCheckpointDir().rstrip("/")
 
@@ -47,13 +52,30 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under :func:`shared_dir` and read it back.
+@contextmanager
+def temporary_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A fresh folder under :func:`shared_dir` that is removed after the ``with`` block.
+
+    For tables that only the block itself reads; its results have to be
+    written elsewhere by the end, since DataFrames are read when they are used.
+    """
+    folder = new_run_dir(spark, job)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def materialize(df: DataFrame, job: str, folder: str | None = None) -> DataFrame:
+    """Write ``df`` to a fresh folder and read it back.
 
     Used where an expensive input (decoded JSON) feeds several branches of a
     plan: it is computed once, and the lineage is cut at a table that
-    survives the loss of any executor.
+    survives the loss of any executor. The table lies under ``folder``, such as
+    a :func:`temporary_folder`; else under :func:`shared_dir`, where it stays
+    until the owner of that folder clears it.
     """
-    path = new_run_dir(df.sparkSession, job)
+    path = f"{folder}/{job}-{uuid.uuid4().hex[:12]}" if folder else new_run_dir(df.sparkSession, job)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
