@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.llm.text_blocks import ALNUM_WORDS, LOWER, blocks, find_words, hash_spans
-from keyflow.session import materialize, new_run_dir, read_table
+from keyflow.session import materialize, read_table, temporary_folder
 
 PHRASE_WORDS = 13
 SLACK = 2
@@ -68,11 +68,12 @@ def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 counts, hashes, first, ready = [], [], end, 0
 
 
-def build_index(docs: DataFrame) -> DataFrame:
+def build_index(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """Postings of every word of ``docs`` (``doc_id``, ``text``), about a million
-    words to a row, written to the shared folder. Null texts have no words."""
+    words to a row, written to ``folder`` or else the shared folder. Null texts
+    have no words."""
     rows = docs.select(F.col("doc_id").cast("long"), row_key().alias("key"), "text")
-    return materialize(rows.mapInArrow(_invert, _INDEX), "word-index")
+    return materialize(rows.mapInArrow(_invert, _INDEX), "word-index", folder)
 
 
 @dataclass
@@ -180,14 +181,18 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, width: int = PHRASE_WOR
     least one word in ``one_in`` is hit. Items visit the index in blocks
     of about 4 MB of text. Documents and items without words match nothing.
     """
-    spark, index = docs.sparkSession, build_index(docs)
+    with temporary_folder(docs.sparkSession, "benchmark-overlap") as folder:
+        found = _overlap(build_index(docs, folder), items, width, one_in, folder)
+        return materialize(found, "benchmark-overlap")
+
+
+def _overlap(index: DataFrame, items: DataFrame, width: int, one_in: int, folder: str) -> DataFrame:
     asked = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
     n_blocks = 1 + (asked.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // ITEM_BYTES_PER_BLOCK
-    folder = new_run_dir(spark, "phrase-matches")
     for number in range(n_blocks):
         block = asked.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
-        find_phrases(index, Phrases.cut(block.toArrow(), width)).write.parquet(f"{folder}/{number}")
-    found = spark.read.schema(_MATCHES).parquet(*[f"{folder}/{n}" for n in range(n_blocks)])
+        find_phrases(index, Phrases.cut(block.toArrow(), width)).write.parquet(f"{folder}/matches/{number}")
+    found = index.sparkSession.read.schema(_MATCHES).parquet(*[f"{folder}/matches/{n}" for n in range(n_blocks)])
     by_doc = found.groupBy("key").agg(
         F.array_sort(F.flatten(F.collect_list(F.arrays_zip("starts", "ends")))).alias("runs"),
         F.array_sort(F.collect_set(F.when(~F.col("near"), F.col("item_id")))).alias("items"),

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from keyflow.llm.components import connected_components
 from keyflow.llm.text_blocks import LOWER, SPACED_WORDS, Block, blocks, find_words, hash_runs, hash_spans, mix, windows
-from keyflow.session import materialize, read_table
+from keyflow.session import materialize, read_table, temporary_folder
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
@@ -177,22 +177,31 @@ def group_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     without words are linked with nothing. Equal shingle sets are one node of
     the graph, so thousands of copies cost no more comparisons than one.
     """
+    with temporary_folder(docs.sparkSession, "near-duplicates") as folder:
+        return materialize(_groups(docs, width, percent, folder), "near-duplicates")
+
+
+def _groups(docs: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    signed = materialize(keyed.select("doc_id", "key", signatures(width)("text").alias("s")).select("doc_id", "key", "s.*"), "signatures")
-    sets = signed.filter("set_id is not null").groupBy("set_id").agg(F.min("key").alias("set_key"), F.first("n_shingles").alias("n_shingles"))
+    signed = materialize(keyed.select("doc_id", "key", signatures(width)("text").alias("s")).select("doc_id", "key", "s.*"), "signatures", folder)
+    sets = signed.filter("set_id is not null").groupBy("set_id").agg(F.min("key").alias("set_key"), F.first("n_shingles").alias("n_shingles"), F.min("doc_id").alias("set_first"))
+    sets = materialize(sets, "sets", folder)
     banded = signed.select("set_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last")).filter("a <> last").select(F.col("band").alias("shared_band"), "a")
     candidates = banded.join(shared, F.col("band") == F.col("shared_band")).select("a", F.col("set_id").alias("b"))
-    clusters = connected_components(candidates).select("node", F.col("root").alias("cluster"))
+    clusters = connected_components(candidates, folder).select("node", F.col("root").alias("cluster"))
     members = sets.join(clusters, F.col("set_id") == F.col("node")).select("set_id", "set_key", "n_shingles", "cluster")
     texts = keyed.select("text", "key").join(members, F.col("key") == F.col("set_key"))
-    full = materialize(texts.select("cluster", "set_id", "n_shingles", shingle_bytes(width)("text").alias("shingles")), "shingle-sets")
-    roots = connected_components(_confirm(full, percent))
-    grouped = signed.select("doc_id", "key", "n_shingles", "set_id").join(roots, F.col("set_id") == F.col("node"), "left")
-    grouped = grouped.withColumn("component", F.coalesce("root", "set_id"))
-    firsts = grouped.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("first_id")).withColumnRenamed("component", "first_of")
-    out = grouped.join(firsts, F.col("component") == F.col("first_of"), "left")
-    first = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("first_id"))
+    full = materialize(texts.select("cluster", "set_id", "n_shingles", shingle_bytes(width)("text").alias("shingles")), "shingle-sets", folder)
+    roots = connected_components(_confirm(full, percent), folder)
+    # only sets with links are looked up by group; copies of one text share a row here
+    linked = sets.join(roots, F.col("set_id") == F.col("node")).select("set_id", "root", "set_first")
+    firsts = linked.groupBy("root").agg(F.min("set_first").alias("group_first")).withColumnRenamed("root", "first_of")
+    moved = linked.join(firsts, F.col("root") == F.col("first_of")).select(F.col("set_id").alias("moved_set"), "group_first")
+    first_ids = sets.select("set_id", "set_first").join(moved, F.col("set_id") == F.col("moved_set"), "left")
+    first_ids = first_ids.select(F.col("set_id").alias("first_set"), F.coalesce("group_first", "set_first").alias("first_id"))
+    out = signed.join(first_ids, F.col("set_id") == F.col("first_set"), "left")
+    first = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("first_id"))
     return out.select("doc_id", "key", "n_shingles", first.alias("component_id"), F.col("doc_id").eqNullSafe(first).alias("kept"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.llm.text_blocks import LINES, SPACED_WORDS, Block, blocks, find_words, hash_runs, hash_spans, mix
-from keyflow.session import materialize, read_table
+from keyflow.session import materialize, read_table, temporary_folder
 
 LEAST_WORDS = 50
 MOST_LINES = 32
@@ -173,13 +173,13 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     """
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     chunks = rows.select(F.col("doc_id").cast("long"), "key", F.explode(line_chunks(least_words)("text")).alias("c")).select("doc_id", "key", "c.*")
-    chunks = materialize(chunks, "line-chunks")
     place = F.struct("doc_id", "key", "start")
-    repeated = chunks.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("place")).filter("n > 1").select(F.col("hash").alias("repeated"), "place")
-    runs = chunks.join(repeated, chunks["hash"] == repeated["repeated"]).select(F.col("key").alias("run_key"), "start", "end", (place == F.col("place")).alias("first"))
-    by_doc = runs.groupBy("run_key").agg(F.collect_set(F.struct("start", "end", "first")).alias("runs"))
-    marked = rows.join(by_doc, rows["key"] == by_doc["run_key"], "left").select("row", "runs")
-    marked = materialize(marked, "repeated-runs")
+    with temporary_folder(docs.sparkSession, "line-chunks") as folder:
+        chunks = materialize(chunks, "chunks", folder)
+        repeated = chunks.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("place")).filter("n > 1").select(F.col("hash").alias("repeated"), "place")
+        runs = chunks.join(repeated, chunks["hash"] == repeated["repeated"]).select(F.col("key").alias("run_key"), "start", "end", (place == F.col("place")).alias("first"))
+        by_doc = materialize(runs.groupBy("run_key").agg(F.collect_set(F.struct("start", "end", "first")).alias("runs")), "repeated-runs")
+    marked = materialize(rows.join(by_doc, rows["key"] == by_doc["run_key"], "left").select("row", "runs"), "marked-documents")
     lines = marked.filter("runs is not null").select(F.explode(repeated_lines("row.text", "runs")).alias("l")).select("l.*")
     # different lines with one 64-bit hash: about n * n / 2 ** 65 among n lines, none in practice
     clashing = [r["hash"] for r in lines.groupBy("hash").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a <> b").select("hash").collect()]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.llm.text_blocks import LOWER, SPACED_WORDS, Block, blocks, find_words, hash_spans
-from keyflow.session import materialize, read_table
+from keyflow.session import materialize, read_table, temporary_folder
 
 FEATURES = ("length", "symbols", "capitals", "digits", "bare_signs", "repeats", "distinct", "word_length", "exclamations")
 GOOD_FROM = 0.3
@@ -148,6 +148,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents that the classifier doesn't reject, columns unchanged."""
-    described = materialize(docs.select("doc_id", text_features("text").alias("features")), "quality-features")
-    model = fit_from_labels(described, labels)
+    with temporary_folder(docs.sparkSession, "quality") as folder:
+        described = materialize(docs.select("doc_id", text_features("text").alias("features")), "features", folder)
+        model = fit_from_labels(described, labels)
     return docs.filter(quality_score(model)(text_features("text")) >= GOOD_FROM)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from keyflow.session import materialize, read_table
+from keyflow.session import materialize, read_table, temporary_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 LEVEL_BITS = 12
@@ -70,10 +70,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, sh
     """
     hashed = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.col(key)), 64 - HASH_BITS)
     sized = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), hashed.alias("hash"), (text_size(F.col("text")) if size is None else size).alias("size"))
-    light = materialize(sized.select("source", "hash", "size"), "mix-sizes")
-    totals = {r["source"]: r["size"] for r in light.groupBy("source").agg(F.sum("size").alias("size")).collect()}
-    targets = source_targets(totals, weights, share, most)
-    plan = _thresholds(light, totals, targets)
+    with temporary_folder(docs.sparkSession, "mix") as folder:
+        light = materialize(sized.select("source", "hash", "size"), "sizes", folder)
+        totals = {r["source"]: r["size"] for r in light.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+        plan = _thresholds(light, totals, source_targets(totals, weights, share, most))
     joined = sized.join(F.broadcast(plan), sized["source"].eqNullSafe(plan["source"])).drop(plan["source"])
     copies = F.col("base") + F.when(F.col("hash") < F.col("threshold"), 1).otherwise(0)
     return joined.select("row", "size", "source_size", "target", copies.cast("int").alias("copies"))
