@@ -232,7 +232,7 @@ def fold_balances_int32(spark: SparkSession, data_dir: str) -> DataFrame:
     associative, so it runs as a bucketed prefix scan: summing amounts
     modulo 2^32 and wrapping the running sum equals wrapping at every step.
     """
-    txns = _decoded_once(spark, data_dir).withColumn("_amount32", mod_int32_unsigned(F.col("amount")))
+    txns = _decoded_once(spark, data_dir).withColumn("_amount32", mod_int32_unsigned(F.col("amount")).cast("decimal(20,0)"))
     running = running_totals(
         with_log_order_buckets(txns, ["name"]),
         ["name"],

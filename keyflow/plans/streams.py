@@ -1,24 +1,24 @@
 """Streaming jobs over topic logs.
 
-Each job follows a log folder (segment files appended over time; use
-:func:`keyflow.streaming.runner.kafka_stream` for a live topic), processes
+Each job takes a streaming DataFrame with the log schema: a folder of segment
+files (:func:`keyflow.streaming.runner.log_stream`), a live topic
+(:func:`keyflow.streaming.runner.kafka_stream`) or any other. It processes
 everything available, then stops. Calling it again with the same work folder
 resumes from its checkpoint, so nothing is counted twice. Output goes through
 the per-attempt batch sink of :mod:`keyflow.streaming.sinks`; the returned
 DataFrame reads the sink: the final table for update-mode aggregates (latest
 row per key), every row for append-mode changelogs.
 
-Every job takes ``(spark, log_folder, work_dir, files_per_trigger,
-fail_after_batch)``: ``files_per_trigger`` is how many segment files one
-micro-batch reads, and ``fail_after_batch`` makes the first attempt of that
-batch fail after its sink write (a restart drill).
+Every job takes ``(log, work_dir, fail_after_batch)``; ``fail_after_batch``
+makes the first attempt of that batch fail after its sink write (a restart
+drill).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.time import epoch, format_instant
@@ -26,70 +26,56 @@ from keyflow.plans.bank import transaction_rejects, transactions
 from keyflow.plans.votes import parsed_votes, valid_votes
 from keyflow.plans.words import word_occurrences
 from keyflow.sources.logs import LOG_COLUMNS
-from keyflow.streaming.runner import log_stream, run_available
+from keyflow.streaming.runner import run_available
 from keyflow.streaming.sinks import batch_writer, read_batches, upsert_view
 from keyflow.streaming.state import balance_steps, vote_deltas
 
 
 def follow_log(
-    spark: SparkSession,
-    log_folder: str,
+    log: DataFrame,
     work_dir: str,
     build: Callable[[DataFrame], DataFrame],
     output_mode: str,
     transform: Callable[[DataFrame], DataFrame] | None = None,
-    files_per_trigger: int = 1,
     fail_after_batch: int | None = None,
     side_outputs: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
-) -> str:
-    """Run ``build`` over what the log folder holds now; returns the sink folder.
+) -> DataFrame:
+    """Run ``build`` over what the stream ``log`` holds now; returns the rows of the sink.
 
     ``side_outputs`` are extra append-mode queries over the same stream
     (quarantine reports), each with its own checkpoint and sink.
     """
     sink = f"{work_dir}/sink"
-    writer = batch_writer(sink, transform, fail_after_batch)
-    run_available(build(log_stream(spark, log_folder, files_per_trigger)), f"{work_dir}/checkpoint", writer, output_mode)
+    run_available(build(log), f"{work_dir}/checkpoint", batch_writer(sink, transform, fail_after_batch), output_mode)
     for name, side in (side_outputs or {}).items():
-        run_available(
-            side(log_stream(spark, log_folder, files_per_trigger)),
-            f"{work_dir}/checkpoint-{name}",
-            batch_writer(f"{work_dir}/{name}"),
-            "append",
-        )
-    return sink
+        run_available(side(log), f"{work_dir}/checkpoint-{name}", batch_writer(f"{work_dir}/{name}"), "append")
+    return read_batches(log.sparkSession, sink)
 
 
-def stream_source(
-    spark: SparkSession, log_folder: str, work_dir: str, files_per_trigger: int = 1, fail_after_batch: int | None = None
-) -> DataFrame:
+def stream_source(log: DataFrame, work_dir: str, fail_after_batch: int | None = None) -> DataFrame:
     """Every record of the log, read as a stream and delivered once."""
-    sink = follow_log(spark, log_folder, work_dir, lambda s: s, "append", None, files_per_trigger, fail_after_batch)
-    return read_batches(spark, sink).select(*LOG_COLUMNS)
+    sink = follow_log(log, work_dir, lambda s: s, "append", None, fail_after_batch)
+    return sink.select(*LOG_COLUMNS)
 
 
-def word_count_stream(
-    spark: SparkSession, log_folder: str, work_dir: str, files_per_trigger: int = 1, fail_after_batch: int | None = None
-) -> DataFrame:
+def word_count_stream(log: DataFrame, work_dir: str, fail_after_batch: int | None = None) -> DataFrame:
     """Word counts kept current on a stream of text lines (final table)."""
 
     def build(s: DataFrame) -> DataFrame:
         return word_occurrences(s).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
-    sink = follow_log(spark, log_folder, work_dir, build, "update", None, files_per_trigger, fail_after_batch)
-    return upsert_view(read_batches(spark, sink), ["word"]).select("word", F.col("count").cast("bigint"))
+    sink = follow_log(log, work_dir, build, "update", None, fail_after_batch)
+    return upsert_view(sink, ["word"]).select("word", F.col("count").cast("bigint"))
 
 
-def key_count_stream(
-    spark: SparkSession, log_folder: str, work_dir: str, files_per_trigger: int = 1, fail_after_batch: int | None = None
-) -> DataFrame:
+def key_count_stream(log: DataFrame, work_dir: str, fail_after_batch: int | None = None) -> DataFrame:
     """Per-key record counts kept current on a stream (final table)."""
 
     def build(s: DataFrame) -> DataFrame:
         return s.where(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("count"))
 
-    sink = follow_log(spark, log_folder, work_dir, build, "update", None, files_per_trigger, fail_after_batch)
-    return upsert_view(read_batches(spark, sink), ["key"]).select("key", F.col("count").cast("bigint"))
+    sink = follow_log(log, work_dir, build, "update", None, fail_after_batch)
+    return upsert_view(sink, ["key"]).select("key", F.col("count").cast("bigint"))
 
 
 def _balance_aggregate(s: DataFrame) -> DataFrame:
@@ -105,38 +91,30 @@ def _final_balances(sink_rows: DataFrame) -> DataFrame:
     return table.select("name", "count", "balance", F.greatest(F.col("_latest"), epoch()).alias("time"))
 
 
-def aggregate_stream(
-    spark: SparkSession, log_folder: str, work_dir: str, files_per_trigger: int = 1, fail_after_batch: int | None = None
-) -> DataFrame:
+def aggregate_stream(log: DataFrame, work_dir: str, fail_after_batch: int | None = None) -> DataFrame:
     """Per-name count, balance and latest instant kept current with no
     watermark, so late transactions are never dropped."""
-    sink = follow_log(spark, log_folder, work_dir, _balance_aggregate, "update", None, files_per_trigger, fail_after_batch)
-    return _final_balances(read_batches(spark, sink))
+    sink = follow_log(log, work_dir, _balance_aggregate, "update", None, fail_after_batch)
+    return _final_balances(sink)
 
 
-def bank_balance_stream(
-    spark: SparkSession, log_folder: str, work_dir: str, files_per_trigger: int = 1, fail_after_batch: int | None = None
-) -> DataFrame:
+def bank_balance_stream(log: DataFrame, work_dir: str, fail_after_batch: int | None = None) -> DataFrame:
     """Account balances kept current on a stream, exactly once, with a
     quarantine query writing the records the job can't use."""
     sink = follow_log(
-        spark,
-        log_folder,
+        log,
         work_dir,
         _balance_aggregate,
         "update",
         None,
-        files_per_trigger,
         fail_after_batch,
         side_outputs={"quarantine": transaction_rejects},
     )
-    out = _final_balances(read_batches(spark, sink))
+    out = _final_balances(sink)
     return out.select("name", "count", "balance", format_instant(F.col("time")).alias("time"))
 
 
-def latest_value_stream(
-    spark: SparkSession, log_folder: str, work_dir: str, files_per_trigger: int = 1, fail_after_batch: int | None = None
-) -> DataFrame:
+def latest_value_stream(log: DataFrame, work_dir: str, fail_after_batch: int | None = None) -> DataFrame:
     """An upsert table of the latest value per key kept on a stream; null
     values pass on as deletes and the final table leaves those keys out."""
 
@@ -146,8 +124,8 @@ def latest_value_stream(
             "key", "r.value", "r.partition", "r.offset"
         )
 
-    sink = follow_log(spark, log_folder, work_dir, build, "update", None, files_per_trigger, fail_after_batch)
-    table = upsert_view(read_batches(spark, sink), ["key"])
+    sink = follow_log(log, work_dir, build, "update", None, fail_after_batch)
+    table = upsert_view(sink, ["key"])
     return table.where(F.col("value").isNotNull()).select("key", "value", "partition", "offset")
 
 
@@ -158,24 +136,16 @@ def _colour_totals(votes_of: Callable[[DataFrame], DataFrame]) -> Callable[[Data
     return build
 
 
-def favourite_colour_stream(
-    spark: SparkSession, log_folder: str, work_dir: str, files_per_trigger: int = 1, fail_after_batch: int | None = None
-) -> DataFrame:
+def favourite_colour_stream(log: DataFrame, work_dir: str, fail_after_batch: int | None = None) -> DataFrame:
     """Colour counts by latest valid vote on a stream, retracting replaced votes."""
-    sink = follow_log(
-        spark, log_folder, work_dir, _colour_totals(valid_votes), "update", None, files_per_trigger, fail_after_batch
-    )
-    return upsert_view(read_batches(spark, sink), ["colour"]).select("colour", F.col("count").cast("bigint"))
+    sink = follow_log(log, work_dir, _colour_totals(valid_votes), "update", None, fail_after_batch)
+    return upsert_view(sink, ["colour"]).select("colour", F.col("count").cast("bigint"))
 
 
-def colour_text_stream(
-    spark: SparkSession, log_folder: str, work_dir: str, files_per_trigger: int = 1, fail_after_batch: int | None = None
-) -> DataFrame:
+def colour_text_stream(log: DataFrame, work_dir: str, fail_after_batch: int | None = None) -> DataFrame:
     """Counts per latest vote colour text on a stream, retracting replaced votes."""
-    sink = follow_log(
-        spark, log_folder, work_dir, _colour_totals(parsed_votes), "update", None, files_per_trigger, fail_after_batch
-    )
-    return upsert_view(read_batches(spark, sink), ["colour"]).select("colour", F.col("count").cast("bigint"))
+    sink = follow_log(log, work_dir, _colour_totals(parsed_votes), "update", None, fail_after_batch)
+    return upsert_view(sink, ["colour"]).select("colour", F.col("count").cast("bigint"))
 
 
 def _changelog_rows(batch: DataFrame) -> DataFrame:
@@ -184,9 +154,7 @@ def _changelog_rows(batch: DataFrame) -> DataFrame:
     )
 
 
-def balance_record_stream(
-    spark: SparkSession, log_folder: str, work_dir: str, files_per_trigger: int = 1, fail_after_batch: int | None = None
-) -> DataFrame:
+def balance_record_stream(log: DataFrame, work_dir: str, fail_after_batch: int | None = None) -> DataFrame:
     """Balance after every transaction on a stream (one row per record).
 
     Micro-batches must arrive in log order: with a segment folder, read one
@@ -194,13 +162,11 @@ def balance_record_stream(
     readers keep one, so no row appears twice.
     """
     sink = follow_log(
-        spark,
-        log_folder,
+        log,
         work_dir,
         lambda s: balance_steps(transactions(s)),
         "append",
         _changelog_rows,
-        files_per_trigger,
         fail_after_batch,
     )
-    return read_batches(spark, sink).select("partition", "offset", "name", "count", "balance", "time")
+    return sink.select("partition", "offset", "name", "count", "balance", "time")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -49,6 +50,16 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Read the Parquet table at ``path``; no rows if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def with_log_order_buckets(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add buckets compatible with :data:`LOG_ORDER`: time slices of each
     key, with hot slices split (see :func:`with_time_buckets`)."""
@@ -112,16 +123,22 @@ def resume_report(positions: DataFrame, log: DataFrame) -> DataFrame:
     """Where each group resumes (first offset above its position) and how
     many records remain, per group, topic and partition it committed.
 
-    The positions table has one row per group and topic partition (bounded
-    by the consumer groups, not by the data), so it is broadcast after a
-    size check and each log row meets only a handful of positions.
+    The positions of a topic partition cut its offsets into intervals. Records
+    are counted once per interval, whatever the number of groups, and a group
+    adds up the intervals above its position.
     """
-    slim = log.select("topic", "partition", "offset")
-    ahead = slim.join(broadcast_if_small(positions), ["topic", "partition"], "inner").where(F.col("offset") > F.col("committed"))
-    stats = ahead.groupBy("group_id", "topic", "partition").agg(
-        F.min("offset").alias("next_offset"), F.count(F.lit(1)).alias("remaining")
+    keys = ["topic", "partition"]
+    cuts = positions.groupBy(*keys).agg(F.collect_set("committed").alias("cuts"))
+    passed = F.size(F.filter("cuts", lambda cut: cut < F.col("offset")))
+    intervals = (
+        log.select(*keys, "offset").join(cuts, keys).select(*keys, "offset", passed.alias("passed"))
+        .groupBy(*keys, "passed").agg(F.min("offset").alias("first"), F.count(F.lit(1)).alias("records"))
+    )
+    above = F.col("first") > F.col("committed")
+    stats = positions.join(intervals, keys).where(above).groupBy("group_id", *keys).agg(
+        F.min("first").alias("next_offset"), F.sum("records").alias("remaining")
     )
-    return positions.join(stats, ["group_id", "topic", "partition"], "left").select(
+    return positions.join(stats, ["group_id", *keys], "left").select(
         "group_id",
         "topic",
         "partition",
@@ -213,12 +230,20 @@ def write_log_segments(
     return paths
 
 
-def next_offsets(records: DataFrame, order: Sequence[str], partition_keys: Sequence[str] = ("partition",)) -> DataFrame:
-    """Give each record the next offset of its partition: 0, 1, 2, ... in ``order``.
+def next_offsets(
+    records: DataFrame, order: Sequence[str], partition_keys: Sequence[str] = ("partition",), log: DataFrame | None = None
+) -> DataFrame:
+    """Give each record the next offset of its partition, in ``order``: 0, 1,
+    2, ... or onwards from the last record that ``log`` holds there.
 
     Offsets come from a running count per partition bucketed by the time in
     ``order[0]``, so a busy partition is numbered by many tasks.
     """
-    bucketed = with_time_buckets(records, list(partition_keys), order[0], TIME_BUCKET_SECONDS)
-    counted = running_totals(bucketed, list(partition_keys), list(order), BUCKET, {"_n": ("count", None)})
-    return counted.withColumn("offset", (F.col("_n") - 1).cast("bigint")).drop("_n")
+    keys = list(partition_keys)
+    bucketed = with_time_buckets(records, keys, order[0], TIME_BUCKET_SECONDS)
+    counted = running_totals(bucketed, keys, list(order), BUCKET, {"_n": ("count", None)})
+    if log is None:
+        return counted.withColumn("offset", (F.col("_n") - 1).cast("bigint")).drop("_n")
+    last = log.groupBy(*keys).agg(F.max("offset").alias("_last"))
+    offset = (F.coalesce(F.col("_last"), F.lit(-1)) + F.col("_n")).cast("bigint")
+    return counted.join(last, keys, "left").withColumn("offset", offset).drop("_n", "_last")

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from helpers import log_df
-from keyflow.plans.logs import placed_records
+from keyflow.plans.logs import append_records, placed_records
 from keyflow.sources.envelopes import avro_rider_records, binary_records, json_records
 from keyflow.sources.logs import committed_positions, fetch_bounded, next_offsets, resume_report
 
@@ -92,11 +92,19 @@ def test_second_run_delivers_nothing_new(spark, tmp_dir):
     log = log_df(spark, ["a", "b", "c", "d"], topic="t")
     commits = spark.createDataFrame([("g", "t", 0, 1, T0, None)],
                                     "group_id string, topic string, partition int, offset long, committed_at timestamp, metadata string")
-    first = deliver_and_commit(log, commits, "g", "t", f"{tmp_dir}/commits")
-    assert sorted(r.offset for r in first.collect()) == [2, 3]
-    all_commits = commits.unionByName(spark.read.parquet(f"{tmp_dir}/commits"))
-    second = deliver_and_commit(log, all_commits, "g", "t", f"{tmp_dir}/commits2")
-    assert second.count() == 0
+    run = lambda log: sorted(r.offset for r in deliver_and_commit(log, commits, "g", "t", f"{tmp_dir}/g").collect())
+    assert run(log) == [2, 3]
+    assert run(log) == []
+    assert run(log_df(spark, ["a", "b", "c", "d", "e"], topic="t")) == [4]
+    assert run(log) == []
+
+
+def test_appends_continue_a_log(spark, tmp_dir):
+    body = lambda parts: json.dumps({"records": [{"value": packed(b"v"), "partition": p} for p in parts]})
+    for parts in ([0, 0, 1], [0, 2, 1, 1], [7]):
+        append_records(binary_records(requests(spark, "binary", [body(parts)])), f"{tmp_dir}/log", 4)
+    rows = spark.read.parquet(f"{tmp_dir}/log").collect()
+    assert sorted((r.partition, r.offset) for r in rows) == [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1), (1, 2), (2, 0)]
 
 
 def test_fetch_across_offset_ranges(spark, monkeypatch):

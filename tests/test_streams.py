@@ -2,10 +2,12 @@ import json
 import random
 
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from helpers import log_df
 from keyflow.plans import bank, streams, votes
 from keyflow.sources.logs import write_log_segments
+from keyflow.streaming.runner import log_stream
 
 
 def replay(spark, log, tmp_dir, job, segments=4, by="timestamp", files=1, fail_after_batch=None):
@@ -17,9 +19,9 @@ def replay(spark, log, tmp_dir, job, segments=4, by="timestamp", files=1, fail_a
         write_log_segments(log, folder, segments, by=by, indices=indices, files_per_segment=files)
         fail = fail_after_batch if leg == 0 else None
         try:
-            result = job(spark, folder, work, files_per_trigger=files, fail_after_batch=fail)
+            result = job(log_stream(spark, folder, files), work, fail_after_batch=fail)
         except StreamingQueryException:
-            result = job(spark, folder, work, files_per_trigger=files)
+            result = job(log_stream(spark, folder, files), work)
     return result
 
 
@@ -108,3 +110,17 @@ def test_stream_source_delivers_every_record_once(spark, tmp_dir):
     got = Counter((r.partition, r.offset, r.value) for r in out.collect())
     want = Counter((r.partition, r.offset, r.value) for r in log.collect())
     assert got == want
+
+
+def test_aggregating_streams_equal_batch_over_several_cuts(spark, tmp_dir):
+    rnd = random.Random(11)
+    values = [json.dumps({"name": rnd.choice("pqr"), "amount": rnd.randint(-9, 9), "date": "2025-03-04",
+                          "time": f"{rnd.randint(0, 23)}:30:00"}) for _ in range(60)]
+    log = log_df(spark, values, topic="bank-transactions", step_seconds=500).withColumn("key", F.substring("value", 11, 1))
+    votes_log = log_df(spark, [f"v{rnd.randint(0, 5)},{rnd.choice(['teal', 'red', 'TEAL'])}" for _ in range(60)], topic="colour-votes")
+    same = lambda a, b: sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    for segments in (2, 5):
+        run = lambda log, job, by="timestamp": replay(spark, log, f"{tmp_dir}/{job.__name__}-{segments}", job, segments, by)
+        assert same(run(log, streams.key_count_stream), log.groupBy("key").count())
+        assert same(run(log, streams.aggregate_stream), bank.balances(bank.transactions(log)).select("name", "count", "balance", "time"))
+        assert same(run(votes_log, streams.colour_text_stream, "offset"), votes.colour_counts(votes.parsed_votes(votes_log)).select("colour", "count"))
