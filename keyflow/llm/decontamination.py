@@ -78,10 +78,12 @@ def build_index(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
 @dataclass
 class Phrases:
-    """Word hashes of each phrase, filled up with zeros beyond its length."""
+    """The words of each phrase as places in ``vocabulary``, the hashes of all
+    words; what stands beyond a phrase's length has no meaning."""
 
     items: list[str]
     of_item: np.ndarray
+    vocabulary: np.ndarray
     words: np.ndarray
     lengths: np.ndarray
 
@@ -100,7 +102,9 @@ class Phrases:
         words = np.zeros((len(rows), width), dtype=np.uint64)
         for i, row in enumerate(rows):
             words[i, : len(row)] = row
-        return cls(table["item_id"].to_pylist(), np.array(of_item, dtype=np.int64), words, np.array([len(r) for r in rows], dtype=np.int64))
+        vocabulary, places = np.unique(words, return_inverse=True)
+        places = places.reshape(words.shape).astype(np.int32)
+        return cls(table["item_id"].to_pylist(), np.array(of_item, dtype=np.int64), vocabulary, places, np.array([len(r) for r in rows], dtype=np.int64))
 
 
 def _look_up(phrases: Phrases, part: dict, slack: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,12 +115,15 @@ def _look_up(phrases: Phrases, part: dict, slack: int) -> tuple[np.ndarray, np.n
     if not len(terms) or not len(phrases.words):
         return none, none, none.astype(bool)
     width, n_words = phrases.words.shape[1], int(bounds[-1])
-    term = np.minimum(np.searchsorted(terms, phrases.words), len(terms) - 1)
+    known = np.minimum(np.searchsorted(terms, phrases.vocabulary), len(terms) - 1)
+    occurrences = np.where(terms[known] == phrases.vocabulary, lists[known + 1] - lists[known], 0)
     used = np.arange(width) < phrases.lengths[:, None]
-    sizes = np.where(used, np.where(terms[term] == phrases.words, lists[term + 1] - lists[term], 0), np.iinfo(np.int64).max)
-    alive = np.flatnonzero(sizes.min(axis=1) > 0)
-    order = np.argsort(sizes[alive], axis=1, kind="stable")
-    rarest = term[alive, order[:, 0]]
+    # a phrase can stand here only if all of its words do
+    alive = np.flatnonzero(((occurrences > 0)[phrases.words] | ~used).all(axis=1))
+    words = phrases.words[alive]
+    term, sizes = known[words], np.where(used[alive], occurrences[words], np.iinfo(np.int64).max)
+    order = np.argsort(sizes, axis=1, kind="stable")
+    rarest = term[np.arange(len(alive)), order[:, 0]]
     n = lists[rarest + 1] - lists[rarest]
     at = np.repeat(lists[rarest] - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
     which = np.repeat(np.arange(len(alive)), n)
@@ -130,7 +137,7 @@ def _look_up(phrases: Phrases, part: dict, slack: int) -> tuple[np.ndarray, np.n
         which, starts, doc, exact = which[fits], starts[fits], doc[fits], exact[fits]
         column = order[which, rank]
         in_use = column < phrases.lengths[alive[which]]
-        base, expected = term[alive[which], column] * n_words, starts + column
+        base, expected = term[which, column] * n_words, starts + column
         low, high = np.maximum(expected - slack, bounds[doc]), np.minimum(expected + slack, bounds[doc + 1] - 1)
         found = keys[np.minimum(np.searchsorted(keys, base + low), len(keys) - 1)]
         fits = ~in_use | (found >= base + low) & (found <= base + high)
