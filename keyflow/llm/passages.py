@@ -1,9 +1,10 @@
 """Remove passages that repeat across a corpus.
 
 Documents are cut into chunks of lines where a rolling hash over the line
-hashes says so; an insertion moves only the cuts around it, so a passage is cut
-alike in every document. Chunks that occur more than once, and the lines next
-to them that repeat along, are removed everywhere but at their first place,
+hashes says so; an insertion moves only the cuts around it, so a long passage is
+cut alike in every document. A passage of few lines may hold no whole chunk, so
+the shortest runs of enough words from and up to every line are compared too.
+Runs that occur more than once are removed everywhere but at their first place,
 after the lines behind equal hashes were compared byte by byte.
 """
 
@@ -42,7 +43,8 @@ def _chunk_ends(lines: _Lines, least_words: int) -> np.ndarray:
     """Ends of the chunks, as line numbers of the block. Three lines in four
     end one; a line of ``least_words`` is a chunk by itself."""
     n = len(lines.hashes)
-    before = np.concatenate([np.zeros(1, np.uint64), lines.hashes[:-1]])
+    before = np.concatenate([np.zeros(1, np.uint64), lines.hashes[:-1]])[:n]
+    before[lines.of_row[:-1][np.diff(lines.of_row) > 0]] = 0
     last = mix(lines.hashes + np.uint64(3) * before) & np.uint64(3) != 0
     long = lines.n_words >= least_words
     last |= long
@@ -63,9 +65,22 @@ def _spread(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return chunk, np.arange(len(chunk)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + 1
 
 
+def _least_runs(of_row: np.ndarray, words: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last line of the shortest runs of ``least_words`` that start or
+    end at each line, inside its row. ``words`` counts the words before a line.
+    Together they cover every line of any passage of that many words."""
+    n_lines = np.diff(of_row)
+    line, low, high = np.arange(len(words) - 1), np.repeat(of_row[:-1], n_lines), np.repeat(of_row[1:], n_lines)
+    last = np.searchsorted(words, words[:-1] + least_words)
+    first = np.searchsorted(words, words[1:] - least_words, side="right") - 1
+    ahead, back = last <= high, first >= low
+    return np.concatenate([line[ahead], first[back]]), np.concatenate([last[ahead], line[back] + 1])
+
+
 def _block_chunks(block: Block, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Row, hash, first and last line (from the row's first) of each run that may repeat:
-    a chunk, alone or with some or all lines of the chunk before or after it."""
+    a chunk, alone or with some or all lines of the chunk before or after it, and
+    the shortest runs of ``least_words`` around every line."""
     lines = _Lines(block)
     ends = _chunk_ends(lines, least_words)
     starts = np.concatenate([[0], ends[:-1]]).astype(np.int64) if len(ends) else ends
@@ -77,12 +92,12 @@ def _block_chunks(block: Block, least_words: int) -> tuple[np.ndarray, np.ndarra
     right, more_right = _spread(behind)
     first = np.concatenate([starts, starts[left] - more_left, starts[right]])
     last = np.concatenate([ends, ends[left], ends[right] + more_right])
-    row = np.concatenate([row, row[left], row[right]])
     words = np.concatenate([[0], np.cumsum(lines.n_words)])
     use = (last - first > 1) | (words[last] - words[first] >= least_words)
-    row, first, last = row[use], first[use], last[use]
-    order = np.argsort(row, kind="stable")
-    row, first, last = row[order], first[order], last[order]
+    least_first, least_last = _least_runs(lines.of_row, words, least_words)
+    n = len(words)
+    first, last = np.divmod(np.unique(np.concatenate([first[use] * n + last[use], least_first * n + least_last])), n)
+    row = np.searchsorted(lines.of_row, first, side="right") - 1
     return row, hash_runs(lines.hashes, first, last), first - lines.of_row[row], last - lines.of_row[row]
 
 

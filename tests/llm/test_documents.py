@@ -3,10 +3,12 @@ secrets and insults are made up for the tests."""
 
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from keyflow.llm import decontamination, languages, licenses, near_duplicates, passages, quality, secrets, source_mix, toxicity
+from keyflow.llm.text_blocks import blocks
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, key long, hash long, size long"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -100,6 +102,25 @@ def test_repeated_passages_go_but_nothing_is_lost(spark):
     assert [result[i]["text"] for i in (n + 4, n + 5)] == texts[n + 4 :]
 
 
+def test_short_passages_go_wherever_they_stand(spark):
+    texts, expected = [], []
+    for i in range(120):
+        n = 2 + i % 5
+        passage = "\n".join(words(1000 + 10 * i + k, 60 // n + (k == 0) * (60 % n)) for k in range(n)) + "\nend of it"
+        around = [words(5000 + 4 * i + k, 7) for k in range(4)]
+        texts += [f"{around[0]}\n{passage}\n{around[1]}", f"{around[2]}\n{passage}\n{around[3]}"]
+        expected += [texts[-2], f"{around[2]}\n{around[3]}"]
+    result = {r["row"]["doc_id"]: r["cleaned"]["text"] for r in passages.remove_repeats(table(spark, texts)).collect()}
+    assert [result[i] for i in range(len(texts))] == expected
+
+
+def test_cuts_do_not_depend_on_other_rows():
+    text = "\n".join(words(70 + i, 6) for i in range(40))
+    cuts = [passages._block_chunks(next(blocks(pa.array([other, text]))), 50) for other in ("one line", "another line")]
+    own = [[part[row == 1].tolist() for part in (row, *rest)] for row, *rest in cuts]
+    assert own[0] == own[1]
+
+
 def test_secrets_match_plain_patterns(spark):
     random = "q7Xr2LmP9vZt4KcW8sNb"
     texts = ODD + [f'é token = "{random}" PASSWORD:abc api-key=x', "token=token:abcdefgh AKIA" + "Z9" * 8, "0123456789abcdef" * 2 + " AKIA12", f"see {random}!", "secret : 'aaaaaaa' secret=bbbbbb"]
