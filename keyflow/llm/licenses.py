@@ -1,7 +1,9 @@
 """License detection by ordered signature rules.
 
-Rules are regular expressions for license grants, tags and names. A rule runs
-only on texts that hold its keyword. Where detections overlap, a rule of
+Rules are typical sentences of license texts, and regular expressions for
+grants, tags and names. They hold single spaces and match any white space
+between words, also over line ends inside a comment. A rule runs only on texts
+that hold its keyword. Where detections overlap, a rule of
 higher priority wins, and a detection inside another one is dropped. Three
 plain phrases are also counted word by word.
 """
@@ -9,6 +11,7 @@ plain phrases are also counted word by word.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -20,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyflow.llm.license_texts import SENTENCES
 from keyflow.llm.text_blocks import ALNUM_WORDS, LOWER, Block, Words, blocks, find_words, hash_spans, hash_texts
 from keyflow.session import read_table
 
@@ -31,14 +35,16 @@ LICENSES = (
     ("0bsd", "bsd", r"(?:0bsd|bsd zero[ -]clause)"),
     ("afl-3.0", "academic free", r"academic free licen[cs]e(?:,? v(?:ersion )?\.?3(?:\.0)?)?"),
     ("agpl-3.0", "affero", r"(?:gnu )?affero (?:general public licen[cs]e|gpl)(?:,? v(?:ersion )?\.?3(?:\.0)?)?"),
+    ("agpl-3.0", "agpl", r"(?:gnu )?agpl(?:[ -]?(?:v(?:ersion )?)?3(?:\.0)?)?"),
     ("apache-1.1", "apache", r"apache (?:software )?licen[cs]e,? v(?:ersion )?\.?1\.1"),
     ("apache-2.0", "apache", r"apache (?:software )?(?:licen[cs]e)?[ ,]*(?:v(?:ersion )?\.?)?2(?:\.0)?"),
     ("apsl-2.0", "apple", r"apple public source licen[cs]e"),
     ("artistic-2.0", "artistic", r"artistic licen[cs]e(?:,? (?:v(?:ersion )?\.?)?2(?:\.0)?)?"),
     ("beerware", "beer", r"beer-?ware licen[cs]e"),
-    ("bsd-2-clause", "bsd", r"(?:bsd 2[ -]clause|2[ -]clause bsd|simplified bsd|freebsd)(?: licen[cs]e)?"),
-    ("bsd-3-clause", "bsd", r"(?:bsd 3[ -]clause|3[ -]clause bsd|new bsd|modified bsd)(?: licen[cs]e)?"),
-    ("bsd-4-clause", "bsd", r"(?:bsd 4[ -]clause|4[ -]clause bsd|original bsd)(?: licen[cs]e)?"),
+    ("bsd", "bsd", r"bsd(?:-style)? licen[cs]e"),
+    ("bsd-2-clause", "bsd", r"(?:bsd[ -]2[ -]clause|2[ -]clause bsd|simplified bsd|freebsd)(?: licen[cs]e)?"),
+    ("bsd-3-clause", "bsd", r"(?:bsd[ -]3[ -]clause|3[ -]clause bsd|new bsd|modified bsd)(?: licen[cs]e)?"),
+    ("bsd-4-clause", "bsd", r"(?:bsd[ -]4[ -]clause|4[ -]clause bsd|original bsd)(?: licen[cs]e)?"),
     ("bsl-1.0", "boost", r"boost software licen[cs]e"),
     ("busl-1.1", "business source", r"business source licen[cs]e"),
     ("cc0-1.0", "cc0", r"cc0(?:[ -]1\.0)?"),
@@ -67,6 +73,7 @@ LICENSES = (
     ("gpl", "general public", r"(?:gnu )?general public licen[cs]e"),
     ("gpl-2.0", "general public", r"(?:gnu )?general public licen[cs]e,? v(?:ersion )?\.?2(?:\.0)?"),
     ("gpl-3.0", "general public", r"(?:gnu )?general public licen[cs]e,? v(?:ersion )?\.?3(?:\.0)?"),
+    ("gpl", "gpl", r"(?:gnu )?gpl"),
     ("gplv2", "gpl", r"gpl[ -]?v?2(?:\.0)?"),
     ("gplv3", "gpl", r"gpl[ -]?v?3(?:\.0)?"),
     ("hpnd", "historical permission", r"historical permission notice"),
@@ -74,11 +81,17 @@ LICENSES = (
     ("lgpl", "lesser general", r"(?:gnu )?lesser general public licen[cs]e"),
     ("lgpl-2.1", "lesser general", r"(?:gnu )?lesser general public licen[cs]e,? v(?:ersion )?\.?2\.1"),
     ("lgpl-3.0", "lesser general", r"(?:gnu )?lesser general public licen[cs]e,? v(?:ersion )?\.?3(?:\.0)?"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
+    ("lgpl-2.0", "lgpl", r"(?:gnu )?lgpl[ -]?(?:v(?:ersion )?)?2(?:\.0)?"),
+    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl[ -]?(?:v(?:ersion )?)?2\.1"),
+    ("lgpl-3.0", "lgpl", r"(?:gnu )?lgpl[ -]?(?:v(?:ersion )?)?3(?:\.0)?"),
     ("lppl-1.3c", "latex", r"latex project public licen[cs]e"),
     ("mit", "mit", r"(?:mit|expat) licen[cs]e"),
     ("mit-0", "mit", r"mit no attribution(?: licen[cs]e)?"),
     ("mpl-1.1", "mozilla", r"mozilla public licen[cs]e,? v(?:ersion )?\.?1\.1"),
     ("mpl-2.0", "mozilla", r"mozilla public licen[cs]e(?:,? v(?:ersion )?\.?2(?:\.0)?)?"),
+    ("mpl-1.1", "mpl", r"mpl[ -]?v?1\.1"),
+    ("mpl-2.0", "mpl", r"mpl[ -]?v?2(?:\.0)?"),
     ("ms-pl", "microsoft", r"microsoft public licen[cs]e"),
     ("ms-rl", "microsoft", r"microsoft reciprocal licen[cs]e"),
     ("ncsa", "ncsa", r"(?:university of illinois/?)?ncsa open source licen[cs]e"),
@@ -101,9 +114,10 @@ LICENSES = (
     ("zpl-2.1", "zope", r"zope public licen[cs]e"),
 )
 
-#: Keyword and pattern around a license's name, from the strongest evidence to the weakest, with its confidence.
+#: Keyword and pattern around a license's name or sentence, from the strongest evidence to the weakest, with its confidence.
 FORMS = (
-    ("spdx", r"spdx-license-identifier: *{id}(?![\w.-])", 1.0),
+    ("spdx", r"spdx-license-identifier: ?\(*{id}(?:-only|-or-later|\+)?(?![\w+-]|\.\w)", 1.0),
+    ("", "{sentence}", 0.95),
     ("under", r"(?:licen[cs]ed|released|distributed|available|published|provided|shared) under (?:the )?(?:terms of )?(?:the )?{name}\b", 0.95),
     ("", r"(?:licen[cs]e|licencia|lizenz|licence) ?: *(?:the )?{name}\b", 0.8),
     ("", r"\b{name}\b", 0.6),
@@ -133,16 +147,38 @@ def rules() -> tuple[Rule, ...]:
     """All rules by priority: every license in every form, then the notices."""
     out = []
     for priority, (word, form, confidence) in enumerate(FORMS):
-        for label, keyword, name in LICENSES:
-            pattern = form.replace("{id}", re.escape(label)).replace("{name}", f"(?:{name})")
-            out.append(Rule(label, (word,) if "{id}" in form else (keyword, word), re.compile(pattern), priority, confidence))
+        if "{id}" in form:
+            for label in sorted({label for label, _, _ in LICENSES} | set(SENTENCES)):
+                out.append(Rule(label, (word, label), re.compile(form.replace("{id}", re.escape(label))), priority, confidence))
+        elif "{sentence}" in form:
+            out += [Rule(label, (text,), re.compile(re.escape(text)), priority, confidence) for label, texts in SENTENCES.items() for text in texts]
+        else:
+            out += [Rule(label, (keyword, word), re.compile(form.replace("{name}", f"(?:{name})")), priority, confidence) for label, keyword, name in LICENSES]
     out += [Rule(label, (keyword,), re.compile(pattern), len(FORMS), confidence) for label, keyword, pattern, confidence in NOTICES]
     return tuple(out)
 
 
+#: White space other than a single space, with the comment signs that begin the next line.
+_GAP = re.compile(r"(?:[^\S ]| \s)(?:[\s*#/;%>|!]|--)*")
+
+
 @lru_cache(maxsize=1)
-def _gate() -> re.Pattern:
-    return re.compile("|".join(sorted({re.escape(r.keywords[0]) for r in rules()})))
+def _gate() -> str:
+    """Matches every text in which a rule's first keyword stands, whatever white space it holds.
+    Three words of a keyword tell enough; whole sentences are slow to look for."""
+    return "|".join(sorted({"[^a-z0-9]+".join(map(re.escape, r.keywords[0].split(" ")[:3])) for r in rules()}))
+
+
+def _single_spaced(text: str) -> tuple[str, list[int], list[int]]:
+    """``text`` with one space for each gap, the places behind the gaps, and how far the text moved there."""
+    parts, places, moves, at, size = [], [0], [0], 0, 0
+    for gap in _GAP.finditer(text):
+        parts += [text[at : gap.start()], " "]
+        size += gap.start() - at + 1
+        at = gap.end()
+        places.append(size)
+        moves.append(at - size)
+    return "".join(parts) + text[at:], places, moves
 
 
 def detect(text: str) -> list[tuple[int, int, Rule]]:
@@ -151,6 +187,7 @@ def detect(text: str) -> list[tuple[int, int, Rule]]:
     By priority, then length: a detection is kept unless it overlaps one that
     was kept before it, or lies inside a longer one of any priority.
     """
+    text, places, moves = _single_spaced(text)
     present: dict[str, bool] = {"": True}
     found = []
     for rule in rules():
@@ -165,6 +202,7 @@ def detect(text: str) -> list[tuple[int, int, Rule]]:
         if f[1] > reach:
             outer.append(f)
             reach = f[1]
+    outer = [(a + moves[bisect_right(places, a) - 1], b + moves[bisect_right(places, b - 1) - 1], rule) for a, b, rule in outer]
     kept: list[tuple[int, int, Rule]] = []
     # of overlapping neighbours the higher priority stays; outer ones ascend in both start and end
     for f in outer:
@@ -221,7 +259,7 @@ def license_marks(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
                     base.setdefault(row, set()).add(label)
         lowered = pc.ascii_lower(pc.fill_null(column, ""))
         labels, base_labels, score, spans = [""] * n, [""] * n, np.zeros(n), [""] * n
-        maybe = pc.match_substring_regex(lowered, _gate().pattern).to_numpy(zero_copy_only=False)
+        maybe = pc.match_substring_regex(lowered, _gate()).to_numpy(zero_copy_only=False)
         for row in np.flatnonzero(maybe | (n_base > 0)).tolist():
             found = detect(lowered[row].as_py())
             own = base.get(row, set())

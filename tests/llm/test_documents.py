@@ -144,6 +144,25 @@ def test_licenses(spark):
     assert all(0 <= r["score"] <= 1 for r in rows.values())
 
 
+def test_license_texts_tags_and_wrapped_names():
+    texts = {
+        "/*\n * Permission is hereby granted, free\n * of charge, to any person obtaining a copy": "mit",
+        "Redistribution and use in source and binary\n  forms, with or without modification": "bsd",
+        "# Permission to use, copy, modify, and/or distribute\n# this software for any purpose": "isc",
+        "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl-2.1",
+        "SPDX-License-Identifier: AGPL-3.0-only": "agpl-3.0",
+        "SPDX-License-Identifier: GPL-2.0+": "gpl-2.0",
+        "It is under the LGPL.": "lgpl",
+        "AGPLv3": "agpl-3.0",
+        "released under the Mozilla\r\n\tPublic\u00a0License": "mpl-2.0",
+        "no terms here": "",
+    }
+    marks = next(licenses.license_marks.func(iter([pa.array(texts)]))).to_pylist()
+    assert [m["labels"] for m in marks] == list(texts.values())
+    assert marks[1]["spans"] == "bsd:0:51"
+    assert len({s for of in licenses.SENTENCES.values() for s in of}) == sum(map(len, licenses.SENTENCES.values()))
+
+
 def test_languages_are_told_apart(spark):
     english, german = "the thing that was with them there and then", "der und die das ist nicht auch schön über"
     texts = [" ".join(english.split()[i % 9 :] + [str(i)]) for i in range(20)] + [" ".join(german.split()[i % 9 :] + [str(i)]) for i in range(20)]
