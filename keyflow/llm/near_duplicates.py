@@ -212,7 +212,15 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, columns unchanged. Rows equal in id and text are one document."""
-    found = group_near_duplicates(docs.select("doc_id", "text")).filter("not kept").select(F.col("key").alias("dropped_key")).distinct()
-    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
-    return keyed.join(found, F.col("row_key") == F.col("dropped_key"), "left_anti").select("row.*")
+    """One row of each near-duplicate group, columns unchanged: that with the
+    smallest ``doc_id``, the first such row if the id repeats. Rows without words
+    are in no group; of those with one ``doc_id``, one stays."""
+    # written, since row numbers may change when they are computed again
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered-documents")
+    place = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("id"), F.col("number"))
+    found = group_near_duplicates(rows.select(place.alias("doc_id"), F.col("row.text").alias("text")))
+    blank = found.filter("n_shingles = 0").select("doc_id.id", F.col("doc_id.number").alias("blank"))
+    first = blank.groupBy("id").agg(F.min("blank").alias("first_blank")).select("first_blank")
+    again = blank.join(first, F.col("blank") == F.col("first_blank"), "left_anti").select("blank")
+    dropped = found.filter("not kept").select(F.col("doc_id.number").alias("dropped")).union(again)
+    return rows.join(dropped, F.col("number") == F.col("dropped"), "left_anti").select("row.*")

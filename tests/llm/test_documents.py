@@ -50,6 +50,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert [found[i]["kept"] for i in range(len(texts))] == [g == i for i, g in enumerate(group)]
 
 
+def test_one_row_of_each_group_stays(spark):
+    base = words(1, 60)
+    rows = [(2, base), (2, base), (2, base + " end"), (None, base), (None, words(2, 60)), (None, words(2, 60)), (5, ""), (5, ""), (6, ""), (7, words(3, 60))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in near_duplicates.keep_one_of_each(docs).collect()]
+    assert sorted(k[0] or 0 for k in kept) == [0, 2, 5, 6, 7]
+
+
 def test_large_clusters_are_compared_across_tasks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SHINGLES_PER_TASK", 200)
     base = words(5, 80).split()
