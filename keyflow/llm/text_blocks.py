@@ -150,3 +150,32 @@ def hash_runs(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
     np.cumsum(hashes * _powers(size, _MULTIPLIER)[: len(hashes)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _powers(size, _INVERSE)[starts] + (ends - starts).astype(np.uint64))
+
+
+@dataclass
+class Piece(Block):
+    """A block whose first row may go on from the piece before it (``continues``)
+    and whose last row may go on in the next one (``unfinished``)."""
+
+    continues: bool
+    unfinished: bool
+
+
+def pieces(column: pa.Array, word_bytes: np.ndarray, max_bytes: int = BLOCK_BYTES) -> Iterator[Piece]:
+    """:func:`blocks` for work that carries its state along a text: a text over
+    ``max_bytes`` comes in several pieces, cut between words, so memory doesn't
+    grow with its length (but for a single longer word)."""
+    for block in blocks(column, max_bytes):
+        start, size = 0, len(block.data)
+        if size <= 2 * max_bytes or block.rows > 1:
+            yield Piece(block.first, block.data, block.bounds, False, False)
+            continue
+        while start < size:
+            end = min(start + max_bytes, size)
+            while end < size:
+                gaps = np.flatnonzero(~word_bytes[block.data[end : end + max_bytes]])
+                end = min(end + max_bytes, size) if not len(gaps) else end + int(gaps[0]) + 1
+                if len(gaps):
+                    break
+            yield Piece(block.first, block.data[start:end], np.array([0, end - start]), start > 0, end < size)
+            start = end
