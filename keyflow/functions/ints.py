@@ -22,3 +22,14 @@ def mod_int32_unsigned(n: Column) -> Column:
     wrapping the sum gives the same answer as wrapping after every step.
     """
     return F.pmod(n.cast("bigint"), F.lit(_TWO_32))
+
+
+def wide(n: Column) -> Column:
+    """A 64-bit number in a type whose sums don't overflow; :func:`narrow` turns totals back."""
+    return n.cast("decimal(38,0)")
+
+
+def narrow(total: Column) -> Column:
+    """A total as a 64-bit number, null where it doesn't fit. Only the exact
+    total counts, not what came up on the way, so the order of terms is free."""
+    return total.try_cast("bigint")

@@ -18,7 +18,7 @@ sum, max, last value).
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +32,8 @@ def running_totals(
     order: Sequence[str | Column],
     bucket: Column | str,
     aggs: Mapping[str, tuple[str, Column | None]],
+    carried: DataFrame | None = None,
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Add one running column per entry of ``aggs`` to every row of ``df``.
 
@@ -42,6 +44,13 @@ def running_totals(
     ``order`` must not occur within a key. Keys must not be null (filter them first): the
     equi-join on (keys, bucket) then shares its hash partitioning with the
     per-bucket window, so the rows are shuffled once.
+
+    ``carried`` holds, for keys that had rows before those of ``df``, a column
+    per entry of ``aggs`` with the totals up to then (earlier micro-batches of
+    a stream). It joins the small per-bucket table, not the rows.
+
+    With ``wanted``, only rows that fulfil it are returned. Buckets without any
+    then count as one total each and their rows are never brought together.
     """
     keys = list(keys)
     if isinstance(bucket, str):
@@ -58,6 +67,8 @@ def running_totals(
             part_exprs.append(F.max(col).alias(f"_p_{name}"))
         else:
             raise ValueError(f"unsupported running aggregate {kind!r}")
+    if wanted is not None:
+        part_exprs.append(F.max(wanted).alias("_wanted"))
     partial = d.groupBy(*keys, BUCKET).agg(*part_exprs)
 
     earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -68,7 +79,15 @@ def running_totals(
             prefix_cols.append(F.max(p).over(earlier).alias(f"_c_{name}"))
         else:
             prefix_cols.append(F.coalesce(F.sum(p).over(earlier), F.lit(0)).alias(f"_c_{name}"))
-    prefix = partial.select(*keys, BUCKET, *prefix_cols)
+    if wanted is None:
+        prefix = partial.select(*keys, BUCKET, *prefix_cols)
+    else:
+        prefix = partial.select(*keys, BUCKET, *prefix_cols, "_wanted").where("_wanted").drop("_wanted")
+    if carried is not None:
+        prefix = prefix.join(carried.select(*keys, *aggs), keys, "left")
+        start = {n: F.col(f"_c_{n}") for n in aggs}
+        merged = {f"_c_{n}": F.greatest(start[n], n) if k == "max" else start[n] + F.coalesce(n, F.lit(0)) for n, (k, _) in aggs.items()}
+        prefix = prefix.withColumns(merged).drop(*aggs)
 
     joined = d.join(prefix, keys + [BUCKET], "inner")
     upto = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -82,9 +101,38 @@ def running_totals(
         else:
             value = F.greatest(F.max(col).over(upto), carry)
         out = out.withColumn(name, value)
+    if wanted is not None:
+        out = out.where(wanted)
     return out.drop(BUCKET, *[f"_c_{n}" for n in aggs])
 
 
+def totals_at(
+    df: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    aggs: Mapping[str, tuple[str, str]],
+    bucketed: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Totals of each key as they stood at given points (an as-of join to a
+    running aggregate).
+
+    ``points`` holds the keys and ``at``; the result has each distinct point
+    once, with the ``aggs`` (``("sum", column)`` or ``("max", column)``) over
+    the key's rows whose ``at`` isn't after it. ``bucketed`` adds the bucket
+    column, which must follow ``at``. Only buckets that hold points are looked
+    into; the others take part as one total each.
+    """
+    columns = list(dict.fromkeys(c for _, c in aggs.values()))
+    asked = points.select(*keys, at).distinct().select("*", *[F.lit(None).alias(c) for c in columns if c != at], F.lit(True).alias("_point"))
+    values = df.select(*keys, at, *[c for c in columns if c != at], F.lit(False).alias("_point"))
+    if at in columns:  # a point's own position isn't a value
+        asked, values = asked.withColumn("_value", F.lit(None)), values.withColumn("_value", F.col(at))
+    both = bucketed(values.unionByName(asked))
+    named = {n: (kind, F.col("_value" if c == at else c)) for n, (kind, c) in aggs.items()}
+    return running_totals(both, keys, [at, "_point"], BUCKET, named, wanted=F.col("_point")).select(*keys, at, *aggs)
+
+
 def previous_value(
     df: DataFrame,
     keys: Sequence[str],
@@ -92,15 +140,24 @@ def previous_value(
     bucket: Column,
     value: str,
     out: str,
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the key's ``value`` on the row before this one in ``order``
-    (null for the key's first row), computed bucket by bucket as above."""
+    (null for the key's first row), computed bucket by bucket as above.
+
+    ``carried`` (the keys and ``value``) tells the last value of keys that had
+    rows before those of ``df``."""
     keys = list(keys)
     d = df.withColumn(BUCKET, bucket)
     order_struct = F.struct(*[F.col(c) for c in order])
     last = d.groupBy(*keys, BUCKET).agg(F.max_by(F.col(value), order_struct).alias("_last"))
     by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
-    carry = last.select(*keys, BUCKET, F.lag("_last").over(by_bucket).alias("_carry"))
+    first = F.row_number().over(by_bucket) == 1
+    carry = last.select(*keys, BUCKET, F.lag("_last").over(by_bucket).alias("_carry"), first.alias("_first"))
+    if carried is not None:
+        before = carried.select(*keys, F.col(value).alias("_before"))
+        carry = carry.join(before, keys, "left").withColumn("_carry", F.when(F.col("_first"), F.col("_before")).otherwise(F.col("_carry")))
+    carry = carry.select(*keys, BUCKET, "_carry")
     joined = d.join(carry, keys + [BUCKET], "inner")
     in_bucket = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     return joined.withColumn(

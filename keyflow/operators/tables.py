@@ -59,6 +59,8 @@ def retraction_changelog(
     key_bucket: Column,
     value_bucket: Column,
     name: str = "count",
+    carried_values: DataFrame | None = None,
+    carried_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Per-record changelog of ``table_count_by_value``.
 
@@ -69,8 +71,11 @@ def retraction_changelog(
     ``key_bucket`` and ``value_bucket`` are bucket expressions (see
     :mod:`keyflow.operators.running`) over the columns of ``df``; they keep a
     very active key, and values shared by many keys, from landing in one task.
+
+    On a stream, ``carried_values`` (``key``, ``value``) and ``carried_counts``
+    (``value``, ``name``) tell where earlier micro-batches ended.
     """
-    with_prev = previous_value(df.withColumn("_kb", key_bucket), [key], order, F.col("_kb"), value, "_prev")
+    with_prev = previous_value(df.withColumn("_kb", key_bucket), [key], order, F.col("_kb"), value, "_prev", carried_values)
     deltas = with_prev.select(
         *order,
         F.inline(
@@ -86,6 +91,7 @@ def retraction_changelog(
         [*order, "step"],
         value_bucket,
         {name: ("sum", F.col("_delta"))},
+        carried_counts,
     )
     return counted.select(*order, "step", value, F.col(name).cast("bigint").alias(name))
 

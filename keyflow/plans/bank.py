@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.binary import string_to_bytes
-from keyflow.functions.ints import mod_int32_unsigned, wrap_int32
+from keyflow.functions.ints import mod_int32_unsigned, narrow, wide, wrap_int32
 from keyflow.functions.json import (
     json_as_long,
     json_as_text,
@@ -133,28 +133,43 @@ def balances(txns: DataFrame) -> DataFrame:
     amounts doesn't stop the others."""
     return txns.groupBy("name").agg(
         F.count(F.lit(1)).alias("count"),
-        F.try_sum("amount").alias("balance"),
+        narrow(F.sum(wide(F.col("amount")))).alias("balance"),
         F.greatest(F.max("instant"), epoch()).alias("time"),
     )
 
 
 def balance_changelog(txns: DataFrame) -> DataFrame:
     """Each account's count, balance and latest time after every transaction,
-    applied in log order (timestamp, partition, offset)."""
+    applied in log order (timestamp, partition, offset). A balance is null
+    while it doesn't fit 64 bits."""
+    return running_balances(with_log_order_buckets(txns, ["name"]), LOG_ORDER, BUCKET)
+
+
+def balance_totals(txns: DataFrame) -> DataFrame:
+    """Per account what :func:`running_balances` carries on: ``count``, ``balance`` (wide) and ``latest``."""
+    return txns.groupBy("name").agg(
+        F.count(F.lit(1)).alias("count"), F.sum(wide(F.col("amount"))).alias("balance"), F.max("instant").alias("latest")
+    )
+
+
+def running_balances(txns: DataFrame, order: list[str], bucket: Column | str, carried: DataFrame | None = None) -> DataFrame:
+    """Each account's count, balance and latest time after every transaction in
+    ``order``, going on from the totals in ``carried``, if any."""
     running = running_totals(
-        with_log_order_buckets(txns, ["name"]),
+        txns,
         ["name"],
-        LOG_ORDER,
-        BUCKET,
-        {"count": ("count", None), "balance": ("sum", F.col("amount")), "_latest": ("max", F.col("instant"))},
+        order,
+        bucket,
+        {"count": ("count", None), "balance": ("sum", wide(F.col("amount"))), "latest": ("max", F.col("instant"))},
+        carried,
     )
     return running.select(
         "partition",
         "offset",
         "name",
         F.col("count").cast("bigint"),
-        F.col("balance").cast("bigint"),
-        F.greatest(F.col("_latest"), epoch()).alias("time"),
+        narrow(F.col("balance")).alias("balance"),
+        F.greatest(F.col("latest"), epoch()).alias("time"),
     )
 
 
@@ -343,7 +358,7 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and UTC day: valid transactions and their net amount."""
     txns = transactions(_log(spark, data_dir))
     return txns.groupBy("name", utc_day(F.col("instant")).alias("day")).agg(
-        F.count(F.lit(1)).alias("transactions"), F.sum("amount").cast("bigint").alias("net")
+        F.count(F.lit(1)).alias("transactions"), narrow(F.sum(wide(F.col("amount")))).alias("net")
     )
 
 
@@ -452,7 +467,7 @@ select "partition", "offset", "timestamp", is_obj,
 from p
 """
 
-_VALID_TXN_SQL = f"select * from ({DECODED_TRANSACTIONS_SQL}) where reason is null"
+VALID_TRANSACTIONS_SQL = f"select * from ({DECODED_TRANSACTIONS_SQL}) where reason is null"
 _OBJECT_TXN_SQL = f"select * from ({DECODED_TRANSACTIONS_SQL}) where is_obj"
 
 
@@ -479,7 +494,7 @@ _RUNNING_SQL = f"""
 select "partition", "offset", name,
        count(*) over w as c, sum(amount) over w as b, greatest(max(ms) over w, 0) as t,
        sum(((amount % 4294967296) + 4294967296) % 4294967296) over w as b32
-from ({_VALID_TXN_SQL})
+from ({VALID_TRANSACTIONS_SQL})
 window w as (partition by name order by "timestamp", "partition", "offset" rows between unbounded preceding and current row)
 """
 
@@ -487,14 +502,14 @@ window w as (partition by name order by "timestamp", "partition", "offset" rows
 AGGREGATE_BY_NAME_SQL = f"""
 select name, count(*)::bigint as count, sum(amount)::bigint as balance,
        {_instant_sql("greatest(max(ms), 0)")} as time
-from ({_VALID_TXN_SQL}) group by name
+from ({VALID_TRANSACTIONS_SQL}) group by name
 """
 
 # The balance table with the time as ISO-8601 text.
 BANK_BALANCE_SQL = f"""
 select name, count(*)::bigint as count, sum(amount)::bigint as balance,
        {_instant_text_sql("greatest(max(ms), 0)")} as time
-from ({_VALID_TXN_SQL}) group by name
+from ({VALID_TRANSACTIONS_SQL}) group by name
 """
 
 # Balance after every valid transaction, time as text.
@@ -520,24 +535,24 @@ from ({_RUNNING_SQL})
 INT32_BALANCES_SQL = f"""
 select name, {_wrap32_sql("count(*)")} as count,
        {_wrap32_sql("sum(((amount % 4294967296) + 4294967296) % 4294967296)")} as balance
-from ({_VALID_TXN_SQL}) group by name
+from ({VALID_TRANSACTIONS_SQL}) group by name
 """
 
 # Latest instant per account, never before the epoch.
 LATEST_INSTANTS_SQL = f"""
-select name, {_instant_sql("greatest(max(ms), 0)")} as latest from ({_VALID_TXN_SQL}) group by name
+select name, {_instant_sql("greatest(max(ms), 0)")} as latest from ({VALID_TRANSACTIONS_SQL}) group by name
 """
 
 # Transactions and net amount per account and UTC day.
 DAILY_ACTIVITY_SQL = f"""
 select name, make_timestamp(ms * 1000)::date as day, count(*)::bigint as transactions, sum(amount)::bigint as net
-from ({_VALID_TXN_SQL}) group by all
+from ({VALID_TRANSACTIONS_SQL}) group by all
 """
 
 # Distinct accounts per UTC day.
 DAILY_DISTINCT_SQL = f"""
 select make_timestamp(ms * 1000)::date as day, count(distinct name)::double as accounts
-from ({_VALID_TXN_SQL}) group by all
+from ({VALID_TRANSACTIONS_SQL}) group by all
 """
 
 # Every record the balance job can't use, with its first reason.

@@ -25,6 +25,7 @@ from keyflow.functions.json import (
     parse_json_object,
 )
 from keyflow.functions.text import concat_or_null_word
+from keyflow.operators.repeats import split_repeats
 from keyflow.session import materialize, new_run_dir, read_table
 from keyflow.sources.avro_files import (
     nullable_union_schema,
@@ -147,9 +148,27 @@ def _exported(spark: SparkSession, data_dir: str) -> dict[int, str]:
     return export_customer_files(spark, _forms(spark, data_dir), registry, new_run_dir(spark, "customer-files"))
 
 
+def resubmissions(forms: DataFrame) -> DataFrame:
+    """Forms whose payload was submitted before: the form and the first one
+    with the same text (earliest ``submitted_at``, then smallest ``form_id``).
+
+    Only payloads that occur again, found by digest, are grouped; they are
+    grouped and joined by their full text.
+    """
+    _, repeated = split_repeats(forms.select("form_id", "submitted_at", "payload"), ["payload"])
+    first = repeated.groupBy("payload").agg(F.min_by("form_id", F.struct("submitted_at", "form_id")).alias("first_form_id"))
+    again = repeated.join(first, "payload").where(F.col("form_id") != F.col("first_form_id"))
+    return again.select("form_id", "first_form_id", "payload")
+
+
 # Queries ---------------------------------------------------------------
 
 
+def resubmitted_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every form whose payload was already submitted under another form id, with the first one."""
+    return resubmissions(_forms(spark, data_dir))
+
+
 def form_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """form_id, valid and the sorted offending fields of every customer form."""
     return checked_forms(_forms(spark, data_dir)).select("form_id", "valid", "errors")
@@ -224,6 +243,13 @@ def display_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect, tables as views by name) ------------------
 
+# Forms whose payload an earlier form holds already.
+RESUBMITTED_FORMS_SQL = """
+select form_id, first_form_id, payload
+from (select *, first_value(form_id) over (partition by payload order by submitted_at, form_id) as first_form_id from customer_forms)
+where form_id <> first_form_id
+"""
+
 # Every form with its sorted error fields and conformed customer fields.
 CHECKED_FORMS_SQL = r"""
 with o as (

@@ -74,8 +74,10 @@ def colour_counts(votes: DataFrame) -> DataFrame:
     return table_count_by_value(votes, "user", "colour", VOTE_ORDER)
 
 
-def colour_changelog(votes: DataFrame) -> DataFrame:
-    """Per vote: step 0 retracts the user's old colour, step 1 adds the new one."""
+def colour_changelog(votes: DataFrame, users: DataFrame | None = None, colours: DataFrame | None = None) -> DataFrame:
+    """Per vote: step 0 retracts the user's old colour, step 1 adds the new one.
+    ``users`` (``user``, ``colour``) and ``colours`` (``colour``, ``count``) tell
+    where earlier votes ended, if there were any."""
     return retraction_changelog(
         votes.select("partition", "offset", "user", "colour"),
         "user",
@@ -83,6 +85,8 @@ def colour_changelog(votes: DataFrame) -> DataFrame:
         VOTE_ORDER,
         position_bucket(),
         position_bucket(),
+        carried_values=users,
+        carried_counts=colours,
     ).select("partition", "offset", F.col("step").cast("int"), "colour", "count")
 
 

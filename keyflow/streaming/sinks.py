@@ -10,14 +10,13 @@ commits, so an unfinished attempt holds no data files and is never read.
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators.joins import broadcast_if_small
+from keyflow.streaming.totals import new_attempt
 
 
 class SimulatedFailure(RuntimeError):
@@ -26,20 +25,29 @@ class SimulatedFailure(RuntimeError):
 
 def batch_writer(
     path: str,
-    transform: Callable[[DataFrame], DataFrame] | None = None,
+    transform: Callable[[DataFrame, int], DataFrame] | None = None,
     fail_after_batch: int | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch attempt to its own folder.
 
+    ``transform`` turns a batch and its number into the rows to write. It may
+    read the batch several times, so the batch is kept until they are written.
+
     ``fail_after_batch`` makes the first attempt of that batch fail after its
     write, before Spark commits it -- a restart drill for recovery checks.
     """
     failed: set[int] = set()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform is not None else batch
-        attempt = f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
-        out.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={attempt}")
+        target = f"{path}/batch_id={batch_id}/attempt={new_attempt()}"
+        if transform is None:
+            batch.write.mode("errorifexists").parquet(target)
+        else:
+            kept = batch.persist()
+            try:
+                transform(kept, batch_id).write.mode("errorifexists").parquet(target)
+            finally:
+                kept.unpersist()
         if fail_after_batch is not None and batch_id == fail_after_batch and batch_id not in failed:
             failed.add(batch_id)
             raise SimulatedFailure(f"failure after writing batch {batch_id}")
