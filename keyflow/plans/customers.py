@@ -13,6 +13,8 @@ Defaults apply to absent fields only.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,9 +55,9 @@ def _m(name: str) -> Column:
     return member(F.col("_obj"), name)
 
 
-def checked_forms(forms: DataFrame) -> DataFrame:
-    """Every form with ``valid``, sorted ``errors`` and the conformed fields."""
-    staged = forms.select("form_id", "schema_version", parse_json_object(F.col("payload")).alias("_obj"))
+def checked_forms(forms: DataFrame, keep: Sequence[str] = ("form_id",)) -> DataFrame:
+    """Every form with ``valid``, sorted ``errors``, the conformed fields and the columns to ``keep``."""
+    staged = forms.select(*keep, "schema_version", parse_json_object(F.col("payload")).alias("_obj"))
     version = F.col("schema_version")
     v1, v2 = version == 1, version == 2
 
@@ -89,7 +91,7 @@ def checked_forms(forms: DataFrame) -> DataFrame:
         return F.try_variant_get(_m(n), "$", "string")
 
     return staged.select(
-        "form_id",
+        *keep,
         "schema_version",
         errors.alias("errors"),
         text("first_name").alias("first_name"),

@@ -47,11 +47,14 @@ class BatchTotals:
 
     def before(self, batch_id: int, partial: DataFrame) -> DataFrame:
         """Totals over all batches before ``batch_id``, in the columns of ``partial``."""
+        return self._upto(batch_id - 1, batch_id, partial)
+
+    def _upto(self, batch_id: int, merged_before: int, partial: DataFrame) -> DataFrame:
         spark = partial.sparkSession
-        merged = {b: f for b, f in _finished(spark, self.path, "merged").items() if b < batch_id}
+        merged = {b: f for b, f in _finished(spark, self.path, "merged").items() if b < merged_before}
         last = max(merged, default=-1)
         folders = [merged[last]] if merged else []
-        folders += [f for b, f in _finished(spark, self.path, "batch").items() if last < b < batch_id]
+        folders += [f for b, f in _finished(spark, self.path, "batch").items() if last < b <= batch_id]
         if not folders:
             return spark.createDataFrame([], partial.schema)
         return self._merged(spark.read.schema(partial.schema).parquet(*folders)).select(*partial.columns)
@@ -60,4 +63,5 @@ class BatchTotals:
         """Store the partial aggregate of a batch."""
         partial.write.mode("errorifexists").parquet(f"{self.path}/batch-{batch_id:09d}/{new_attempt()}")
         if (batch_id + 1) % self.merge_every == 0:
-            self.before(batch_id + 1, partial).write.mode("errorifexists").parquet(f"{self.path}/merged-{batch_id:09d}/{new_attempt()}")
+            # what an earlier attempt at this batch merged holds its old partial
+            self._upto(batch_id, batch_id, partial).write.mode("errorifexists").parquet(f"{self.path}/merged-{batch_id:09d}/{new_attempt()}")

@@ -1,10 +1,6 @@
-"""Avro binary encoding of single datums, following the Avro specification.
-
-Used inside Arrow batch functions to encode and decode message bodies when
-Spark's ``to_avro``/``from_avro`` are not loaded. Supports null, boolean,
-int, long, float, double, bytes, string, record, enum, array, map, fixed and
-unions, plus resolution of a writer's record to a reader schema by field
-name with the reader's defaults.
+"""Avro binary encoding of single datums, one value at a time: the plain
+version that the column converter of :mod:`keyflow.sources.avro_columns` is
+compared with. It follows the Avro specification and covers all its types.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from keyflow.sources.avro_binary import AvroDecodeError, decode_body, encode_body, parse_schema, resolve_record
+from avro_plain import AvroDecodeError, decode_body, encode_body, parse_schema, resolve_record
 
 
 @pytest.fixture(scope="module")

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyflow.plans import customer_messages
-from keyflow.sources.avro_binary import AvroDecodeError, decode_body, encode_body, parse_schema
+from avro_plain import AvroDecodeError, decode_body, encode_body, parse_schema
 from keyflow.sources.avro_files import read_avro
 from keyflow.session import read_table
 

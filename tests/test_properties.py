@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import split_fields, tokenize_words
-from keyflow.sources.avro_binary import decode_body, encode_body, parse_schema
+from avro_plain import decode_body, encode_body, parse_schema
 
 
 def java_split(s, sep):

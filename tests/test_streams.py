@@ -124,3 +124,59 @@ def test_aggregating_streams_equal_batch_over_several_cuts(spark, tmp_dir):
         assert same(run(log, streams.key_count_stream), log.groupBy("key").count())
         assert same(run(log, streams.aggregate_stream), bank.balances(bank.transactions(log)).select("name", "count", "balance", "time"))
         assert same(run(votes_log, streams.colour_text_stream, "offset"), votes.colour_counts(votes.parsed_votes(votes_log)).select("colour", "count"))
+
+
+def test_colour_changes_do_not_depend_on_batch_cuts(spark, tmp_dir):
+    rnd = random.Random(21)
+    lines = [f"u{min(rnd.randint(0, 9), 4)},{rnd.choice(['red', 'green', 'BLUE', 'black', ''])}" for _ in range(150)]
+    log = log_df(spark, lines, topic="colour-votes")
+    want = sorted(map(tuple, votes.colour_changelog(votes.valid_votes(log)).collect()))
+    for segments, fail in ((2, None), (7, 1)):
+        out = replay(spark, log, f"{tmp_dir}/{segments}", streams.favourite_colour_changes, segments, "offset", 2, fail)
+        assert sorted(map(tuple, out.collect())) == want
+
+
+def test_live_balances_keep_the_order_of_each_partition(spark, tmp_dir):
+    rnd = random.Random(22)
+    parts = []
+    for p in range(3):  # append times of a partition may step back
+        values = [json.dumps({"name": rnd.choice("ab"), "amount": rnd.randint(-50, 50), "date": "2025-03-01",
+                              "time": f"{rnd.randint(0, 23)}:00:00"}) for _ in range(40)]
+        parts.append(log_df(spark, values, partition=p, step_seconds=rnd.choice([-60, 60])))
+    log = parts[0].union(parts[1]).union(parts[2])
+    rows = replay(spark, log, tmp_dir, streams.live_balance_stream, 5, "offset", 2, fail_after_batch=1).collect()
+    amounts = {(r.partition, r.offset): r.amount for r in bank.transactions(log).collect()}
+    assert len(rows) == len(amounts) == 120
+    for name in "ab":
+        mine = sorted((r for r in rows if r.name == name), key=lambda r: r["count"])
+        assert [r["count"] for r in mine] == list(range(1, len(mine) + 1))
+        balance, last, time = 0, {}, ""
+        for r in mine:
+            balance += amounts[r.partition, r.offset]
+            assert r.balance == balance and r.offset > last.get(r.partition, -1) and r.time >= time
+            last[r.partition], time = r.offset, r.time
+
+
+def test_replayed_segments_number_every_record(spark, tmp_dir):
+    from keyflow.plans.replays import difference, replay_segments
+
+    log = log_df(spark, [None, "a", "a"] * 30, start_offset=5).union(log_df(spark, ["b"] * 20, partition=1, key="k"))
+    log = log.withColumn("offset", F.col("offset") * 3)
+    rows = replay_segments(log, tmp_dir).collect()
+    assert sorted((r.partition, r.offset, r.arrival) for r in rows) == [(0, 3 * (5 + i), i + 1) for i in range(90)] + [(1, 3 * i, i + 1) for i in range(20)]
+    assert difference(log, log.orderBy("value")) == 0
+    assert difference(log, log.limit(100)) == 10
+
+
+def test_totals_merge_and_replace_attempts(spark, tmp_dir):
+    from keyflow.streaming.totals import BatchTotals
+
+    totals = BatchTotals(tmp_dir, ["k"], {"n": F.sum, "top": F.max}, merge_every=3)
+    rows = lambda n, top: spark.createDataFrame([("a", n, top), (f"b{n}", 1, None)], "k string, n long, top long")
+    assert totals.before(0, rows(1, 1)).collect() == []
+    for batch in range(8):
+        totals.add(batch, rows(100, 99))  # an attempt whose batch failed and runs again
+        totals.add(batch, rows(batch, -batch))
+    got = {r.k: (r.n, r.top) for r in totals.before(8, rows(1, 1)).collect()}
+    assert got["a"] == (28, 0) and got["b7"] == (1, None)
+    assert {r.k: r.n for r in totals.before(5, rows(1, 1)).collect()}["a"] == 10
