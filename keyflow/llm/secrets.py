@@ -31,8 +31,8 @@ LIMITS = ((r"^[0-9]+$", 9.9), (r"^[0-9a-fA-F-]+$", 3.1), (r"^[a-z0-9]+$", 3.6),
 ALLOWED = (
     r"(?i)example|placeholder|changeme|dummy|redacted|your[_-]|xxxx|0000|1234567|abcdef",
     r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^[A-Za-z]*(?:[/_=+-]+[A-Za-z]*)*$",
-    r"^[0-9]*(?:[/_=+-]+[0-9]*)*$",
+    r"^[A-Za-z/_=+-]*$",
+    r"^[0-9/_=+-]*$",
 )
 
 
@@ -56,23 +56,34 @@ def window_entropy(string: Column, window: int = WINDOW) -> Column:
     """Highest Shannon entropy, in bits per character, of any ``window``
     consecutive characters; 0 for shorter strings.
 
-    Entropy is log2(window) - sum(c * log2(c)) / window over the counts c, and
-    a step changes two counts only.
+    Entropy is log2(window) - sum(c * log2(c)) / window over the counts c. The
+    string becomes a list of steps, a character that leaves the window or one
+    that enters it; each changes one count and its term of the sum, so time
+    grows with the length only. Counts take five bits each, twelve to a number.
     """
-    weight = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 2)])
-    code = lambda at: F.instr(F.lit(ALPHABET), F.substring(string, at, 1))
-    start = F.struct(F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("least"))
-
-    def step(state: Column, at: Column) -> Column:
-        entered, left = code(at), F.when(at > window, code(at - window)).otherwise(F.lit(-1))
-        new = F.element_at(state["counts"], entered + 1)
-        old = F.when(left < 0, 0).otherwise(F.element_at(state["counts"], F.abs(left) + 1) + F.when(left == entered, 1).otherwise(0))
-        total = state["sum"] + F.get(weight, new + 1) - F.get(weight, new) - F.when(left < 0, 0.0).otherwise(F.get(weight, old) - F.get(weight, old - 1))
-        counts = F.transform(state["counts"], lambda c, i: c + F.when(i == entered, 1).otherwise(0) - F.when(i == left, 1).otherwise(0))
-        least = F.when(at >= window, F.least(state["least"], total)).otherwise(state["least"])
+    weight = [c * math.log2(c) if c else 0.0 for c in range(33)]
+    falls, rises = (F.array(*[F.lit(weight[abs(c + d)] - weight[c]) for c in range(32)]) for d in (-1, 1))
+    codes = F.transform(F.filter(F.split(string, ""), lambda c: c != ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    unit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), c % 12 * 5)
+    step = lambda c, enters: F.struct(F.floor(c / 12).cast("int").alias("at"), unit(c).alias("unit"), F.lit(enters).alias("enters"))
+    entering = F.transform(codes, lambda c: step(c, True))
+    leaving = F.transform(codes, lambda c: step(c, False))
+    first = F.slice(entering, 1, window)
+    later = F.transform(F.arrays_zip(F.slice(leaving, 1, F.greatest(F.length(string) - window, F.lit(0))).alias("out"), F.slice(entering, window + 1, F.length(string)).alias("in")), lambda p: F.array(p["out"], p["in"]))
+    none = F.array_repeat(F.lit(0).cast("long"), len(ALPHABET) // 12 + 1)
+    start = F.struct(none.alias("counts"), F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("least"))
+
+    def take(state: Column, s: Column) -> Column:
+        packed = F.get(state["counts"], s["at"])
+        count = F.call_function("div", packed, s["unit"]).bitwiseAND(31).cast("int")
+        total = state["sum"] + F.when(s["enters"], F.get(rises, count)).otherwise(F.get(falls, count))
+        changed = F.when(s["enters"], packed + s["unit"]).otherwise(packed - s["unit"])
+        counts = F.concat(F.slice(state["counts"], 1, s["at"]), F.array(changed), F.slice(state["counts"], s["at"] + 2, len(ALPHABET)))
+        # a character leaves a full window: its sum is final
+        least = F.when(s["enters"], state["least"]).otherwise(F.least(state["least"], state["sum"]))
         return F.struct(counts.alias("counts"), total.alias("sum"), least.alias("least"))
 
-    best = F.aggregate(F.sequence(F.lit(1), F.length(string)), start, step, lambda state: math.log2(window) - state["least"] / window)
+    best = F.aggregate(F.concat(first, F.flatten(later)), start, take, lambda state: math.log2(window) - F.least(state["least"], state["sum"]) / window)
     return F.when(F.length(string) >= window, best).otherwise(0.0)
 
 
