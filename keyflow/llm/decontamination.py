@@ -26,6 +26,7 @@ SLACK = 2
 ONE_WORD_IN = 20
 WORDS_PER_PART = 750_000
 ITEM_BYTES_PER_BLOCK = 4 << 20
+PLACES_AT_ONCE = 1 << 20
 
 _INDEX = "doc_ids array<long>, keys array<long>, bounds binary, terms binary, lists binary, places binary"
 _MATCHES = T.StructType([
@@ -78,11 +79,13 @@ def build_index(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
 @dataclass
 class Phrases:
-    """The words of each phrase as places in ``vocabulary``, the hashes of all
-    words; what stands beyond a phrase's length has no meaning."""
+    """The distinct phrases of all items. Their words are places in
+    ``vocabulary``, the hashes of all words; what stands beyond a phrase's length
+    has no meaning. Phrase i stands in the items ``holders[first[i]:first[i + 1]]``."""
 
     items: list[str]
-    of_item: np.ndarray
+    holders: np.ndarray
+    first: np.ndarray
     vocabulary: np.ndarray
     words: np.ndarray
     lengths: np.ndarray
@@ -103,47 +106,65 @@ class Phrases:
         for i, row in enumerate(rows):
             words[i, : len(row)] = row
         vocabulary, places = np.unique(words, return_inverse=True)
-        places = places.reshape(words.shape).astype(np.int32)
-        return cls(table["item_id"].to_pylist(), np.array(of_item, dtype=np.int64), vocabulary, places, np.array([len(r) for r in rows], dtype=np.int64))
+        lengths = np.array([len(r) for r in rows], dtype=np.int64)
+        distinct, number = np.unique(np.column_stack([places.reshape(words.shape), lengths]), axis=0, return_inverse=True)
+        held = np.unique(np.column_stack([number.ravel(), np.array(of_item, dtype=np.int64)]), axis=0)
+        first = np.searchsorted(held[:, 0], np.arange(len(distinct) + 1))
+        return cls(table["item_id"].to_pylist(), held[:, 1], first, vocabulary, distinct[:, :-1].astype(np.int32), distinct[:, -1])
 
 
-def _look_up(phrases: Phrases, part: dict, slack: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Phrase number, first word and exactness of each match in one part of the index."""
+def _look_up(phrases: Phrases, part: dict, slack: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Document, phrase, first word and exactness of each match in one part of the
+    index, for some phrases at a time: about :data:`PLACES_AT_ONCE` places are tried at once."""
     terms, lists = np.frombuffer(part["terms"], np.uint64), np.frombuffer(part["lists"], np.int32).astype(np.int64)
     places, bounds = np.frombuffer(part["places"], np.int32).astype(np.int64), np.frombuffer(part["bounds"], np.int32).astype(np.int64)
-    none = np.zeros(0, np.int64)
     if not len(terms) or not len(phrases.words):
-        return none, none, none.astype(bool)
+        return
     width, n_words = phrases.words.shape[1], int(bounds[-1])
     known = np.minimum(np.searchsorted(terms, phrases.vocabulary), len(terms) - 1)
     occurrences = np.where(terms[known] == phrases.vocabulary, lists[known + 1] - lists[known], 0)
     used = np.arange(width) < phrases.lengths[:, None]
     # a phrase can stand here only if all of its words do
-    alive = np.flatnonzero(((occurrences > 0)[phrases.words] | ~used).all(axis=1))
-    words = phrases.words[alive]
-    term, sizes = known[words], np.where(used[alive], occurrences[words], np.iinfo(np.int64).max)
-    order = np.argsort(sizes, axis=1, kind="stable")
-    rarest = term[np.arange(len(alive)), order[:, 0]]
-    n = lists[rarest + 1] - lists[rarest]
-    at = np.repeat(lists[rarest] - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
-    which = np.repeat(np.arange(len(alive)), n)
-    starts = places[at] - order[which, 0]
-    doc = np.searchsorted(bounds, places[at], side="right") - 1
-    exact = np.ones(len(which), dtype=bool)
+    candidates = np.flatnonzero(((occurrences > 0)[phrases.words] | ~used).all(axis=1))
+    fewest = np.where(used[candidates], occurrences[phrases.words[candidates]], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max)
     # the lists of all words, one after the other: a place in a word's list is one number
     keys = np.repeat(np.arange(len(terms)), np.diff(lists)) * n_words + places
-    fits = (starts >= bounds[doc]) & (starts + phrases.lengths[alive[which]] <= bounds[doc + 1])
-    for rank in range(1, width):
-        which, starts, doc, exact = which[fits], starts[fits], doc[fits], exact[fits]
-        column = order[which, rank]
-        in_use = column < phrases.lengths[alive[which]]
-        base, expected = term[which, column] * n_words, starts + column
-        low, high = np.maximum(expected - slack, bounds[doc]), np.minimum(expected + slack, bounds[doc + 1] - 1)
-        found = keys[np.minimum(np.searchsorted(keys, base + low), len(keys) - 1)]
-        fits = ~in_use | (found >= base + low) & (found <= base + high)
-        there = keys[np.minimum(np.searchsorted(keys, base + expected), len(keys) - 1)] == base + expected
-        exact &= ~in_use | there
-    return alive[which[fits]], starts[fits], exact[fits]
+    for alive in np.split(candidates, np.flatnonzero(np.diff(np.cumsum(fewest) // PLACES_AT_ONCE)) + 1):
+        words = phrases.words[alive]
+        term, sizes = known[words], np.where(used[alive], occurrences[words], np.iinfo(np.int64).max)
+        order = np.argsort(sizes, axis=1, kind="stable")
+        rarest = term[np.arange(len(alive)), order[:, 0]]
+        n = lists[rarest + 1] - lists[rarest]
+        at = np.repeat(lists[rarest] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        which = np.repeat(np.arange(len(alive)), n)
+        starts = places[at] - order[which, 0]
+        doc = np.searchsorted(bounds, places[at], side="right") - 1
+        exact = np.ones(len(which), dtype=bool)
+        fits = (starts >= bounds[doc]) & (starts + phrases.lengths[alive[which]] <= bounds[doc + 1])
+        for rank in range(1, width):
+            which, starts, doc, exact = which[fits], starts[fits], doc[fits], exact[fits]
+            column = order[which, rank]
+            in_use = column < phrases.lengths[alive[which]]
+            base, expected = term[which, column] * n_words, starts + column
+            low, high = np.maximum(expected - slack, bounds[doc]), np.minimum(expected + slack, bounds[doc + 1] - 1)
+            found = keys[np.minimum(np.searchsorted(keys, base + low), len(keys) - 1)]
+            fits = ~in_use | (found >= base + low) & (found <= base + high)
+            there = keys[np.minimum(np.searchsorted(keys, base + expected), len(keys) - 1)] == base + expected
+            exact &= ~in_use | there
+        yield doc[fits], alive[which[fits]], starts[fits] - bounds[doc[fits]], exact[fits]
+
+
+def _covered(phrases: Phrases, doc: np.ndarray, phrase: np.ndarray, starts: np.ndarray, exact: np.ndarray) -> np.ndarray:
+    """Matches of one phrase that touch, put together: rows of document, phrase,
+    start and end. A phrase with near matches only has one row whose start is -1."""
+    order = np.lexsort((starts, phrase, doc, ~exact))
+    doc, phrase, starts, exact = doc[order], phrase[order], starts[order], exact[order]
+    ends = starts + phrases.lengths[phrase]
+    new = np.ones(len(doc), dtype=bool)
+    same = (doc[1:] == doc[:-1]) & (phrase[1:] == phrase[:-1]) & (exact[1:] == exact[:-1])
+    new[1:] = ~same | exact[1:] & (starts[1:] > ends[:-1])
+    lasts = np.append(np.flatnonzero(new)[1:] - 1, len(doc) - 1) if len(doc) else np.zeros(0, np.int64)
+    return np.column_stack([doc[new], phrase[new], np.where(exact[new], starts[new], -1), np.where(exact[new], ends[lasts], -1)])
 
 
 def _runs(starts: np.ndarray, ends: np.ndarray) -> tuple[list[int], list[int]]:
@@ -161,17 +182,19 @@ def find_phrases(index: DataFrame, phrases: Phrases, slack: int = SLACK) -> Data
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in batch.to_pylist():
-                number, starts, exact = _look_up(phrases, part, slack)
-                bounds = np.frombuffer(part["bounds"], np.int32).astype(np.int64)
-                doc = np.searchsorted(bounds, starts, side="right") - 1
-                item, ends = phrases.of_item[number], starts + phrases.lengths[number]
+                found = [_covered(phrases, *matches) for matches in _look_up(phrases, part, slack)]
+                doc, phrase, starts, ends = np.concatenate([np.zeros((0, 4), np.int64), *found]).T
+                # every item that holds the phrase
+                n = phrases.first[phrase + 1] - phrases.first[phrase]
+                item = phrases.holders[np.repeat(phrases.first[phrase] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+                doc, starts, ends = (np.repeat(x, n) for x in (doc, starts, ends))
                 order = np.lexsort((starts, item, doc))
-                doc, item, starts, ends, exact = (x[order] for x in (doc, item, starts, ends, exact))
+                doc, item, starts, ends = (x[order] for x in (doc, item, starts, ends))
                 edges = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]), [True]])) if len(doc) else [0]
                 out = []
                 for a, b in zip(edges[:-1], edges[1:]):
-                    hit = exact[a:b]
-                    low, high = _runs((starts[a:b] - bounds[doc[a]])[hit], (ends[a:b] - bounds[doc[a]])[hit]) if hit.any() else ([], [])
+                    hit = starts[a:b] >= 0
+                    low, high = _runs(starts[a:b][hit], ends[a:b][hit]) if hit.any() else ([], [])
                     out.append({"key": part["keys"][doc[a]], "item_id": phrases.items[item[a]], "starts": low, "ends": high, "near": not hit.any()})
                 if out:
                     yield pa.RecordBatch.from_pylist(out, schema=pa.schema([("key", pa.int64()), ("item_id", pa.string()), ("starts", pa.list_(pa.int32())), ("ends", pa.list_(pa.int32())), ("near", pa.bool_())]))
