@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
-_INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 # Text whose first non-white-space character opens a JSON object.
@@ -48,12 +47,6 @@ def is_json_number(v: Column) -> Column:
     return kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL")
 
 
-def is_json_integer(v: Column) -> Column:
-    """True for JSON numbers written without fraction or exponent."""
-    kind = json_kind(v)
-    return kind.isin(*_INTEGER_KINDS) | kind.rlike(r"^DECIMAL\(\d+,0\)$")
-
-
 def is_json_boolean(v: Column) -> Column:
     return json_kind(v) == "BOOLEAN"
 
@@ -67,20 +60,41 @@ def json_string(v: Column) -> Column:
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
+# A string, a bracket, or anything between them.
+_JSON_PIECE = r'"(?:[^"\\]++|\\.)*+"|[{}\[\]]|[^"{}\[\]]++'
+
+
+def _own_members(text: Column) -> Column:
+    """The text of a JSON object without the insides of nested objects and arrays."""
+    start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("kept"))
+
+    def add(state: Column, piece: Column) -> Column:
+        depth = state["depth"] + F.when(piece.isin("{", "["), 1).when(piece.isin("}", "]"), -1).otherwise(0)
+        kept = F.when((state["depth"] <= 1) & (depth <= 1), F.concat(state["kept"], F.array(piece))).otherwise(state["kept"])
+        return F.struct(depth.alias("depth"), kept.alias("kept"))
+
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_JSON_PIECE), 0), start, add, lambda state: F.array_join(state["kept"], ""))
+
+
 def raw_number(text: Column, name: str, v: Column) -> Column:
     """The text of member ``name``'s number ``v`` exactly as written in
     ``text`` (``1e3`` stays ``1e3``); empty when not found. Spark's JSON
     readers re-render numbers (``1e3`` becomes ``1000.0``), so the token is
-    taken from the source text: the first ``"name": <number>`` token whose
-    value equals the parsed member (a nested member of the same name with
-    another value is skipped)."""
+    taken from the source text: the ``"name": <number>`` token of the object
+    itself. Nested members are set aside where there are several such tokens."""
     pattern = '"' + name.replace('"', '\\"') + r'"[ \t\r\n]*:[ \t\r\n]*(' + _NUMBER + ")"
     value = F.try_variant_get(v, "$", "double")
-    candidates = F.regexp_extract_all(text, F.lit(pattern), 1)
+    tokens = lambda source: F.regexp_extract_all(source, F.lit(pattern), 1)
+    candidates = F.when(F.size(tokens(text)) > 1, tokens(_own_members(text))).otherwise(tokens(text))
     same = F.filter(candidates, lambda c: c.try_cast("double") == value)
     return F.when(is_json_number(v), F.coalesce(F.get(same, 0), F.lit(""))).otherwise(F.lit(""))
 
 
+def written_as_integer(token: Column) -> Column:
+    """True for a number token without fraction or exponent."""
+    return token.rlike("^-?[0-9]+$")
+
+
 def scalar_text(v: Column, raw: Column | None = None) -> Column:
     """A scalar's text: a string's characters, ``true``/``false``, and a
     number as written when its ``raw`` token is known."""
@@ -104,10 +118,24 @@ def json_as_text(v: Column, raw: Column | None = None) -> Column:
     )
 
 
+# Sign, digits before and after the point, and exponent of a decimal number.
+_DECIMAL = r"^\s*([+-]?)(?=[0-9.]*[0-9])([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]{1,9}))?\s*$"
+
+
 def _whole_part(text: Column) -> Column:
-    """A plain decimal number without its fraction. A cast to a decimal with
-    fewer places would round, as from 0.9999999999 to 1."""
-    return F.regexp_extract(text, r"^\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*$", 1).try_cast("bigint")
+    """A decimal number without its fraction, in any spelling; null if it isn't
+    one or doesn't fit 64 bits. The point moves by the exponent and what stands
+    behind it is cut off, as text: a cast to fewer places would round, as from
+    0.9999999999 to 1."""
+    part = lambda i: F.regexp_extract(text, _DECIMAL, i)
+    whole = F.regexp_replace(part(2), "^0+", "")
+    digits = F.concat(whole, part(3))
+    point = F.length(whole) + F.coalesce(F.nullif(part(4), F.lit("")).try_cast("int"), F.lit(0))
+    leading = F.length(digits) - F.length(F.regexp_replace(digits, "^0+", ""))
+    fits = point - leading <= 19
+    cut = F.when(point > 0, F.rpad(F.substring(digits, F.lit(1), point), F.least(point, leading + 20), "0")).otherwise("0")
+    zero = F.length(digits) == leading
+    return F.when(~text.rlike(_DECIMAL), None).when(zero, 0).when(fits, F.concat(part(1), cut).try_cast("bigint"))
 
 
 def json_as_long(v: Column) -> Column:
@@ -115,12 +143,11 @@ def json_as_long(v: Column) -> Column:
     zero, ``true`` is 1, everything else 0; SQL null when absent."""
     kind = json_kind(v)
     text = F.try_variant_get(v, "$", "string")
-    from_text = F.when(text.try_cast("double").isNotNull(), F.coalesce(_whole_part(text), text.try_cast("decimal(38,9)").try_cast("bigint")))
     from_number = F.coalesce(_whole_part(text), F.try_variant_get(v, "$", "double").try_cast("bigint"))
     is_number = kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL")
     value = (
         F.when(is_number, from_number)
-        .when(kind == "STRING", from_text)
+        .when(kind == "STRING", _whole_part(text))
         .when(kind == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)))
     )
     return F.when(v.isNotNull(), F.coalesce(value.cast("bigint"), F.lit(0).cast("bigint")))

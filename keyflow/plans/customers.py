@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.json import (
     is_json_boolean,
-    is_json_integer,
     is_json_number,
     is_json_string,
     member,
     parse_json_object,
+    raw_number,
+    written_as_integer,
 )
 from keyflow.functions.text import concat_or_null_word
 from keyflow.operators.repeats import split_repeats
@@ -57,7 +58,7 @@ def _m(name: str) -> Column:
 
 def checked_forms(forms: DataFrame, keep: Sequence[str] = ("form_id",)) -> DataFrame:
     """Every form with ``valid``, sorted ``errors``, the conformed fields and the columns to ``keep``."""
-    staged = forms.select(*keep, "schema_version", parse_json_object(F.col("payload")).alias("_obj"))
+    staged = forms.select(*keep, "schema_version", F.col("payload").alias("_text"), parse_json_object(F.col("payload")).alias("_obj"))
     version = F.col("schema_version")
     v1, v2 = version == 1, version == 2
 
@@ -65,7 +66,7 @@ def checked_forms(forms: DataFrame, keep: Sequence[str] = ("form_id",)) -> DataF
         return _m(n).isNull()
 
     age = _m("age")
-    age_ok = is_json_integer(age) & F.try_variant_get(age, "$", "bigint").between(*_INT32)
+    age_ok = written_as_integer(raw_number(F.col("_text"), "age", age)) & F.try_variant_get(age, "$", "bigint").between(*_INT32)
     checks = {
         "first_name": ~F.coalesce(is_json_string(_m("first_name")), F.lit(False)),
         "last_name": ~F.coalesce(is_json_string(_m("last_name")), F.lit(False)),

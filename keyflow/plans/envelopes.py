@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.binary import base64_encode
-from keyflow.plans.logs import placed_records
+from keyflow.plans.logs import placed_records, storable_records
 from keyflow.session import new_run_dir, read_table
 from keyflow.sources.envelopes import avro_rider_records, binary_records, json_records, rejected_requests
 from keyflow.sources.logs import next_offsets
@@ -58,7 +58,7 @@ def exported_records(spark: SparkSession, data_dir: str) -> DataFrame:
     base64 text, JSON ones are the JSON values and Avro values are Avro-JSON
     records."""
     reqs = read_table(spark, data_dir, REQUESTS)
-    cols = ["topic", "received_at", "request_id", "position", "partition", "embedded_format"]
+    cols = ["topic", "received_at", "request_id", "position", "partition", "names_partition", "embedded_format"]
     binary = binary_records(reqs).where(F.col("error").isNull()).select(
         *cols,
         "key",
@@ -78,8 +78,7 @@ def exported_records(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("value_variant").alias("value_v"),
     )
     records = binary.unionByName(json_part).unionByName(avro)
-    records = records.where(F.col("partition").isNull() | F.col("partition").between(0, LOG_PARTITIONS - 1))
-    placed = placed_records(records, LOG_PARTITIONS)
+    placed = placed_records(storable_records(records, LOG_PARTITIONS), LOG_PARTITIONS)
     numbered = next_offsets(placed, ["received_at", "request_id", "position"], partition_keys=["topic", "partition"])
     out = new_run_dir(spark, "envelope-export")
     rendered = numbered.select(

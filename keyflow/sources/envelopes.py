@@ -8,7 +8,7 @@ A body that isn't an object with a ``records`` array is rejected whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.binary import base64_strict_decode
@@ -52,6 +52,11 @@ def requested_partition(p) -> F.Column:
     return F.when(json_kind(p).isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.try_variant_get(p, "$", "int"))
 
 
+def _names_partition() -> Column:
+    """Whether a record asks for a partition, be it one that no log can have."""
+    return (F.col("_partition").isNotNull() & ~F.is_variant_null("_partition")).alias("names_partition")
+
+
 def binary_records(requests: DataFrame) -> DataFrame:
     """Decoded binary records with an ``error`` column (null when accepted)."""
     recs = request_records(requests, "binary")
@@ -69,7 +74,7 @@ def binary_records(requests: DataFrame) -> DataFrame:
         key.alias("key"),
         value.alias("value"),
         requested_partition(F.col("_partition")).alias("partition"),
-        (F.col("_partition").isNotNull() & ~F.is_variant_null("_partition")).alias("names_partition"),
+        _names_partition(),
         error.alias("error"),
     )
 
@@ -83,6 +88,7 @@ def json_records(requests: DataFrame) -> DataFrame:
         F.when(F.col("_key").isNotNull(), F.to_json("_key")).alias("key_json"),
         F.when(F.col("_value").isNotNull(), F.to_json("_value")).alias("value_json"),
         requested_partition(F.col("_partition")).alias("partition"),
+        _names_partition(),
         F.when(F.col("_value").isNull(), F.lit("missing_value")).alias("error"),
     )
 
@@ -129,6 +135,7 @@ def avro_rider_records(requests: DataFrame, registered: DataFrame) -> DataFrame:
         apellido.alias("apellido"),
         F.when(F.is_variant_null(edad_v), F.lit(None)).otherwise(edad).cast("int").alias("edad"),
         requested_partition(F.col("_partition")).alias("partition"),
+        _names_partition(),
         F.col("_value").alias("value_variant"),
         error.alias("error"),
     )

@@ -103,11 +103,11 @@ def test_dump_files(spark):
 def test_numbers_keep_their_written_text(spark):
     from keyflow.functions.json import json_as_text, member, parse_json_object, raw_number
 
-    docs = ['{"v": 1e3}', '{"v": 12.50}', '{"x": {"v": 9}, "v": -0.5E+2}', '{"v": "1e3"}', '{"v":7}']
+    docs = ['{"v": 1e3}', '{"v": 12.50}', '{"x": {"v": 9}, "v": -0.5E+2}', '{"x":{"v":1e3},"v":1000.0}', '{"v":1e3,"x":[{"v":1000}]}', '{"y":"}\\\\\\"{", "x":{"v":7},"v":7.0}', '{"v": "1e3"}', '{"v":7}']
     df = spark.createDataFrame([(d,) for d in docs], "t string")
     v = member(parse_json_object(F.col("t")), "v")
     got = [r[0] for r in df.select(json_as_text(v, raw_number(F.col("t"), "v", v))).collect()]
-    assert got == ["1e3", "12.50", "-0.5E+2", "1e3", "7"]
+    assert got == ["1e3", "12.50", "-0.5E+2", "1000.0", "1e3", "7.0", "1e3", "7"]
 
 
 def test_fold_wraps_like_32_bit_integers(spark, tmp_dir):
@@ -122,10 +122,11 @@ def test_fold_wraps_like_32_bit_integers(spark, tmp_dir):
 def test_amounts_are_truncated(spark):
     from keyflow.functions.json import json_as_long
 
-    texts = ["0.9999999999", "-1.9999999999", '"2.99999999999"', '" 7 "', '"1e3"', "1e3", '"$5"', "true", "null", "[1]", "-0.5", "9223372036854775807"]
+    texts = ["0.9999999999", "-1.9999999999", '"2.99999999999"', '" 7 "', '"1e3"', "1e3", '"$5"', "true", "null", "[1]", "-0.5", "9223372036854775807",
+             '".9999999999"', '"9.9999999999e-1"', '"12345e-3"', '"-.5e1"', '"0.00012e5"', '"92233720368547758070e-1"', '"1e19"', '"0e99"', '"."', '"e5"', '""', '"5."']
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = [r[1] for r in df.select("i", json_as_long(F.parse_json("t"))).orderBy("i").collect()]
-    assert got == [0, -1, 2, 7, 1000, 1000, 0, 1, 0, 0, 0, 2**63 - 1]
+    assert got == [0, -1, 2, 7, 1000, 1000, 0, 1, 0, 0, 0, 2**63 - 1, 0, 0, 12, -5, 12, 2**63 - 1, 0, 0, 0, 0, 0, 5]
 
 
 def test_one_huge_amount_does_not_stop_the_others(spark):
@@ -138,6 +139,15 @@ def test_one_huge_amount_does_not_stop_the_others(spark):
     assert {r["name"]: r["balance"] for r in balances(txns).collect()} == {"a": None, "b": 3}
 
 
+def test_running_balances_return_from_beyond_64_bits(spark):
+    from helpers import log_df
+
+    amounts = [2**63 - 1, 1, -5, 4]
+    log = log_df(spark, [json.dumps({"name": n, "amount": a, "date": "2025-01-01", "time": "1:00:00"}) for a in amounts for n in "ab"])
+    rows = bank.balance_changelog(bank.transactions(log).where("name = 'a' or offset = 1")).orderBy("name", "offset").collect()
+    assert [r["balance"] for r in rows] == [2**63 - 1, None, 2**63 - 5, 2**63 - 1, 2**63 - 1]
+
+
 def test_dump_files_are_cut_at_depth_zero():
     from keyflow.sources.dumps import array_elements
 

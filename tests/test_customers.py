@@ -78,3 +78,11 @@ def test_deflate_files_are_compressed(spark, tmp_dir, schemas):
     with open(glob.glob(f"{tmp_dir}/d/*.avro")[0], "rb") as fh:
         assert b"deflate" in fh.read(600)
     assert read_avro(spark, f"{tmp_dir}/d").count() == 2000
+
+
+def test_age_is_written_as_an_integer(spark):
+    ages = ["26", "26.0", "2.6e1", "-3", "3000000000", '"26"']
+    payload = '{"x": {"age": 26}, "first_name": "a", "last_name": "b", "height": 1, "weight": 2.5, "age": %s}'
+    forms = spark.createDataFrame([(i, 1, payload % a) for i, a in enumerate(ages)], "form_id long, schema_version int, payload string")
+    got = customers.checked_forms(forms).orderBy("form_id").select("valid").collect()
+    assert [r["valid"] for r in got] == [True, False, False, True, False, False]

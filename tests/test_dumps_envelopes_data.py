@@ -89,3 +89,28 @@ def test_appended_offsets_are_dense_and_ordered(spark, data_root, scale):
     for p in range(4):
         rows = sorted((reqs[r.request_id], r.request_id, r.position, r.offset) for r in appended if r.partition == p)
         assert [o for *_, o in rows] == list(range(len(rows)))
+
+
+def test_exported_records_are_numbered_and_rendered(spark, tmp_dir):
+    import json
+    from datetime import datetime, timezone
+
+    from keyflow.plans import envelopes
+
+    at = datetime(2025, 3, 1, tzinfo=timezone.utc)
+    schema = json.dumps({"type": "record", "name": "r", "fields": []})
+    rider = {"nombre": "A", "apellido": "B", "edad": {"int": 5}}
+    bodies = [
+        ("binary", {"records": [{"key": "YQ==", "value": "Yg==", "partition": 1}, {"value": "Yg==", "partition": 9}]}),
+        ("json", {"records": [{"key": [1], "value": {"a": None}, "partition": 1}, {"value": 2, "partition": 5000000000}, {"value": 3, "partition": None}]}),
+        ("avro", {"value_schema": schema, "records": [{"value": rider, "partition": 3}, {"value": rider, "partition": -1}]}),
+    ]
+    rows = [(i, at, f, f, json.dumps(b)) for i, (f, b) in enumerate(bodies)]
+    spark.createDataFrame(rows, "request_id long, received_at timestamp, topic string, embedded_format string, body string").write.parquet(f"{tmp_dir}/envelope_requests.parquet")
+    spark.createDataFrame([(9, "s", 1, schema, at)], "schema_id int, subject string, version int, schema_text string, registered_at timestamp").write.parquet(f"{tmp_dir}/schema_versions.parquet")
+    rows = envelopes.exported_records(spark, tmp_dir).orderBy("request_id", "position").collect()
+    assert [(r["request_id"], r["position"]) for r in rows] == [(0, 0), (1, 0), (1, 2), (2, 0)]
+    fetched = [json.loads(r["fetched_json"]) for r in rows]
+    assert fetched[0] == {"topic": "binary", "key": "YQ==", "value": "Yg==", "partition": 1, "offset": 0}
+    assert fetched[1] == {"topic": "json", "key": [1], "value": {"a": None}, "partition": 1, "offset": 0}
+    assert fetched[2]["value"] == 3 and fetched[3]["value"] == rider and fetched[3]["partition"] == 3
