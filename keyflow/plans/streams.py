@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.ints import narrow
 from keyflow.functions.time import epoch, format_instant
 from keyflow.operators.running import BUCKET, running_totals
-from keyflow.plans.bank import balance_totals, running_balances, transaction_rejects, transactions, with_time_text
+from keyflow.plans.bank import balance_totals, decode_transactions, running_balances, transactions, with_time_text
 from keyflow.plans.votes import VOTE_ORDER, colour_changelog, parsed_votes, valid_votes
 from keyflow.plans.words import word_occurrences
 from keyflow.sources.logs import LOG_COLUMNS, LOG_ORDER, position_bucket, with_log_order_buckets
@@ -40,17 +40,10 @@ def follow_log(
     output_mode: str,
     transform: Callable[[DataFrame, int], DataFrame] | None = None,
     fail_after_batch: int | None = None,
-    side_outputs: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> DataFrame:
-    """Run ``build`` over what the stream ``log`` holds now; returns the rows of the sink.
-
-    ``side_outputs`` are extra append-mode queries over the same stream
-    (quarantine reports), each with its own checkpoint and sink.
-    """
+    """Run ``build`` over what the stream ``log`` holds now; returns the rows of the sink."""
     sink = f"{work_dir}/sink"
     run_available(build(log), f"{work_dir}/checkpoint", batch_writer(sink, transform, fail_after_batch), output_mode)
-    for name, side in (side_outputs or {}).items():
-        run_available(side(log), f"{work_dir}/checkpoint-{name}", batch_writer(f"{work_dir}/{name}"), "append")
     return read_batches(log.sparkSession, sink)
 
 
@@ -93,18 +86,21 @@ def aggregate_stream(log: DataFrame, work_dir: str, fail_after_batch: int | None
 
 
 def bank_balance_stream(log: DataFrame, work_dir: str, fail_after_batch: int | None = None) -> DataFrame:
-    """Account balances kept current on a stream, exactly once, with a
-    quarantine query writing the records the job can't use."""
-    sink = follow_log(
-        log,
-        work_dir,
-        lambda s: balance_totals(transactions(s)),
-        "update",
-        None,
-        fail_after_batch,
-        side_outputs={"quarantine": transaction_rejects},
-    )
-    out = _final_balances(sink)
+    """Account balances kept current on a stream, exactly once, with the records
+    the job can't use written to a quarantine.
+
+    Each batch is decoded once for both. It emits the accounts that it changed.
+    """
+    totals = BatchTotals(f"{work_dir}/totals", ["name"], BALANCE_MERGE)
+    reject = batch_writer(f"{work_dir}/quarantine")
+
+    def settle(decoded: DataFrame, batch_id: int) -> DataFrame:
+        reject(decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "reason"), batch_id)
+        partial = balance_totals(decoded.where(F.col("reason").isNull()))
+        totals.add(batch_id, partial)
+        return totals.before(batch_id + 1, partial).join(partial.select("name"), "name", "left_semi")
+
+    out = _final_balances(follow_log(log, work_dir, decode_transactions, "append", settle, fail_after_batch))
     return out.select("name", "count", "balance", format_instant(F.col("time")).alias("time"))
 
 

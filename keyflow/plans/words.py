@@ -41,8 +41,9 @@ def count_words(log: DataFrame) -> DataFrame:
 
 def word_changelog(log: DataFrame) -> DataFrame:
     """The running count of a word after each of its occurrences, in log
-    order (timestamp, partition, offset), then by position in the line."""
-    occ = with_log_order_buckets(word_occurrences(log), ["word"])
+    order (timestamp, partition, offset), then by position in the line. The
+    occurrences are written once: counting them takes several passes."""
+    occ = with_log_order_buckets(materialize(word_occurrences(log), "word-occurrences"), ["word"])
     counted = running_totals(occ, ["word"], [*LOG_ORDER, "position"], BUCKET, {"count": ("count", None)})
     return counted.select("partition", "offset", "position", "word", F.col("count").cast("bigint"))
 

@@ -7,7 +7,8 @@ record and a larger offset in a partition arrived later.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -43,6 +44,9 @@ LOG_ORDER = ["timestamp", "partition", "offset"]
 # Width of the offset ranges and time slices that bound a key's window tasks.
 OFFSET_BUCKET_WIDTH = 1 << 16
 TIME_BUCKET_SECONDS = 60
+# Offsets that a bounded fetch reads at first.
+FETCH_STEP = 4096
+_LAST_OFFSET = 2**63 - 1
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -158,19 +162,59 @@ def records_after(log: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
+def _record_bytes() -> Column:
+    """Key plus value bytes of a record; nulls have none."""
+    return (F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))).cast("bigint")
+
+
+def _within(ranges: Mapping[tuple[str, int], tuple[int, int]]) -> Column:
+    """Whether a record lies in the offset range (first excluded, last included) of its partition."""
+    terms = [
+        (F.col("topic") == t) & (F.col("partition") == p) & (F.col("offset") > low) & (F.col("offset") <= high)
+        for (t, p), (low, high) in ranges.items()
+    ]
+    return reduce(lambda a, b: a | b, terms, F.lit(False))
+
+
+def _ranges_worth(log: DataFrame, positions: DataFrame, max_bytes: int, step: int) -> dict[tuple[str, int], tuple[int, int]]:
+    """Per partition a range of offsets after its position that holds at least
+    ``max_bytes``, or all there is. Reads forward in growing steps."""
+    keys = ["topic", "partition"]
+    start = {(r["topic"], r["partition"]): -1 for r in log.select(*keys).distinct().collect()}
+    start |= {k: r["committed"] for r in positions.collect() if (k := (r["topic"], r["partition"])) in start}
+    reached, held, still = dict(start), dict.fromkeys(start, 0), set(start)
+    while still:
+        ahead = {k: (reached[k], reached[k] + step) for k in still}
+        sizes = log.where(_within(ahead)).groupBy(*keys).agg(F.sum(_record_bytes()).alias("bytes")).collect()
+        found = {(r["topic"], r["partition"]): r["bytes"] for r in sizes}
+        empty = {k: (ahead[k][1], _LAST_OFFSET) for k in still - found.keys()}
+        # a range without records is a gap or the end of the partition
+        beyond = log.where(_within(empty)).groupBy(*keys).agg(F.min("offset").alias("next")).collect() if empty else []
+        following = {(r["topic"], r["partition"]): r["next"] - 1 for r in beyond}
+        for k in list(still):
+            held[k] += found.get(k, 0)
+            reached[k] = following.get(k, ahead[k][1])
+            if held[k] > max_bytes or (k in empty and k not in following):
+                still.remove(k)
+        step *= 4
+    return {k: (start[k], reached[k]) for k in start}
+
+
 def fetch_bounded(log: DataFrame, positions: DataFrame, max_bytes: int) -> DataFrame:
     """Next records after the positions, per partition in offset order, while
     the running total of key plus value bytes stays within ``max_bytes``;
     the first record is always returned so a large record can't stall a reader.
 
-    Sizes are summed per offset range first; since sizes are never negative,
-    only ranges whose preceding total is still within the budget can hold
-    returned records, so the per-record window runs over those ranges only,
-    not over the rest of the topic.
+    Offsets are read forward from each position until the budget is met, so the
+    rest of the topic is left alone (its partitions and offsets are looked at,
+    not its keys and values). Within what was read, sizes are summed per range first;
+    only ranges whose preceding total is within the budget can hold returned
+    records, and the per-record window runs over those. The loop on the driver
+    holds a few numbers per partition.
     """
     keys = ["topic", "partition"]
-    size = (F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))).cast("bigint")
-    pending = records_after(log, positions).withColumn("_size", size).withColumn("_range", position_bucket())
+    near = log.where(_within(_ranges_worth(log, positions, max_bytes, FETCH_STEP)))
+    pending = near.withColumn("_size", _record_bytes()).withColumn("_range", position_bucket())
     ranges = pending.groupBy(*keys, "_range").agg(F.sum("_size").alias("_range_bytes"))
     in_order = Window.partitionBy(*keys).orderBy("_range")
     before = F.coalesce(F.sum("_range_bytes").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

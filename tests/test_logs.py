@@ -111,6 +111,7 @@ def test_fetch_across_offset_ranges(spark, monkeypatch):
     from keyflow.sources import logs as log_module
 
     monkeypatch.setattr(log_module, "OFFSET_BUCKET_WIDTH", 3)
+    monkeypatch.setattr(log_module, "FETCH_STEP", 2)
     sizes = [4, 7, 1, 9, 3, 3, 8, 2, 5, 6, 1, 1]
     log = log_df(spark, ["x" * n for n in sizes], topic="t")
     empty = spark.createDataFrame([], "group_id string, topic string, partition int, committed long")
@@ -122,3 +123,16 @@ def test_fetch_across_offset_ranges(spark, monkeypatch):
             if running <= budget or off == 0:
                 want.append((off, running))
         assert got == want, budget
+
+
+def test_fetch_reads_forward_only(spark, monkeypatch):
+    """Gaps in the offsets are passed; the rest of a long partition isn't read."""
+    from keyflow.sources import logs as log_module
+
+    monkeypatch.setattr(log_module, "FETCH_STEP", 4)
+    log = log_df(spark, ["x" * 10] * 300, topic="t").where("offset < 3 or offset > 200").union(log_df(spark, ["y"], topic="t", partition=1))
+    positions = spark.createDataFrame([("t", 0, 1), ("t", 7, 5)], "topic string, partition int, committed long")
+    ranges = log_module._ranges_worth(log, positions, 45, 4)
+    assert ranges.keys() == {("t", 0), ("t", 1)} and ranges["t", 0][0] == 1 and 205 <= ranges["t", 0][1] < 299
+    got = fetch_bounded(log, positions, 45).orderBy("partition", "offset").collect()
+    assert [(r.partition, r.offset, r.bytes) for r in got] == [(0, 2, 10), (0, 201, 20), (0, 202, 30), (0, 203, 40), (1, 0, 1)]
