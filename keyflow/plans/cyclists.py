@@ -9,7 +9,7 @@ cyclist's stints are gathered per key after a partial aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.dates import epoch_days
@@ -56,6 +56,31 @@ def nested_cyclists(cyclists: DataFrame, stints: DataFrame) -> DataFrame:
     )
 
 
+def roster_timeline(cyclists: DataFrame, stints: DataFrame) -> DataFrame:
+    """How many known cyclists each team had over time, as the longest spans of
+    days with one number of riders.
+
+    Stints open and close days. Per team and cyclist they are summed so that
+    overlapping stints count once; what remains opens or closes a day for the
+    team. Every running sum has at most one row per calendar day.
+    """
+    valid = stint_days(stints).where("fecha_inicio <= fecha_fin").join(cyclists.select("cyclist_id").distinct(), "cyclist_id", "left_semi")
+    edges = valid.select("equipo", "cyclist_id", F.inline(F.array(
+        F.struct(F.col("fecha_inicio").alias("day"), F.lit(1).alias("change")), F.struct((F.col("fecha_fin") + 1).alias("day"), F.lit(-1).alias("change")),
+    )))
+    daily = edges.groupBy("equipo", "cyclist_id", "day").agg(F.sum("change").alias("change"))
+    of_cyclist = Window.partitionBy("equipo", "cyclist_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    stints_open = F.sum("change").over(of_cyclist)
+    counted = daily.select("equipo", "day", "change", stints_open.alias("open"))
+    riding = (F.col("open") > 0).cast("int") - (F.col("open") - F.col("change") > 0).cast("int")
+    changes = counted.groupBy("equipo", "day").agg(F.sum(riding).alias("change")).where("change <> 0")
+    of_team = Window.partitionBy("equipo").orderBy("day")
+    spans = changes.select("equipo", "day", F.sum("change").over(of_team).alias("riders"), F.lead("day").over(of_team).alias("next"))
+    return spans.where("riders > 0").select(
+        "equipo", F.date_from_unix_date("day").alias("first_day"), F.date_from_unix_date(F.col("next") - 1).alias("last_day"), "riders"
+    )
+
+
 def cyclist_rejects(cyclists: DataFrame) -> DataFrame:
     """Cyclists missing a field the cyclist schema requires."""
     missing = F.array_compact(
@@ -90,6 +115,11 @@ def cyclist_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_avro(spark, f"{out}/cyclists")
 
 
+def team_roster_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cyclists each team had over time, as unbroken spans of days with the same number."""
+    return roster_timeline(read_table(spark, data_dir, CYCLISTS), read_table(spark, data_dir, STINTS))
+
+
 # Reference SQL (DuckDB dialect, tables as views by name) ------------------
 
 # Days since 1970 of each stint's start and end dates (null if impossible).
@@ -126,3 +156,14 @@ EXPORTED_CYCLISTS_SQL = f"""
 select nombre, altura, peso, activo, emails, trayectoria, strava from ({CYCLIST_HISTORIES_SQL})
 where altura is not null and peso is not null and activo is not null
 """
+
+# Riders counted day by day, then joined into spans of equal numbers.
+ROSTER_TIMELINE_SQL = f"""
+with days as (
+  select distinct equipo, cyclist_id, unnest(range(fecha_inicio, fecha_fin + 1)) as day
+  from ({_KEPT_STINTS_SQL}) where fecha_inicio <= fecha_fin and cyclist_id in (select cyclist_id from cyclists)),
+n as (select equipo, day, count(*) as riders from days group by all),
+g as (select *, day - row_number() over (partition by equipo, riders order by day) as span from n)
+select equipo, (date '1970-01-01' + min(day)::int)::date as first_day, (date '1970-01-01' + max(day)::int)::date as last_day, riders::bigint as riders
+from g group by equipo, riders, span
+"""

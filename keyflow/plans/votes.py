@@ -18,6 +18,7 @@ from keyflow.functions.binary import string_to_bytes
 from keyflow.functions.text import split_fields, utf8_text
 from keyflow.plans.words import LOWER_SQL
 from keyflow.operators.records import filter_in
+from keyflow.operators.running import previous_value, running_totals
 from keyflow.operators.tables import retraction_changelog, table_count_by_value
 from keyflow.session import materialize, new_run_dir, read_table
 from keyflow.sources.logs import position_bucket
@@ -90,6 +91,26 @@ def colour_changelog(votes: DataFrame, users: DataFrame | None = None, colours:
     ).select("partition", "offset", F.col("step").cast("int"), "colour", "count")
 
 
+def colour_periods(votes: DataFrame) -> DataFrame:
+    """Unbroken runs of a user's votes for one colour, as periods of time.
+
+    ``valid_from`` is the time of a period's first vote and ``valid_to`` that of
+    the vote that starts the user's next one, null for the current period. A
+    running count of changes numbers the periods; the vote that starts one also
+    ends the one before, so no user's votes need to be in one task.
+    """
+    seen = previous_value(votes.select("user", "colour", *VOTE_ORDER, "timestamp"), ["user"], VOTE_ORDER, position_bucket(), "colour", "before")
+    begins = (F.col("before").isNull() | (F.col("before") != F.col("colour"))).cast("int")
+    marked = materialize(seen.select("user", "colour", *VOTE_ORDER, "timestamp", begins.alias("begins")), "colour-changes")
+    numbered = running_totals(marked, ["user"], VOTE_ORDER, position_bucket(), {"period": ("sum", F.col("begins"))})
+    vote = F.struct(*VOTE_ORDER, "timestamp", "colour")
+    own = F.struct("period", vote.alias("vote"), F.lit(None).cast("timestamp").alias("ended"))
+    earlier = F.struct((F.col("period") - 1).alias("period"), F.lit(None).cast(marked.select(vote.alias("v")).schema["v"].dataType).alias("vote"), F.col("timestamp").alias("ended"))
+    parts = numbered.select("user", F.inline(F.when((F.col("begins") == 1) & (F.col("period") > 1), F.array(own, earlier)).otherwise(F.array(own))))
+    periods = parts.groupBy("user", "period").agg(F.min("vote").alias("first"), F.max("ended").alias("valid_to"), F.count("vote").alias("votes"))
+    return periods.select("user", "first.colour", "first.partition", "first.offset", F.col("first.timestamp").alias("valid_from"), "valid_to", "votes")
+
+
 def write_vote_log(votes: DataFrame, path: str, topic: str = "colour-votes-by-user") -> None:
     """Append cleaned votes to a log folder keyed by user, value ``user,colour``."""
     votes.select(
@@ -142,6 +163,11 @@ def favourite_colour_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return colour_changelog(valid_votes(read_table(spark, data_dir, VOTE_TOPIC)))
 
 
+def favourite_colour_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's favourite colours as periods of time."""
+    return colour_periods(valid_votes(read_table(spark, data_dir, VOTE_TOPIC)))
+
+
 def vote_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """partition, offset, user and colour of every decodable line with a comma."""
     s = split_votes(read_table(spark, data_dir, VOTE_TOPIC))
@@ -192,6 +218,18 @@ _PARSED_SQL = f"""select * from ({VOTE_FIELDS_SQL}) where colour is not null"""
 _VALID_SQL = f"""select * from ({_PARSED_SQL}) where colour in ('red', 'green', 'blue')"""
 
 
+# Runs of a user's counted votes for one colour.
+FAVOURITE_COLOUR_HISTORY_SQL = f"""
+with v as (select x.*, l."timestamp", lag(colour) over w is distinct from colour as begins
+           from ({_VALID_SQL}) x join vote_log l using ("partition", "offset") window w as (partition by "user" order by "partition", "offset")),
+n as (select *, count(*) filter (where begins) over (partition by "user" order by "partition", "offset") as period from v),
+p as (select "user", period, any_value(colour) as colour, min(("partition", "offset", "timestamp")) as f, count(*)::bigint as votes from n group by all)
+select "user", colour, f[1] as "partition", f[2] as "offset", f[3] as valid_from,
+       lead(f[3]) over (partition by "user" order by period) as valid_to, votes
+from p
+"""
+
+
 def _counts_sql(votes: str) -> str:
     return f"""
 select e.colour, coalesce(c.n, 0)::bigint as count
