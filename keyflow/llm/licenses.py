@@ -114,13 +114,21 @@ LICENSES = (
     ("zpl-2.1", "zope", r"zope public licen[cs]e"),
 )
 
+#: Licenses named like software, with the patterns that tell them from it where nothing else speaks of a license.
+NAMED_LIKE_SOFTWARE = {
+    "apache-2.0": r"(?:apache (?:software )?licen[cs]e[ ,]*(?:v(?:ersion )?\.?)?2(?:\.0)?|apache[ -](?:v(?:ersion )?\.?)?2(?:\.0)? licen[cs]e|apache-2\.0)",
+    "bsd-2-clause": r"(?:(?:bsd[ -]2[ -]clause|2[ -]clause bsd)(?: licen[cs]e)?|(?:simplified |free)bsd licen[cs]e)",
+    "bsd-3-clause": r"(?:(?:bsd[ -]3[ -]clause|3[ -]clause bsd)(?: licen[cs]e)?|(?:new|modified) bsd licen[cs]e)",
+    "bsd-4-clause": r"(?:(?:bsd[ -]4[ -]clause|4[ -]clause bsd)(?: licen[cs]e)?|original bsd licen[cs]e)",
+}
+
 #: Keyword and pattern around a license's name or sentence, from the strongest evidence to the weakest, with its confidence.
 FORMS = (
     ("spdx", r"spdx-license-identifier: ?\(*{id}(?:-only|-or-later|\+)?(?![\w+-]|\.\w)", 1.0),
     ("", "{sentence}", 0.95),
     ("under", r"(?:licen[cs]ed|released|distributed|available|published|provided|shared) under (?:the )?(?:terms of )?(?:the )?{name}\b", 0.95),
     ("", r"(?:licen[cs]e|licencia|lizenz|licence) ?: *(?:the )?{name}\b", 0.8),
-    ("", r"\b{name}\b", 0.6),
+    ("", r"\b{alone}\b", 0.6),
 )
 
 #: Notices that name no license: label, keyword, pattern, confidence.
@@ -153,7 +161,7 @@ def rules() -> tuple[Rule, ...]:
         elif "{sentence}" in form:
             out += [Rule(label, (text,), re.compile(re.escape(text)), priority, confidence) for label, texts in SENTENCES.items() for text in texts]
         else:
-            out += [Rule(label, (keyword, word), re.compile(form.replace("{name}", f"(?:{name})")), priority, confidence) for label, keyword, name in LICENSES]
+            out += [Rule(label, (keyword, word), re.compile(form.replace("{name}", f"(?:{name})").replace("{alone}", f"(?:{NAMED_LIKE_SOFTWARE.get(label, name)})")), priority, confidence) for label, keyword, name in LICENSES]
     out += [Rule(label, (keyword,), re.compile(pattern), len(FORMS), confidence) for label, keyword, pattern, confidence in NOTICES]
     return tuple(out)
 
