@@ -1,11 +1,13 @@
 """Remove passages that repeat across a corpus.
 
-Documents are cut into chunks of lines where a rolling hash over the line
-hashes says so; an insertion moves only the cuts around it, so a long passage is
-cut alike in every document. A passage of few lines may hold no whole chunk, so
-the shortest runs of enough words from and up to every line are compared too.
-Runs that occur more than once are removed everywhere but at their first place,
-after the lines behind equal hashes were compared byte by byte.
+A window of 50 words rolls over the lines of a document, and the line with the
+smallest hash in it starts a chunk. These cuts depend on the lines around them
+alone, so an insertion moves only those nearby, and every passage of 50 words or
+more is cut at the same line wherever it stands. Chunks whose first line starts
+another chunk elsewhere are candidates; only around them are runs of lines
+compared, to find the true ends of what repeats. Such runs are removed
+everywhere but at their first place, after the lines behind equal hashes were
+compared byte by byte.
 """
 
 from __future__ import annotations
@@ -14,17 +16,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyflow.llm.text_blocks import LINES, SPACED_WORDS, Block, blocks, find_words, hash_runs, hash_spans, mix
+from keyflow.llm.text_blocks import LINES, SPACED_WORDS, Block, blocks, find_words, hash_runs, hash_spans
 from keyflow.session import materialize, read_table, temporary_folder
 
 LEAST_WORDS = 50
-MOST_LINES = 32
 
-_CHUNKS = T.ArrayType(T.StructType([T.StructField("hash", T.LongType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
+_PROFILE = T.StructType([T.StructField("lines", T.BinaryType()), T.StructField("words", T.BinaryType()), T.StructField("starts", T.ArrayType(T.LongType()))])
+_RUNS = T.ArrayType(T.StructType([T.StructField("hash", T.LongType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 _LINES = T.ArrayType(T.StructType([T.StructField("hash", T.LongType()), T.StructField("line", T.BinaryType())]))
 _CLEANED = T.StructType([T.StructField("text", T.StringType()), T.StructField("removed_lines", T.LongType()), T.StructField("removed_words", T.LongType())])
 
@@ -39,86 +42,75 @@ class _Lines:
         self.n_words = np.searchsorted(words.starts, found.ends) - np.searchsorted(words.starts, found.starts)
 
 
-def _chunk_ends(lines: _Lines, least_words: int) -> np.ndarray:
-    """Ends of the chunks, as line numbers of the block. Three lines in four
-    end one; a line of ``least_words`` is a chunk by itself."""
-    n = len(lines.hashes)
-    before = np.concatenate([np.zeros(1, np.uint64), lines.hashes[:-1]])[:n]
-    before[lines.of_row[:-1][np.diff(lines.of_row) > 0]] = 0
-    last = mix(lines.hashes + np.uint64(3) * before) & np.uint64(3) != 0
-    long = lines.n_words >= least_words
-    last |= long
-    last[:-1] |= long[1:]
-    last[lines.of_row[1:][np.diff(lines.of_row) > 0] - 1] = True
-    ends = np.flatnonzero(last) + 1
-    sizes = np.diff(np.concatenate([[0], ends]))
-    if n and sizes.max() > MOST_LINES:
-        more = [np.arange(e - s + MOST_LINES, e, MOST_LINES) for e, s in zip(ends[sizes > MOST_LINES], sizes[sizes > MOST_LINES])]
-        ends = np.union1d(ends, np.concatenate(more))
-    return ends
-
-
-def _spread(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each chunk, 1 to its size: chunk numbers and counts."""
-    sizes = np.maximum(sizes, 0)
-    chunk = np.repeat(np.arange(len(sizes)), sizes)
-    return chunk, np.arange(len(chunk)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + 1
-
-
-def _least_runs(of_row: np.ndarray, words: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+def _least_runs(of_row: np.ndarray, n_words: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
     """First and last line of the shortest runs of ``least_words`` that start or
-    end at each line, inside its row. ``words`` counts the words before a line.
-    Together they cover every line of any passage of that many words."""
+    end at each line, inside its row. Together they cover every line of any
+    passage of that many words."""
+    words = np.concatenate([[0], np.cumsum(n_words)])
     n_lines = np.diff(of_row)
-    line, low, high = np.arange(len(words) - 1), np.repeat(of_row[:-1], n_lines), np.repeat(of_row[1:], n_lines)
+    line, low, high = np.arange(len(n_words)), np.repeat(of_row[:-1], n_lines), np.repeat(of_row[1:], n_lines)
     last = np.searchsorted(words, words[:-1] + least_words)
     first = np.searchsorted(words, words[1:] - least_words, side="right") - 1
     ahead, back = last <= high, first >= low
-    return np.concatenate([line[ahead], first[back]]), np.concatenate([last[ahead], line[back] + 1])
-
-
-def _block_chunks(block: Block, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, hash, first and last line (from the row's first) of each run that may repeat:
-    a chunk, alone or with some or all lines of the chunk before or after it, and
-    the shortest runs of ``least_words`` around every line."""
-    lines = _Lines(block)
-    ends = _chunk_ends(lines, least_words)
-    starts = np.concatenate([[0], ends[:-1]]).astype(np.int64) if len(ends) else ends
-    row = np.searchsorted(lines.of_row, starts, side="right") - 1
-    sizes, same = ends - starts, row[1:] == row[:-1]
-    ahead, behind = np.zeros(len(ends), np.int64), np.zeros(len(ends), np.int64)
-    ahead[1:], behind[:-1] = sizes[:-1] * same, (sizes[1:] - 1) * same
-    left, more_left = _spread(ahead)
-    right, more_right = _spread(behind)
-    first = np.concatenate([starts, starts[left] - more_left, starts[right]])
-    last = np.concatenate([ends, ends[left], ends[right] + more_right])
-    words = np.concatenate([[0], np.cumsum(lines.n_words)])
-    use = (last - first > 1) | (words[last] - words[first] >= least_words)
-    least_first, least_last = _least_runs(lines.of_row, words, least_words)
-    n = len(words)
-    first, last = np.divmod(np.unique(np.concatenate([first[use] * n + last[use], least_first * n + least_last])), n)
-    row = np.searchsorted(lines.of_row, first, side="right") - 1
-    return row, hash_runs(lines.hashes, first, last), first - lines.of_row[row], last - lines.of_row[row]
-
-
-def line_chunks(least_words: int):
-    """A column function: text to the hashes and line ranges of its chunks."""
-
-    @F.arrow_udf(_CHUNKS)
+    both = np.concatenate([line[ahead], first[back]]) * len(words) + np.concatenate([last[ahead], line[back] + 1])
+    return np.divmod(np.unique(both), len(words))
+
+
+def _chunk_starts(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The line with the smallest hash in each run, the first of equal ones."""
+    best, out = np.arange(len(hashes)), np.zeros(len(first), np.int64)
+    smaller = lambda a, b: np.where(hashes[b] < hashes[a], b, a)
+    size, longest = 1, int((last - first).max(initial=0))
+    while size <= longest:
+        # best[i] is the smallest of the ``size`` lines from i; two such stretches cover a run
+        fits = np.flatnonzero((last - first >= size) & (last - first < 2 * size))
+        out[fits] = smaller(best[first[fits]], best[last[fits] - size])
+        best = smaller(best[:-size], best[size:])
+        size *= 2
+    return out
+
+
+def line_profile(least_words: int):
+    """A column function: text to the hashes and word counts of its lines, and
+    the hash of the first line of each chunk."""
+
+    @F.arrow_udf(_PROFILE)
     def cut(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in texts:
-            n, parts = np.zeros(len(column), np.int32), [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+            hashes, words, starts = [], [], []
             for block in blocks(column):
-                row, *chunk = _block_chunks(block, least_words)
-                n[block.first : block.first + block.rows] = np.bincount(row, minlength=block.rows)
-                parts.append(tuple(chunk))
-            hashes, first, last = (np.concatenate(p) for p in zip(*parts))
-            values = pa.StructArray.from_arrays([pa.array(hashes.view(np.int64)), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))], ["hash", "start", "end"])
-            yield pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(n)]).astype(np.int32), values)
+                lines = _Lines(block)
+                at = np.unique(_chunk_starts(lines.hashes, *_least_runs(lines.of_row, lines.n_words, least_words)))
+                cuts, n_words = np.searchsorted(at, lines.of_row), lines.n_words.astype(np.int32)
+                for i, (a, b) in enumerate(zip(lines.of_row[:-1], lines.of_row[1:])):
+                    hashes.append(lines.hashes[a:b].tobytes())
+                    words.append(n_words[a:b].tobytes())
+                    starts.append(lines.hashes[at[cuts[i] : cuts[i + 1]]].view(np.int64))
+            yield pa.StructArray.from_arrays([pa.array(hashes, pa.binary()), pa.array(words, pa.binary()), pa.array(starts, pa.list_(pa.int64()))], _PROFILE.names)
 
     return cut
 
 
+def candidate_runs(least_words: int):
+    """A column function: line hashes, word counts and the chunk starts that
+    occur elsewhere too, to the shortest runs of ``least_words`` cut there."""
+
+    @F.arrow_udf(_RUNS)
+    def list_runs(lines: pa.Array, words: pa.Array, repeated: pa.Array) -> pa.Array:
+        hashes = np.frombuffer(b"".join(lines.to_pylist()), dtype=np.uint64)
+        n_words = np.frombuffer(b"".join(words.to_pylist()), dtype=np.int32).astype(np.int64)
+        of_row = np.concatenate([[0], np.cumsum(pc.binary_length(lines).to_numpy(zero_copy_only=False) // 8)]).astype(np.int64)
+        first, last = _least_runs(of_row, n_words, least_words)
+        use = np.isin(hashes[_chunk_starts(hashes, first, last)].view(np.int64), repeated.flatten().to_numpy(zero_copy_only=False))
+        first, last = first[use], last[use]
+        row = np.searchsorted(of_row, first, side="right") - 1
+        values = [hash_runs(hashes, first, last).view(np.int64), (first - of_row[row]).astype(np.int32), (last - of_row[row]).astype(np.int32)]
+        runs = pa.StructArray.from_arrays([pa.array(v) for v in values], ["hash", "start", "end"])
+        return pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(of_row))).astype(np.int32), runs)
+
+    return list_runs
+
+
 def _marked(runs: list[dict] | None, n: int, also_first: bool) -> np.ndarray:
     marks = np.zeros(n, dtype=bool)
     for run in runs or ():
@@ -187,12 +179,17 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     one place and are treated alike. Null and empty texts stay as they are.
     """
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    chunks = rows.select(F.col("doc_id").cast("long"), "key", F.explode(line_chunks(least_words)("text")).alias("c")).select("doc_id", "key", "c.*")
     place = F.struct("doc_id", "key", "start")
     with temporary_folder(docs.sparkSession, "line-chunks") as folder:
-        chunks = materialize(chunks, "chunks", folder)
-        repeated = chunks.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("place")).filter("n > 1").select(F.col("hash").alias("repeated"), "place")
-        runs = chunks.join(repeated, chunks["hash"] == repeated["repeated"]).select(F.col("key").alias("run_key"), "start", "end", (place == F.col("place")).alias("first"))
+        profiles = rows.select(F.col("doc_id").cast("long"), "key", line_profile(least_words)("text").alias("p")).select("doc_id", "key", "p.*")
+        profiles = materialize(profiles.filter(F.size("starts") > 0), "line-profiles", folder)
+        chunks = profiles.select(F.col("key").alias("chunk_key"), F.explode("starts").alias("start"))
+        common = chunks.groupBy("start").count().filter("count > 1").select(F.col("start").alias("common"))
+        candidates = chunks.join(common, F.col("start") == F.col("common")).groupBy("chunk_key").agg(F.collect_set("common").alias("common"))
+        listed = profiles.join(candidates, F.col("key") == F.col("chunk_key")).select("doc_id", "key", F.explode(candidate_runs(least_words)("lines", "words", "common")).alias("r"))
+        found = materialize(listed.select("doc_id", "key", "r.*"), "candidate-runs", folder)
+        repeated = found.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("place")).filter("n > 1").select(F.col("hash").alias("repeated"), "place")
+        runs = found.join(repeated, F.col("hash") == F.col("repeated")).select(F.col("key").alias("run_key"), "start", "end", (place == F.col("place")).alias("first"))
         by_doc = materialize(runs.groupBy("run_key").agg(F.collect_set(F.struct("start", "end", "first")).alias("runs")), "repeated-runs")
     marked = materialize(rows.join(by_doc, rows["key"] == by_doc["run_key"], "left").select("row", "runs"), "marked-documents")
     lines = marked.filter("runs is not null").select(F.explode(repeated_lines("row.text", "runs")).alias("l")).select("l.*")

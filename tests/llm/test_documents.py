@@ -1,6 +1,7 @@
 """Document operators against plain versions, on rows built here. All texts,
 secrets and insults are made up for the tests."""
 
+import random
 import re
 
 import pyarrow as pa
@@ -8,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyflow.llm import decontamination, languages, licenses, near_duplicates, passages, quality, secrets, source_mix, toxicity
-from keyflow.llm.text_blocks import blocks
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, key long, hash long, size long"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -122,11 +122,39 @@ def test_short_passages_go_wherever_they_stand(spark):
     assert [result[i] for i in range(len(texts))] == expected
 
 
-def test_cuts_do_not_depend_on_other_rows():
+def test_cuts_do_not_depend_on_what_stands_around():
     text = "\n".join(words(70 + i, 6) for i in range(40))
-    cuts = [passages._block_chunks(next(blocks(pa.array([other, text]))), 50) for other in ("one line", "another line")]
-    own = [[part[row == 1].tolist() for part in (row, *rest)] for row, *rest in cuts]
-    assert own[0] == own[1]
+    cut = passages.line_profile(50).func
+    own, same, longer = (next(cut(iter([pa.array(t)])))[-1].as_py()["starts"] for t in ([text], ["one line", text], [f"more\n{text}\nmore"]))
+    assert own == same and len(own) > 2
+    assert set(own) <= set(longer) and len(longer) <= len(own) + 2
+
+
+def test_repeated_passages_match_plain_search(spark):
+    rng = random.Random(5)
+    pool = [words(9000 + i, rng.choice([1, 3, 8, 20, 55])) for i in range(40)]
+    texts = []
+    for i in range(150):
+        at = rng.randrange(36)
+        texts.append("\n".join([words(20000 + 2 * i, 4), *pool[at : at + rng.randint(1, 9)], *rng.sample(pool, 2), words(20001 + 2 * i, 4), ""]))
+    places = {}
+    for i, text in enumerate(texts):
+        lines = text.split("\n")[:-1]
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                if sum(len(x.split()) for x in lines[a:b]) >= 50:
+                    places.setdefault(tuple(lines[a:b]), []).append((i, a, b))
+                    break
+        for b in range(len(lines), 0, -1):
+            for a in range(b - 1, -1, -1):
+                if sum(len(x.split()) for x in lines[a:b]) >= 50:
+                    if (i, a, b) not in places.setdefault(tuple(lines[a:b]), []):
+                        places[tuple(lines[a:b])].append((i, a, b))
+                    break
+    gone = {(i, k) for found in places.values() for i, a, b in sorted(found)[1:] for k in range(a, b)}
+    expected = ["".join(line + "\n" for k, line in enumerate(t.split("\n")[:-1]) if (i, k) not in gone) for i, t in enumerate(texts)]
+    result = {r["row"]["doc_id"]: r["cleaned"]["text"] for r in passages.remove_repeats(table(spark, texts)).collect()}
+    assert len(gone) > 100 and [result[i] for i in range(len(texts))] == expected
 
 
 def test_secrets_match_plain_patterns(spark):
