@@ -62,3 +62,19 @@ def test_running_form_shuffles_rows_once(spark, data):
     assert "Window" in window_part and "Exchange" not in window_part
     # the per-record window is partitioned by key and bucket, never by key alone
     assert "windowspecdefinition(key#" in window_part and "_bucket" in window_part.split("windowspecdefinition(")[1].split(",")[1]
+
+
+def test_amounts_compile_to_short_code(spark, capsys):
+    """The JVM only interprets methods of more than 8000 bytes, which is many times slower."""
+    from pyspark.sql import functions as F
+
+    from keyflow.functions.json import json_as_long
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = spark.range(1).select(F.try_parse_json(F.col("id").cast("string")).alias("v")).select(json_as_long(F.col("v")))
+        df.explain(mode="codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(part.split(";")[0]) for part in capsys.readouterr().out.split("maxMethodCodeSize:")[1:]]
+    assert sizes and max(sizes) < 8000
