@@ -4,7 +4,7 @@ over several spellings, and overdrafts. Transactions are read as in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.ints import narrow, wide
@@ -33,8 +33,9 @@ def restated_balances(txns: DataFrame) -> DataFrame:
         F.struct(F.greatest(own, appended).alias("day"), none.alias("restated"), amount.alias("reported"), F.lit(False).alias("listed")),
     )))
     by_day = moves.groupBy("name", "day").agg(F.sum("restated").alias("restated"), F.sum("reported").alias("reported"), F.max("listed").alias("listed"))
-    totals = running_totals(by_day, ["name"], ["day"], F.year("day"), {"_restated": ("sum", F.col("restated")), "_reported": ("sum", F.col("reported"))})
-    return totals.where("listed").select("name", "day", narrow(F.col("_reported")).alias("reported"), narrow(F.col("_restated")).alias("restated"))
+    upto = Window.partitionBy("name").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    totals = by_day.select("name", "day", "listed", *[narrow(F.sum(c).over(upto)).alias(c) for c in ("reported", "restated")])
+    return totals.where("listed").drop("listed")
 
 
 def retried_amounts(log: DataFrame) -> DataFrame:

@@ -78,3 +78,11 @@ def test_amounts_compile_to_short_code(spark, capsys):
         spark.conf.unset("spark.sql.adaptive.enabled")
     sizes = [int(part.split(";")[0]) for part in capsys.readouterr().out.split("maxMethodCodeSize:")[1:]]
     assert sizes and max(sizes) < 8000
+
+
+def test_daily_balances_decode_once_and_send_no_accounts_to_the_driver(spark, data):
+    from keyflow.plans import audits
+
+    plan = plan_of(audits.daily_restatement(spark, data))
+    assert "Broadcast" not in plan
+    assert plan.count("parseJson") == 1
