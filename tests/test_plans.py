@@ -86,3 +86,11 @@ def test_daily_balances_decode_once_and_send_no_accounts_to_the_driver(spark, da
     plan = plan_of(audits.daily_restatement(spark, data))
     assert "Broadcast" not in plan
     assert plan.count("parseJson") == 1
+
+
+def test_redeliveries_shuffle_packed_offsets(spark, data):
+    """Whole ranges of offsets travel as one row each, not record by record."""
+    from keyflow.plans import consumers
+
+    plan = plan_of(consumers.redelivered_records(spark, data))
+    assert "partial_collect_list(place" in plan
