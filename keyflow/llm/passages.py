@@ -181,7 +181,8 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     place = F.struct("doc_id", "key", "start")
     with temporary_folder(docs.sparkSession, "line-chunks") as folder:
-        profiles = rows.select(F.col("doc_id").cast("long"), "key", line_profile(least_words)("text").alias("p")).select("doc_id", "key", "p.*")
+        # generated columns: a filter on them doesn't run the Python function again, in a second worker
+        profiles = rows.select(F.col("doc_id").cast("long"), "key", F.inline(F.array(line_profile(least_words)("text"))))
         profiles = materialize(profiles.filter(F.size("starts") > 0), "line-profiles", folder)
         chunks = profiles.select(F.col("key").alias("chunk_key"), F.explode("starts").alias("start"))
         common = chunks.groupBy("start").count().filter("count > 1").select(F.col("start").alias("common"))
@@ -195,7 +196,7 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     lines = marked.filter("runs is not null").select(F.explode(repeated_lines("row.text", "runs")).alias("l")).select("l.*")
     # different lines with one 64-bit hash: about n * n / 2 ** 65 among n lines, none in practice
     clashing = [r["hash"] for r in lines.groupBy("hash").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a <> b").select("hash").collect()]
-    return marked.select("row", without_runs(least_words, clashing)("row.text", "runs").alias("cleaned"))
+    return marked.select("row", F.explode(F.array(without_runs(least_words, clashing)("row.text", "runs"))).alias("cleaned"))
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

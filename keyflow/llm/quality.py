@@ -69,12 +69,16 @@ def block_features(block: Block) -> np.ndarray:
     ])
 
 
+def column_features(column: pa.Array) -> np.ndarray:
+    """:data:`FEATURES` of each text, a row each; null and empty texts get those of no words."""
+    return np.concatenate([np.zeros((0, len(FEATURES))), *[block_features(b) for b in blocks(column)]])
+
+
 @F.arrow_udf(T.ArrayType(T.DoubleType()))
 def text_features(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """:data:`FEATURES` of each text; null and empty texts get those of no words."""
+    """A column of :func:`column_features`."""
     for column in texts:
-        parts = [block_features(b) for b in blocks(column)]
-        values = np.concatenate(parts) if parts else np.zeros((0, len(FEATURES)))
+        values = column_features(column)
         yield pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * len(FEATURES), values.ravel())
 
 
@@ -116,13 +120,28 @@ def fit_quality(labelled: DataFrame, shrinkage: float = 0.1, ridge: float = 0.01
     return Discriminant.fit(np.array([float(r["n"]) for r in stats]), np.array([[r[f"m{i}"] for i in range(d)] for r in stats]), covariances, shrinkage, ridge)
 
 
+def _scores(model: Discriminant | None, x: np.ndarray) -> pa.Array:
+    return pa.array(np.full(len(x), 0.5) if model is None else model.posterior(x))
+
+
 def quality_score(model: Discriminant | None):
     """A column function: features to the probability that a document is good (0.5 without a model)."""
 
     @F.arrow_udf(T.DoubleType())
     def score(features: pa.Array) -> pa.Array:
-        x = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), len(FEATURES))
-        return pa.array(np.full(len(x), 0.5) if model is None else model.posterior(x))
+        return _scores(model, features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), len(FEATURES)))
+
+    return score
+
+
+def text_score(model: Discriminant | None):
+    """:func:`quality_score` of texts. Describing and scoring them in one
+    function takes one Python worker for each task instead of two."""
+
+    @F.arrow_udf(T.DoubleType())
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in texts:
+            yield _scores(model, column_features(column))
 
     return score
 
@@ -151,4 +170,4 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     with temporary_folder(docs.sparkSession, "quality") as folder:
         described = materialize(docs.select("doc_id", text_features("text").alias("features")), "features", folder)
         model = fit_from_labels(described, labels)
-    return docs.filter(quality_score(model)(text_features("text")) >= GOOD_FROM)
+    return docs.filter(text_score(model)("text") >= GOOD_FROM)

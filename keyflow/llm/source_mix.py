@@ -10,6 +10,7 @@ one took.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,6 +80,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, sh
     return joined.select("row", "size", "source_size", "target", copies.cast("int").alias("copies"))
 
 
+def _small_table(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A few rows as a table. As Arrow data they need no Python workers on the executors."""
+    columns = [[row[i] for row in rows] for i in range(len(schema))]
+    return spark.createDataFrame(pa.table([pa.array(c) for c in columns], schema.names), schema)
+
+
 def _thresholds(light: DataFrame, totals: dict, targets: dict) -> DataFrame:
     """Per source: whole copies of all documents, and the hash below which one more is taken."""
     spark = light.sparkSession
@@ -98,7 +105,7 @@ def _thresholds(light: DataFrame, totals: dict, targets: dict) -> DataFrame:
     for level in range(HASH_BITS // LEVEL_BITS):
         if not state:
             break
-        edges = spark.createDataFrame([(k, v[1], v[2]) for k, v in state.items()], T.StructType([schema["source"], T.StructField("rest", T.DoubleType()), T.StructField("parent", T.LongType())]))
+        edges = _small_table(spark, [(k, v[1], v[2]) for k, v in state.items()], T.StructType([schema["source"], T.StructField("rest", T.DoubleType()), T.StructField("parent", T.LongType())]))
         own = light.join(F.broadcast(edges), light["source"].eqNullSafe(edges["source"])).drop(edges["source"])
         inside = own.filter(_bucket("hash", level - 1) == F.col("parent")) if level else own
         counts = inside.groupBy("source", "rest", _bucket("hash", level).alias("bucket")).agg(F.sum("size").alias("size"))
@@ -110,7 +117,7 @@ def _thresholds(light: DataFrame, totals: dict, targets: dict) -> DataFrame:
     for name, (base, rest, bucket, size) in state.items():
         # one hash is left: take its documents if that comes closer to the target
         found.append((name, totals[name], float(targets[name]), base, bucket + (2 * rest >= size)))
-    return spark.createDataFrame(found, schema)
+    return _small_table(spark, found, schema)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

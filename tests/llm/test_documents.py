@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyflow.llm import decontamination, languages, licenses, near_duplicates, passages, quality, secrets, source_mix, toxicity
+from keyflow.session import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, key long, hash long, size long"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -219,6 +220,21 @@ def test_quality_separates_noise(spark):
     assert quality.keep_good(table(spark, ODD), labels.limit(0)).count() == len(ODD)
 
 
+def test_each_task_needs_one_python_worker(spark, monkeypatch):
+    plans = []
+
+    def written(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, *args)
+
+    monkeypatch.setattr(passages, "materialize", written)
+    monkeypatch.setattr(quality, "materialize", written)
+    docs = table(spark, ODD)
+    for kept in (quality.keep_good(docs, spark.createDataFrame([(0, 0), (1, 1)], "doc_id long, quality int")), passages.drop_repeats(docs)):
+        plans.append(kept._jdf.queryExecution().executedPlan().toString())
+    assert {p.count("ArrowEvalPython") for p in plans} == {0, 1}
+
+
 def test_toxicity_grades_ascend(spark):
     calm = [words(i, 30) for i in range(80)]
     rude = [f"{words(i, 30)} grobian " + "flegel " * (i % 2 * 6) for i in range(80)]
