@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.llm.text_blocks import ALNUM_WORDS, LOWER, blocks, find_words, hash_spans
+from keyflow.operators.joins import split_by_match
 from keyflow.session import materialize, read_table, temporary_folder
 
 PHRASE_WORDS = 13
@@ -50,6 +51,16 @@ def _word_hashes(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray
         yield block.first, np.diff(words.of_row), hash_spans(LOWER[block.data], words.starts, words.ends)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """32-bit numbers with their first bytes ahead, then all second ones and so
+    on. The upper bytes are mostly zeros, which then take no space on disk."""
+    return values.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.int32).ravel().astype(np.int64)
+
+
 def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, hashes, first, ready = [], [], 0, 0
@@ -63,7 +74,7 @@ def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 places = np.argsort(words, kind="stable").astype(np.int32)
                 terms, lists = np.unique(words[places], return_index=True)
                 bounds = np.concatenate([[0], np.cumsum(np.concatenate(counts))])
-                parts = [pa.array([x.tobytes()], pa.binary()) for x in (bounds.astype(np.int32), terms, np.append(lists, len(words)).astype(np.int32), places)]
+                parts = [pa.array([x], pa.binary()) for x in (bounds.astype(np.int32).tobytes(), terms.tobytes(), _pack(np.append(lists, len(words))), _pack(places))]
                 rows = batch.slice(first, end - first)
                 yield pa.RecordBatch.from_arrays([pa.array([rows.column(c).to_pylist()], pa.list_(pa.int64())) for c in ("doc_id", "key")] + parts, ["doc_ids", "keys", "bounds", "terms", "lists", "places"])
                 counts, hashes, first, ready = [], [], end, 0
@@ -116,8 +127,8 @@ class Phrases:
 def _look_up(phrases: Phrases, part: dict, slack: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Document, phrase, first word and exactness of each match in one part of the
     index, for some phrases at a time: about :data:`PLACES_AT_ONCE` places are tried at once."""
-    terms, lists = np.frombuffer(part["terms"], np.uint64), np.frombuffer(part["lists"], np.int32).astype(np.int64)
-    places, bounds = np.frombuffer(part["places"], np.int32).astype(np.int64), np.frombuffer(part["bounds"], np.int32).astype(np.int64)
+    terms, lists = np.frombuffer(part["terms"], np.uint64), _unpack(part["lists"])
+    places, bounds = _unpack(part["places"]), np.frombuffer(part["bounds"], np.int32).astype(np.int64)
     if not len(terms) or not len(phrases.words):
         return
     width, n_words = phrases.words.shape[1], int(bounds[-1])
@@ -263,4 +274,5 @@ def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that hold less of the benchmark than the limit, columns unchanged."""
     bad = benchmark_overlap(docs.select("doc_id", "text"), items).filter("contaminated").select(F.col("key").alias("bad_key")).distinct()
     keyed = docs.select(F.struct("*").alias("row"), row_key().alias("row_key"))
-    return keyed.join(bad, keyed["row_key"] == bad["bad_key"], "left_anti").select("row.*")
+    clean, likely = split_by_match(keyed, "row_key", bad, "bad_key")
+    return clean.union(likely.join(bad, F.col("row_key") == F.col("bad_key"), "left_anti")).select("row.*")

@@ -13,12 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.llm.components import connected_components
 from keyflow.llm.text_blocks import LOWER, SPACED_WORDS, Block, blocks, find_words, hash_runs, hash_spans, mix, windows
+from keyflow.operators.joins import split_by_match
 from keyflow.session import materialize, read_table, temporary_folder
 
 SHINGLE_WORDS = 5
@@ -168,7 +169,7 @@ def _confirm(members: DataFrame, percent: int) -> DataFrame:
     return met.groupBy("large", "place", "low", "high").applyInArrow(_link_task(percent), _EDGES)
 
 
-def group_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT, rank: Column | None = None) -> DataFrame:
     """Groups of documents linked by at least ``percent`` of common shingles.
 
     ``docs`` has ``doc_id`` and ``text``. Returns ``doc_id``, ``key`` (names a
@@ -176,22 +177,25 @@ def group_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     ``doc_id`` of the group) and ``kept`` (this is that document). Texts
     without words are linked with nothing. Equal shingle sets are one node of
     the graph, so thousands of copies cost no more comparisons than one.
+    ``rank``, computed once for each row, takes the place of ``doc_id`` in the
+    result; ``key`` stays the same.
     """
     with temporary_folder(docs.sparkSession, "near-duplicates") as folder:
-        return materialize(_groups(docs, width, percent, folder), "near-duplicates")
+        return materialize(_groups(docs, width, percent, F.col("doc_id") if rank is None else rank, folder), "near-duplicates")
 
 
-def _groups(docs: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
+def _groups(docs: DataFrame, width: int, percent: int, rank: Column, folder: str) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    signed = materialize(keyed.select("doc_id", "key", signatures(width)("text").alias("s")).select("doc_id", "key", "s.*"), "signatures", folder)
+    signed = materialize(keyed.select(rank.alias("doc_id"), "key", signatures(width)("text").alias("s")).select("doc_id", "key", "s.*"), "signatures", folder)
     sets = signed.filter("set_id is not null").groupBy("set_id").agg(F.min("key").alias("set_key"), F.first("n_shingles").alias("n_shingles"), F.min("doc_id").alias("set_first"))
     sets = materialize(sets, "sets", folder)
     banded = signed.select("set_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last")).filter("a <> last").select(F.col("band").alias("shared_band"), "a")
     candidates = banded.join(shared, F.col("band") == F.col("shared_band")).select("a", F.col("set_id").alias("b"))
     clusters = connected_components(candidates, folder).select("node", F.col("root").alias("cluster"))
-    members = sets.join(clusters, F.col("set_id") == F.col("node")).select("set_id", "set_key", "n_shingles", "cluster")
-    texts = keyed.select("text", "key").join(members, F.col("key") == F.col("set_key"))
+    members = materialize(sets.join(clusters, F.col("set_id") == F.col("node")).select("set_id", "set_key", "n_shingles", "cluster"), "members", folder)
+    _, likely = split_by_match(keyed.select("text", "key"), "key", members, "set_key")
+    texts = likely.join(members, F.col("key") == F.col("set_key"))
     full = materialize(texts.select("cluster", "set_id", "n_shingles", shingle_bytes(width)("text").alias("shingles")), "shingle-sets", folder)
     roots = connected_components(_confirm(full, percent), folder)
     # only sets with links are looked up by group; copies of one text share a row here
@@ -215,12 +219,18 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One row of each near-duplicate group, columns unchanged: that with the
     smallest ``doc_id``, the first such row if the id repeats. Rows without words
     are in no group; of those with one ``doc_id``, one stays."""
-    # written, since row numbers may change when they are computed again
-    rows = materialize(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered-documents")
-    place = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("id"), F.col("number"))
-    found = group_near_duplicates(rows.select(place.alias("doc_id"), F.col("row.text").alias("text")))
-    blank = found.filter("n_shingles = 0").select("doc_id.id", F.col("doc_id.number").alias("blank"))
-    first = blank.groupBy("id").agg(F.min("blank").alias("first_blank")).select("first_blank")
-    again = blank.join(first, F.col("blank") == F.col("first_blank"), "left_anti").select("blank")
-    dropped = found.filter("not kept").select(F.col("doc_id.number").alias("dropped")).union(again)
-    return rows.join(dropped, F.col("number") == F.col("dropped"), "left_anti").select("row.*")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.monotonically_increasing_id().alias("number"))
+    found = group_near_duplicates(docs, rank=rank)
+    # rows equal in id and text share a key
+    keys = found.groupBy("key").agg(
+        F.first("doc_id.id").alias("id"), F.min("doc_id.number").alias("number"), F.count("*").alias("copies"), F.bool_or("kept").alias("kept"), (F.max("n_shingles") == 0).alias("blank"),
+    )
+    doubtful = materialize(keys.filter("not kept or copies > 1 or blank"), "repeated-documents")
+    blank = doubtful.filter("blank")
+    first = blank.groupBy("id").agg(F.min_by("key", "number").alias("first_blank")).select("first_blank")
+    again = blank.join(first, F.col("key") == F.col("first_blank"), "left_anti")
+    dropped = doubtful.filter("not kept").union(again).select(F.col("key").alias("dropped"))
+    rows = docs.select(F.monotonically_increasing_id().alias("number"), F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
+    single, likely = split_by_match(rows, "key", doubtful, "key")
+    left = likely.join(dropped, F.col("key") == F.col("dropped"), "left_anti").groupBy("key").agg(F.min_by("row", "number").alias("row"))
+    return single.select("row.*").union(left.select("row.*"))

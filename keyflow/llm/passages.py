@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.llm.text_blocks import LINES, SPACED_WORDS, Block, blocks, find_words, hash_runs, hash_spans
+from keyflow.operators.joins import split_by_match
 from keyflow.session import materialize, read_table, temporary_folder
 
 LEAST_WORDS = 50
@@ -192,11 +193,15 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
         repeated = found.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("place")).filter("n > 1").select(F.col("hash").alias("repeated"), "place")
         runs = found.join(repeated, F.col("hash") == F.col("repeated")).select(F.col("key").alias("run_key"), "start", "end", (place == F.col("place")).alias("first"))
         by_doc = materialize(runs.groupBy("run_key").agg(F.collect_set(F.struct("start", "end", "first")).alias("runs")), "repeated-runs")
-    marked = materialize(rows.join(by_doc, rows["key"] == by_doc["run_key"], "left").select("row", "runs"), "marked-documents")
+    # only documents that may hold repeated runs are shuffled and written
+    untouched, likely = split_by_match(rows.select("row", "key"), "key", by_doc, "run_key")
+    marked = materialize(likely.join(by_doc, F.col("key") == F.col("run_key"), "left").select("row", "runs"), "marked-documents")
     lines = marked.filter("runs is not null").select(F.explode(repeated_lines("row.text", "runs")).alias("l")).select("l.*")
     # different lines with one 64-bit hash: about n * n / 2 ** 65 among n lines, none in practice
     clashing = [r["hash"] for r in lines.groupBy("hash").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a <> b").select("hash").collect()]
-    return marked.select("row", F.explode(F.array(without_runs(least_words, clashing)("row.text", "runs"))).alias("cleaned"))
+    none = F.lit(0).cast("long")
+    whole = untouched.select("row", F.struct(F.col("row.text").alias("text"), none.alias("removed_lines"), none.alias("removed_words")).alias("cleaned"))
+    return whole.union(marked.select("row", F.explode(F.array(without_runs(least_words, clashing)("row.text", "runs"))).alias("cleaned")))
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
